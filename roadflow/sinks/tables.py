@@ -102,16 +102,27 @@ def compact_minutes(landed: DataFrame, table_path: str, max_files: int = MAX_FIL
     replace_partitions(passages.repartition("time", "_slot").drop("_slot"), table_path, ["time"])
 
 
-def register_table(spark: SparkSession, name: str, path: str, schema: StructType, partition_col: str, fmt: str = "parquet") -> None:
+def register_table(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: StructType,
+    partition_cols: str | Sequence[str],
+    fmt: str = "parquet",
+    options: dict | None = None,
+) -> None:
     """Create a catalog table over ``path`` and register every partition found there.
 
     Repeating it adds nothing: the table is created once and partition discovery
     only adds folders not yet known.
     """
+    parts = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {fmt} PARTITIONED BY (`{partition_col}`) LOCATION '{path}'"
-    )
+    by = ", ".join(f"`{c}`" for c in parts)
+    opts = ""
+    if options:
+        opts = " OPTIONS (" + ", ".join(f"'{k}' \"{v}\"" for k, v in options.items()) + ")"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {fmt}{opts} PARTITIONED BY ({by}) LOCATION '{path}'")
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 

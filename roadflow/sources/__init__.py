@@ -3,10 +3,12 @@
 from roadflow.sources.schemas import (
     CAMERA_LINKS_SCHEMA,
     FEED_SCHEMA,
+    HITS_SCHEMA,
     JOB_RUNS_SCHEMA,
     MODEL_REGISTRY_SCHEMA,
     PASSAGE_COLUMNS,
     PASSAGE_TABLE_SCHEMA,
+    QUARANTINE_SCHEMA,
     SPEED_MINUTES_SCHEMA,
     WATCH_LIST_SCHEMA,
 )
@@ -29,10 +31,12 @@ from roadflow.sources.readers import (
 __all__ = [
     "CAMERA_LINKS_SCHEMA",
     "FEED_SCHEMA",
+    "HITS_SCHEMA",
     "JOB_RUNS_SCHEMA",
     "MODEL_REGISTRY_SCHEMA",
     "PASSAGE_COLUMNS",
     "PASSAGE_TABLE_SCHEMA",
+    "QUARANTINE_SCHEMA",
     "SPEED_MINUTES_SCHEMA",
     "WATCH_LIST_SCHEMA",
     "read_camera_links",

@@ -67,3 +67,25 @@ JOB_RUNS_SCHEMA = StructType(
         StructField("run_time", StringType()),
     ]
 )
+
+# Rejected feed lines with the reason of their first failed check.
+QUARANTINE_SCHEMA = StructType(
+    [
+        StructField("feed_partition", IntegerType()),
+        StructField("feed_offset", LongType()),
+        StructField("arrival_ts", TimestampType()),
+        StructField("line", StringType()),
+        StructField("reject_reason", StringType()),
+    ]
+)
+
+# Watch-list hits: the feed record, its eight fields as text and the finding batch.
+HITS_SCHEMA = StructType(
+    [
+        StructField("feed_partition", IntegerType()),
+        StructField("feed_offset", LongType()),
+        StructField("arrival_ts", TimestampType()),
+    ]
+    + [StructField(c, StringType()) for c in PASSAGE_COLUMNS]
+    + [StructField("batch_id", LongType())]
+)

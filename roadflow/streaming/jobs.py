@@ -21,7 +21,7 @@ from roadflow.operators.watchlist import feed_hits
 from roadflow.sinks.tables import append_batch, path_exists, upsert_by_key
 from roadflow.sources.schemas import SPEED_MINUTES_SCHEMA
 
-# Landed feed rows: JSON text under time=yyyyMMddHHmm folders.
+# Landed feed rows: JSON text under time=yyyyMMddHHmm/batch_id=n folders.
 LANDED_SCHEMA = StructType(
     [
         StructField("line", StringType()),
@@ -29,6 +29,7 @@ LANDED_SCHEMA = StructType(
         StructField("feed_offset", LongType()),
         StructField("arrival_ts", TimestampType()),
         StructField("time", StringType()),
+        StructField("batch_id", LongType()),
     ]
 )
 # Microsecond timestamps in landed JSON, so a round trip is exact.
@@ -76,21 +77,34 @@ def land_stream(
 ) -> StreamingQuery:
     """Land feed rows unchanged as JSON text in folders by arrival minute.
 
-    The file sink commits each batch in its metadata log, so restarts neither lose
-    nor repeat rows; empty batches write nothing.
+    Each micro-batch writes ``time=<minute>/batch_id=<n>`` folders with dynamic
+    partition overwrite, so a batch replayed after a failure replaces its own
+    folders: restarts neither lose nor repeat rows, and empty batches write
+    nothing. Uncommitted output stays in hidden staging folders that readers skip.
     """
     out = feed.select("line", "feed_partition", "feed_offset", "arrival_ts", minute_key("arrival_ts").alias("time"))
-    writer = (
-        out.writeStream.format("json")
-        .option("timestampFormat", TIMESTAMP_TEXT)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("time")
-    )
-    return _trigger(writer, trigger).start(root)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # One writer per minute and feed partition: a backfill batch spanning many
+        # minutes is written in parallel, and no minute gets more files than the
+        # feed has partitions.
+        (
+            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .repartition("time", "feed_partition")
+            .write.format("json")
+            .option("timestampFormat", TIMESTAMP_TEXT)
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("time", "batch_id")
+            .save(root)
+        )
+
+    writer = out.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """Landed rows; reading the root honours the sink's commit log."""
+    """Landed rows with their ``time`` (minute key) and ``batch_id`` partitions."""
     return spark.read.schema(LANDED_SCHEMA).option("timestampFormat", TIMESTAMP_TEXT).json(root)
 
 

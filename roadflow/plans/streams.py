@@ -21,6 +21,7 @@ from roadflow.streaming import (
     camera_series_stream,
     camera_windows_stream,
     clean_stream,
+    final_windows,
     road_state_event_time_stream,
     road_state_stream,
     run_to_completion,
@@ -66,7 +67,7 @@ def _road_state_run(spark: SparkSession, data_dir: str) -> str:
 def road_state_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road speed per 30-second window sliding every second, by arrival time, from the passage stream."""
     run = _road_state_run(spark, data_dir)
-    return spark.read.schema(ROAD_WINDOWS_SCHEMA).parquet(f"{run}/windows").drop("minute")
+    return final_windows(spark, f"{run}/windows", ROAD_WINDOWS_SCHEMA, ["road_id", "window_end"])
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
@@ -119,7 +120,7 @@ def camera_windows_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run_to_completion(
         camera_windows_stream(_feed(spark, data_dir, "camera_feed"), f"{run}/windows", f"{run}/checkpoints/windows")
     )
-    return spark.read.schema(CAMERA_WINDOWS_SCHEMA).parquet(f"{run}/windows").drop("minute")
+    return final_windows(spark, f"{run}/windows", CAMERA_WINDOWS_SCHEMA, ["camera_id", "window_end"])
 
 
 def update_series(spark: SparkSession, data_dir: str, series_root: str, run: str) -> None:

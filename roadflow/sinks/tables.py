@@ -20,6 +20,8 @@ from roadflow.session import bounded_broadcast
 
 # At most this many files are written into one landing-minute partition.
 MAX_FILES_PER_MINUTE = 6
+# Rows per compacted file before a minute is spread over another writer.
+ROWS_PER_FILE = 2_000_000
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -89,14 +91,26 @@ def compact_minute(
     replace_partitions(rows.coalesce(max_files), table_path, ["time"])
 
 
-def compact_minutes(landed: DataFrame, table_path: str, max_files: int = MAX_FILES_PER_MINUTE) -> None:
+def compact_minutes(
+    landed: DataFrame,
+    table_path: str,
+    max_files: int = MAX_FILES_PER_MINUTE,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> None:
     """Compact every landed minute at once, at most ``max_files`` files per minute.
 
-    Rows are hash-spread over (minute, one of ``max_files`` slots), so a busy
-    minute is written by several tasks while no minute gets more files.
+    Each minute gets as many writer slots as its row count needs (one file per
+    ``rows_per_file`` rows, at most ``max_files``), and rows are hash-spread over
+    (minute, slot): a busy minute is written by several tasks, a quiet one by
+    one, and no minute gets more files than it has slots.
     """
-    rows = landed.withColumn(
-        "_slot", F.pmod(F.xxhash64("feed_partition", "feed_offset"), F.lit(max_files))
+    sizes = bounded_broadcast(
+        landed.groupBy("time").agg(
+            F.least(F.lit(max_files), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int").alias("_slots")
+        )
+    )
+    rows = landed.join(sizes, "time").withColumn(
+        "_slot", F.pmod(F.xxhash64("feed_partition", "feed_offset"), F.col("_slots"))
     )
     passages = passages_by_declared_schema(rows, time_col="time", keep=["_slot"])
     replace_partitions(passages.repartition("time", "_slot").drop("_slot"), table_path, ["time"])

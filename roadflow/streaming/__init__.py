@@ -17,8 +17,8 @@ from roadflow.streaming.jobs import (
     clean_stream,
     land_stream,
     quarantine_stream,
+    final_windows,
     read_landed,
-    read_windows,
     road_state_event_time_stream,
     road_state_stream,
     run_to_completion,
@@ -37,8 +37,8 @@ __all__ = [
     "clean_stream",
     "land_stream",
     "quarantine_stream",
+    "final_windows",
     "read_landed",
-    "read_windows",
     "road_state_event_time_stream",
     "road_state_stream",
     "run_to_completion",

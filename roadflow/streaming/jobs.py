@@ -41,7 +41,6 @@ CAMERA_WINDOWS_SCHEMA = StructType(
         StructField("window_end", TimestampType()),
         StructField("speed_sum", LongType()),
         StructField("vehicle_count", LongType()),
-        StructField("minute", StringType()),
     ]
 )
 
@@ -55,7 +54,7 @@ ROAD_STATE_SCHEMA = StructType(
     ]
 )
 
-ROAD_WINDOWS_SCHEMA = StructType(ROAD_STATE_SCHEMA.fields + [StructField("minute", StringType())])
+ROAD_WINDOWS_SCHEMA = ROAD_STATE_SCHEMA
 
 Trigger = dict
 
@@ -85,12 +84,10 @@ def land_stream(
     out = feed.select("line", "feed_partition", "feed_offset", "arrival_ts", minute_key("arrival_ts").alias("time"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # One writer per minute and feed partition: a backfill batch spanning many
-        # minutes is written in parallel, and no minute gets more files than the
-        # feed has partitions.
+        # No shuffle: each input task writes the minutes it holds, so a live batch
+        # of a few seconds is written by as many tasks as the feed has partitions.
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .repartition("time", "feed_partition")
             .write.format("json")
             .option("timestampFormat", TIMESTAMP_TEXT)
             .mode("overwrite")
@@ -177,10 +174,10 @@ def road_state_stream(
 ) -> StreamingQuery:
     """Road speed over 30-second windows sliding every second, by arrival time.
 
-    Each batch upserts its updated windows into a table partitioned by the
-    minute of the window end (a later update of a window replaces the earlier
-    one), and the versioned road-state table keeps the newest ``versions``
-    windows of each road. Invalid lines are skipped.
+    Each batch appends its updated windows under its batch id (a window's
+    update in a later batch supersedes the earlier one; see ``final_windows``),
+    and the versioned road-state table keeps the newest ``versions`` windows of
+    each road. Invalid lines are skipped.
     """
     passages = clean_passages(feed).select("road_id", "speed", "arrival_ts")
     windows = _windowed_speed(passages, "road_id", "arrival_ts", size, slide, delay).withColumn(
@@ -189,9 +186,8 @@ def road_state_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        spark = batch.sparkSession
-        upsert_by_key(spark, _by_minute(batch), windows_root, ["road_id", "window_end"], "minute", ROAD_WINDOWS_SCHEMA)
-        _keep_versions(spark, batch, versions_root, versions)
+        append_batch(batch, windows_root, batch_id)
+        _keep_versions(batch.sparkSession, batch, versions_root, versions)
         batch.unpersist()
 
     writer = windows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -220,13 +216,16 @@ def road_state_event_time_stream(
     return _trigger(writer, trigger).start(root)
 
 
-def _by_minute(windows: DataFrame) -> DataFrame:
-    return windows.withColumn("minute", F.date_format("window_end", "yyyyMMddHHmm"))
-
+def final_windows(spark: SparkSession, root: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """Final values of a window table kept as per-batch updates: each key's update of the latest batch.
 
-def read_windows(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """A window table written by the streaming jobs, without its partition column."""
-    return spark.read.schema(schema).parquet(root).drop("minute")
+    Writes stay one small append per micro-batch; the merge happens on read,
+    as one aggregation by key.
+    """
+    df = spark.read.schema(StructType(schema.fields + [StructField("batch_id", LongType())])).parquet(root)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    last = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return last.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def camera_windows_stream(
@@ -241,17 +240,15 @@ def camera_windows_stream(
 ) -> StreamingQuery:
     """Camera speed over 20-second windows sliding by 10 seconds, by arrival time.
 
-    Each batch upserts its updated windows into a table partitioned by the
-    minute of the window end, so a window updated in several batches keeps its
-    final values once.
+    Each batch appends its updated windows under its batch id; ``final_windows``
+    reads each window once, with its final values.
     """
     events = parse_camera_lines(feed).select("camera_id", "speed", "arrival_ts")
     windows = _windowed_speed(events, "camera_id", "arrival_ts", size, slide, delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        spark = batch.sparkSession
-        upsert_by_key(spark, _by_minute(batch), windows_root, ["camera_id", "window_end"], "minute", CAMERA_WINDOWS_SCHEMA)
+        append_batch(batch, windows_root, batch_id)
         if on_batch is not None:
             on_batch(batch, batch_id)
         batch.unpersist()
@@ -276,11 +273,17 @@ def camera_series_stream(
 
     def to_series(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        touched = _by_minute(batch).select("camera_id", "minute").distinct()
-        # Only the touched minute partitions are read back (partition pruning).
-        windows = spark.read.schema(CAMERA_WINDOWS_SCHEMA).parquet(windows_root).join(
-            touched, ["camera_id", "minute"], "left_semi"
+        minute = F.date_trunc("minute", "window_end")
+        touched = batch.select("camera_id", minute.alias("minute")).distinct()
+        first, last = batch.agg(F.min(minute), F.max(minute)).first()
+        if first is None:
+            return
+        # Windows of the touched minutes only; the range filter reaches the Parquet scan.
+        stored = final_windows(spark, windows_root, CAMERA_WINDOWS_SCHEMA, ["camera_id", "window_end"]).where(
+            (F.col("window_end") >= F.lit(first).cast("timestamp"))
+            & (F.col("window_end") < F.lit(last).cast("timestamp") + F.expr("INTERVAL 1 MINUTE"))
         )
+        windows = stored.withColumn("minute", minute).join(touched, ["camera_id", "minute"], "left_semi").drop("minute")
         samples = minute_samples(windows).withColumn("day", F.date_format("minute", "yyyy-MM-dd"))
         upsert_by_key(spark, samples, series_root, ["camera_id", "minute"], "day", SERIES_STORE_SCHEMA)
 

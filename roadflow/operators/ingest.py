@@ -80,21 +80,33 @@ def _rejected_columns() -> list:
     return [F.col(c) for c in ("feed_partition", "feed_offset", "arrival_ts", "line", "reject_reason")]
 
 
+def _pick(checked: DataFrame, keep: F.Column, columns: list) -> DataFrame:
+    """Rows of ``checked`` where ``keep`` holds, projected to ``columns``.
+
+    Selecting through a zero- or one-element array (a generator) rather than a
+    filter keeps the line split and the validation computed once per row: a
+    filter would be pushed below the projection with the split and the time
+    parse copied into every branch of the check.
+    """
+    picked = F.explode(F.when(keep, F.array(F.struct(*columns))).otherwise(F.array()))
+    return checked.select(picked.alias("_row")).select("_row.*")
+
+
 def clean_passages(feed: DataFrame) -> DataFrame:
     """Valid passages, typed, ids padded, with ``event_ts``; each delivery kept."""
-    return _checked(feed).where(F.col("reject_reason").isNull()).select(*_valid_columns())
+    return _pick(_checked(feed), F.col("reject_reason").isNull(), _valid_columns())
 
 
 def quarantine_passages(feed: DataFrame) -> DataFrame:
     """Invalid feed rows with the reason of their first failed check."""
-    return _checked(feed).where(F.col("reject_reason").isNotNull()).select(*_rejected_columns())
+    return _pick(_checked(feed), F.col("reject_reason").isNotNull(), _rejected_columns())
 
 
 def split_valid_rejected(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both halves of the validation from one parsed projection."""
     checked = _checked(feed)
-    valid = checked.where(F.col("reject_reason").isNull()).select(*_valid_columns())
-    rejected = checked.where(F.col("reject_reason").isNotNull()).select(*_rejected_columns())
+    valid = _pick(checked, F.col("reject_reason").isNull(), _valid_columns())
+    rejected = _pick(checked, F.col("reject_reason").isNotNull(), _rejected_columns())
     return valid, rejected
 
 

@@ -130,6 +130,11 @@ def evaluate(test: DataFrame, models: DataFrame) -> DataFrame:
     return scored.groupBy("target_id").agg(F.count(F.lit(1)).alias("test_rows"), F.avg(hit).alias("accuracy"))
 
 
+def publish_gate(accuracy: F.Column, threshold: float) -> F.Column:
+    """True exactly when accuracy is strictly above ``threshold``; a null accuracy never publishes."""
+    return F.coalesce(accuracy > F.lit(threshold), F.lit(False))
+
+
 def current_models(registry: DataFrame) -> DataFrame:
     """Each target's newest registry entry; equal times go to the greatest path."""
     order = F.struct("trained_at", "path")

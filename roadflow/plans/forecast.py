@@ -127,7 +127,7 @@ def train(
             "target_id",
             F.coalesce("labelled_rows", F.lit(0)).cast("long").alias("labelled_rows"),
             "accuracy",
-            F.coalesce(F.col("accuracy") > F.lit(threshold), F.lit(False)).alias("published"),
+            fc.publish_gate(F.col("accuracy"), threshold).alias("published"),
         )
     ).checkpoint(eager=True)
     stamp_time = (published_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).replace(microsecond=0)

@@ -9,6 +9,8 @@ any number of targets are applied in one distributed pass.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,15 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, St
 from roadflow.operators.features import NUM_CLASSES
 from roadflow.session import bounded_broadcast
 
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    # Ship the per-target fit to Python workers by value, so executors need not
+    # have this package installed.
+    _cloudpickle.register_pickle_by_value(sys.modules[__name__])
+except (ImportError, AttributeError):
+    pass
+
 MODEL_SCHEMA = StructType(
     [
         StructField("target_id", StringType()),
@@ -55,12 +66,11 @@ def fit_multinomial(x: np.ndarray, y: np.ndarray, classes: int = NUM_CLASSES, ma
         grad = ((p - onehot).T @ x).reshape(-1)
         if np.abs(grad).max() < 1e-7:
             break
-        diag = np.einsum("nc,na,nb->cab", p, x, x)
-        cross = np.einsum("nc,nk,na,nb->cakb", p, p, x, x)
-        h = -cross
+        # Hessian = blockdiag_c(sum_n p_nc x_n x_n^T) - Z^T Z with Z_n = p_n (x) x_n.
+        z = (p[:, :, None] * x[:, None, :]).reshape(n, classes * d)
+        h = -(z.T @ z)
         for c in range(classes):
-            h[c, :, c, :] += diag[c]
-        h = h.reshape(classes * d, classes * d)
+            h[c * d : (c + 1) * d, c * d : (c + 1) * d] += (x * p[:, c : c + 1]).T @ x
         h += np.eye(classes * d) * (1e-8 * max(1.0, np.abs(np.diag(h)).max()))
         try:
             step = np.linalg.solve(h, grad)

@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType,
 from roadflow.functions import run_clock_time
 from roadflow.operators import features as feat
 from roadflow.operators import forecast as fc
-from roadflow.session import ensure_utc, run_folder
+from roadflow.session import ensure_utc, materialize, run_folder
 from roadflow.sinks.tables import upsert_by_key
 from roadflow.sources import (
     read_camera_links,
@@ -33,7 +33,7 @@ PREDICTION_SCHEMA = StructType(
         StructField("as_of", TimestampType()),
         StructField("target_id", StringType()),
         StructField("speed_class", IntegerType()),
-        StructField("as_of_key", StringType()),
+        StructField("day", StringType()),
     ]
 )
 
@@ -89,7 +89,7 @@ def fit_speed_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_speed_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy of each target's model on its test rows."""
     sides, models = _fit(training_set(spark, data_dir))
-    return fc.evaluate(sides.where(F.col("side") == "test"), models.checkpoint(eager=True))
+    return fc.evaluate(sides.where(F.col("side") == "test"), materialize(models))
 
 
 def current_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,13 +114,13 @@ def train(
     Models with hold-out accuracy strictly above ``threshold`` are saved under a
     timestamped path and appended to the registry; other targets' entries stay.
     """
-    rows = feat.training_set(series, links, as_of, hours).checkpoint(eager=True)
+    rows = materialize(feat.training_set(series, links, as_of, hours))
     sides, models = _fit(rows)
-    models = models.checkpoint(eager=True)
+    models = materialize(models)
     metrics = fc.evaluate(sides.where(F.col("side") == "test"), models)
     targets = links.select("target_id").distinct()
     labelled = rows.groupBy("target_id").agg(F.count(F.lit(1)).alias("labelled_rows"))
-    result = (
+    result = materialize(
         targets.join(labelled, "target_id", "left")
         .join(metrics.select("target_id", "accuracy"), "target_id", "left")
         .select(
@@ -129,7 +129,7 @@ def train(
             "accuracy",
             fc.publish_gate(F.col("accuracy"), threshold).alias("published"),
         )
-    ).checkpoint(eager=True)
+    )
     stamp_time = (published_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).replace(microsecond=0)
     passing = models.join(result.where("published").select("target_id", "accuracy"), "target_id")
     order = links.groupBy("target_id").agg(
@@ -185,7 +185,7 @@ def predict(
     """
     targets = links.select("target_id").distinct()
     current = fc.current_models(registry.distinct()).join(targets, "target_id", "left_semi")
-    current = current.withColumn("path", resolve(F.col("path"), base)).checkpoint(eager=True)
+    current = materialize(current.withColumn("path", resolve(F.col("path"), base)))
     # One path per target: metadata, bounded by the number of targets.
     paths = [r.path for r in current.select("path").collect()]
     models = fc.load_models(spark, paths)
@@ -198,13 +198,17 @@ def predict(
 
 
 def write_predictions(spark: SparkSession, preds: DataFrame, path: str) -> None:
-    """Upsert predictions keyed by (as_of, target_id); a rerun replaces the rows of its request times."""
-    rows = preds.withColumn("as_of_key", F.date_format("as_of", "yyyyMMddHHmm"))
-    upsert_by_key(spark, rows, path, ["as_of", "target_id"], "as_of_key", PREDICTION_SCHEMA)
+    """Upsert predictions keyed by (as_of, target_id) into a day-partitioned table.
+
+    A rerun for a request time replaces that time's rows; only the days holding
+    the request times are rewritten.
+    """
+    rows = preds.withColumn("day", F.date_format("as_of", "yyyy-MM-dd"))
+    upsert_by_key(spark, rows, path, ["as_of", "target_id"], "day", PREDICTION_SCHEMA)
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(PREDICTION_SCHEMA).parquet(path).drop("as_of_key")
+    return spark.read.schema(PREDICTION_SCHEMA).parquet(path).drop("day")
 
 
 def _predict_job(spark: SparkSession, data_dir: str, series: DataFrame, as_ofs: list[dt.datetime], run: str) -> DataFrame:

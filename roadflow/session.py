@@ -70,3 +70,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage into the shared checkpoint folder.
+
+    The rows are cached while the checkpoint is written, so the plan runs once
+    rather than once for the action and again for the checkpoint files. The
+    result survives the loss of executors, since it is read back from files.
+    """
+    shared_root(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadflow.operators.ingest import passages_by_declared_schema
-from roadflow.session import bounded_broadcast
+from roadflow.session import bounded_broadcast, materialize
 
 # At most this many files are written into one landing-minute partition.
 MAX_FILES_PER_MINUTE = 6
@@ -67,7 +67,7 @@ def upsert_by_key(
         merged = new
     # The merge reads the partitions it replaces, so it is cut from its input
     # before the overwrite deletes them.
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged)
     # One writer per partition keeps each partition to one file.
     replace_partitions(merged.repartition(partition_col), path, [partition_col])
 

@@ -18,6 +18,7 @@ from roadflow.functions import minute_key
 from roadflow.operators.ingest import clean_passages, parse_camera_lines, quarantine_passages, split_valid_rejected
 from roadflow.operators.speed import latest_versions, minute_samples
 from roadflow.operators.watchlist import feed_hits
+from roadflow.session import materialize
 from roadflow.sinks.tables import append_batch, path_exists, upsert_by_key
 from roadflow.sources.schemas import SPEED_MINUTES_SCHEMA
 
@@ -155,7 +156,7 @@ def _keep_versions(spark: SparkSession, updates: DataFrame, versions_root: str,
         merged = stored.unionByName(updates)
     else:
         merged = updates
-    trimmed = latest_versions(merged, n).drop("version").checkpoint(eager=True)
+    trimmed = materialize(latest_versions(merged, n).drop("version"))
     trimmed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("road_bucket").parquet(
         versions_root
     )

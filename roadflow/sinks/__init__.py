@@ -2,6 +2,7 @@
 
 from roadflow.sinks.tables import (
     append_batch,
+    append_jdbc,
     compact_minute,
     compact_minutes,
     path_exists,
@@ -13,6 +14,7 @@ from roadflow.sinks.tables import (
 
 __all__ = [
     "append_batch",
+    "append_jdbc",
     "compact_minute",
     "compact_minutes",
     "path_exists",

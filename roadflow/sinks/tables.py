@@ -143,3 +143,11 @@ def register_table(
 def table_partitions(spark: SparkSession, name: str) -> DataFrame:
     """Partitions registered for catalog table ``name`` as (partition) text."""
     return spark.sql(f"SHOW PARTITIONS {name}")
+
+
+def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+    """Append rows to a database table; each task writes its partition in batches.
+
+    Errors propagate, so a failed write fails the batch that issued it.
+    """
+    df.write.jdbc(url, table, mode="append", properties=properties or {})

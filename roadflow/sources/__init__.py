@@ -17,6 +17,7 @@ from roadflow.sources.readers import (
     read_feed,
     read_feed_stream,
     read_job_runs,
+    read_kafka_stream,
     read_model_registry,
     read_passage_table,
     read_passage_text,
@@ -43,6 +44,7 @@ __all__ = [
     "read_feed",
     "read_feed_stream",
     "read_job_runs",
+    "read_kafka_stream",
     "read_model_registry",
     "read_passage_table",
     "read_passage_text",

@@ -74,6 +74,40 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+def read_kafka_stream(
+    spark: SparkSession,
+    brokers: str,
+    topics: str,
+    group_id: str | None = None,
+    starting_offsets: str = "latest",
+    max_offsets_per_trigger: int | None = None,
+) -> DataFrame:
+    """A feed from Kafka topics as a stream with the feed's columns.
+
+    ``topics`` is a comma-separated list; the record value is the line, the
+    record's partition, offset and key are kept, and Kafka's timestamp becomes
+    ``arrival_ts``. ``group_id`` pins the consumer group. Needs the Spark Kafka
+    connector on the classpath.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", brokers)
+        .option("subscribe", topics)
+        .option("startingOffsets", starting_offsets)
+    )
+    if group_id:
+        reader = reader.option("kafka.group.id", group_id)
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load().select(
+        F.col("offset").alias("feed_offset"),
+        F.col("partition").alias("feed_partition"),
+        F.col("key").cast("string").alias("feed_key"),
+        F.col("value").cast("string").alias("line"),
+        F.col("timestamp").alias("arrival_ts"),
+    )
+
+
 def read_speed_minutes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SPEED_MINUTES_SCHEMA).parquet(path)
 

@@ -301,12 +301,15 @@ def watch_stream(
     checkpoint: str,
     trigger: Trigger | None = None,
     preview_rows: int = 10,
+    extra_sink: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Append watch-list hits of each batch to the hit table, re-reading the list every batch.
 
     An edit to the list affects later batches only. The first ``preview_rows`` raw
     records of each batch are printed. A failing write fails the batch, and a
-    replayed batch replaces its own ``batch_id`` partition, so hits never repeat.
+    replayed batch replaces its own ``batch_id`` partition, so hits never repeat
+    there. ``extra_sink`` receives the same hits with their batch id, for example
+    ``lambda df, _: append_jdbc(df, url, "hits")`` for a database table.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -314,6 +317,8 @@ def watch_stream(
             batch.select("feed_partition", "feed_offset", "line", "arrival_ts").show(preview_rows, truncate=False)
         hits = feed_hits(batch, load_watch_list())
         append_batch(hits, hits_root, batch_id)
+        if extra_sink is not None:
+            extra_sink(hits.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()

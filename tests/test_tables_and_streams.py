@@ -9,6 +9,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from roadflow.operators import features
 from roadflow.operators import forecast as fc
 from roadflow.plans import forecast as forecast_jobs
 from roadflow.sinks.tables import compact_minute
@@ -132,11 +133,11 @@ def test_learnable_series_publishes_and_reloaded_model_predicts_the_same(spark,
     # The class of the next minute for the target: speed index (201 + 0) % 3.
     assert preds[0].speed_class == [1, 5, 10][201 % 3]
     loaded = fc.load_models(spark, [entries[0].path]).collect()
-    fitted = fc.fit_models(
-        spark.createDataFrame([], "target_id string, features array<double>, label double")
-    )
     assert loaded[0].num_features == 15 and len(loaded[0].coefficients) == 165
-    assert fitted.count() == 0
+    # The solver is deterministic: refitting the same training rows gives the saved coefficients.
+    rows = features.split_sides(features.training_set(series, links, as_of, 6)).where("side = 'train'")
+    refit = fc.fit_models(rows).collect()[0]
+    assert max(abs(a - b) for a, b in zip(refit.coefficients, loaded[0].coefficients)) < 1e-9
 
 
 def test_publish_gate_is_strict(spark):

@@ -147,7 +147,7 @@ def load_series_store(spark: SparkSession, data_dir: str, path: str) -> None:
     """Copy the stored minute series into a day-partitioned series store at ``path``."""
     minutes = read_speed_minutes(spark, table_path(data_dir, "speed_minutes"))
     store = minutes.withColumn("day", F.date_format("minute", "yyyy-MM-dd"))
-    replace_partitions(store.repartition("day"), path, ["day"])
+    replace_partitions(store.hint("rebalance", "day"), path, ["day"])
 
 
 def current_series(spark: SparkSession, data_dir: str, run: str) -> str:

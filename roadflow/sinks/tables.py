@@ -68,8 +68,9 @@ def upsert_by_key(
     # The merge reads the partitions it replaces, so it is cut from its input
     # before the overwrite deletes them.
     merged = materialize(merged)
-    # One writer per partition keeps each partition to one file.
-    replace_partitions(merged.repartition(partition_col), path, [partition_col])
+    # Rebalancing on the partition column keeps each partition in few files;
+    # adaptive execution splits a large partition over several writers.
+    replace_partitions(merged.hint("rebalance", partition_col), path, [partition_col])
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:

@@ -154,3 +154,54 @@ def test_fit_is_no_worse_than_zero_coefficients():
     y = rng.integers(0, 11, size=200)
     w = fc.fit_multinomial(x, y)
     assert fc._nll(w, x, y) <= fc._nll(np.zeros_like(w), x, y)
+
+
+def _passage(second_of_day, speed=61, road="7"):
+    h, rem = divmod(second_of_day, 3600)
+    m, s = divmod(rem, 60)
+    return "\t".join(["2024-01-01", "0003", "00417", "京A00042", f"2024-01-01 {h:02d}:{m:02d}:{s:02d}", str(speed), road, "02"])
+
+
+def test_event_time_watermark_drops_late_passages(spark, scratch):
+    from roadflow.streaming import road_state_event_time_stream
+
+    feed, out, ck = (os.path.join(scratch, n) for n in ("feed", "out", "ck"))
+    ten = 10 * 3600
+    _write_feed(spark, feed, "b1", [(0, 0, _passage(ten, 10), T(2024, 1, 1, 10, 0)), (1, 0, _passage(ten + 1800, 20), T(2024, 1, 1, 10, 30))])
+
+    def run():
+        q = road_state_event_time_stream(read_feed_stream(spark, feed, max_files_per_trigger=1), out, ck, delay="10 minutes")
+        run_to_completion(q)
+
+    run()
+    # Event time 10:00:05 is behind the watermark (10:20) once the first batch is done.
+    _write_feed(spark, feed, "b2", [(2, 0, _passage(ten + 5, 99), T(2024, 1, 1, 10, 31)), (3, 0, _passage(ten + 3600, 30), T(2024, 1, 1, 11, 0))])
+    run()
+    _write_feed(spark, feed, "b3", [(4, 0, _passage(ten + 7200, 40), T(2024, 1, 1, 12, 0))])
+    run()
+    rows = spark.read.parquet(out).collect()
+    early = [r for r in rows if T(2024, 1, 1, 10, 0, 1) <= r.window_end <= T(2024, 1, 1, 10, 0, 30)]
+    assert len(early) == 30 and {r.speed_sum for r in early} == {10}
+    assert {r.speed_sum for r in rows if r.window_end == T(2024, 1, 1, 10, 30, 1)} == {20}
+
+
+def test_validation_stream_sends_each_delivery_to_one_table_across_restarts(spark, scratch):
+    from roadflow.plans.streams import VALID_PASSAGES_SCHEMA, quarantine_of
+    from roadflow.streaming import clean_stream
+
+    feed, ck = os.path.join(scratch, "feed"), os.path.join(scratch, "ck")
+    at = T(2024, 1, 1, 10, 0)
+    _write_feed(spark, feed, "a", [(0, 0, _passage(36000), at), (1, 0, "bad line", at)])
+    _write_feed(spark, feed, "b", [(2, 0, _passage(36001), at)] * 2)
+
+    def run():
+        q = clean_stream(read_feed_stream(spark, feed, max_files_per_trigger=1), f"{scratch}/valid", f"{scratch}/quarantine", ck)
+        run_to_completion(q)
+
+    run()
+    _write_feed(spark, feed, "c", [(3, 0, _passage(36002, speed=-5), at)])
+    run()
+    valid = sorted(r.feed_offset for r in spark.read.schema(VALID_PASSAGES_SCHEMA).parquet(f"{scratch}/valid").collect())
+    rejected = sorted((r.feed_offset, r.reject_reason) for r in quarantine_of(spark, scratch).collect())
+    assert valid == [0, 2, 2]
+    assert rejected == [(1, "field_count"), (3, "speed")]

@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadflow.functions import floor_div
 from roadflow.session import ensure_utc, run_folder
 from roadflow.sinks.tables import replace_partitions
 from roadflow.sources import QUARANTINE_SCHEMA, HITS_SCHEMA, read_feed_stream, read_speed_minutes, read_watch_list, table_path
 from roadflow.streaming import (
-    CAMERA_WINDOWS_SCHEMA,
     ROAD_STATE_SCHEMA,
-    ROAD_WINDOWS_SCHEMA,
     SERIES_STORE_SCHEMA,
     camera_series_stream,
     camera_windows_stream,
@@ -67,7 +66,8 @@ def _road_state_run(spark: SparkSession, data_dir: str) -> str:
 def road_state_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road speed per 30-second window sliding every second, by arrival time, from the passage stream."""
     run = _road_state_run(spark, data_dir)
-    return final_windows(spark, f"{run}/windows", ROAD_WINDOWS_SCHEMA, ["road_id", "window_end"])
+    windows = final_windows(spark, f"{run}/windows", "road_id")
+    return windows.withColumn("avg_speed", floor_div("speed_sum", "vehicle_count"))
 
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
@@ -120,7 +120,7 @@ def camera_windows_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run_to_completion(
         camera_windows_stream(_feed(spark, data_dir, "camera_feed"), f"{run}/windows", f"{run}/checkpoints/windows")
     )
-    return final_windows(spark, f"{run}/windows", CAMERA_WINDOWS_SCHEMA, ["camera_id", "window_end"])
+    return final_windows(spark, f"{run}/windows", "camera_id")
 
 
 def update_series(spark: SparkSession, data_dir: str, series_root: str, run: str) -> None:

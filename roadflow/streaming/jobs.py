@@ -7,6 +7,8 @@ partitions they touch), so a batch replayed after a failure changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,8 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from roadflow.functions import minute_key
 from roadflow.operators.ingest import clean_passages, parse_camera_lines, quarantine_passages, split_valid_rejected
-from roadflow.operators.speed import latest_versions, minute_samples
+from roadflow.functions import floor_div
+from roadflow.operators.speed import latest_versions, minute_samples, sliding_windows
 from roadflow.operators.watchlist import feed_hits
 from roadflow.session import materialize
 from roadflow.sinks.tables import append_batch, path_exists, upsert_by_key
@@ -162,36 +165,48 @@ def _keep_versions(spark: SparkSession, updates: DataFrame, versions_root: str,
     )
 
 
+def _append_partials(batch: DataFrame, root: str, batch_id: int, key: str, size_s: int, slide_s: int):
+    """Append this batch's partial window sums; returns them (persisted) with their window-end range."""
+    partial = sliding_windows(batch, key, "arrival_ts", size_s, slide_s).persist()
+    append_batch(partial, root, batch_id)
+    first, last = partial.agg(F.min("window_end"), F.max("window_end")).first()
+    return partial, first, last
+
+
 def road_state_stream(
     feed: DataFrame,
     windows_root: str,
     versions_root: str,
     checkpoint: str,
     trigger: Trigger | None = None,
-    size: str = "30 seconds",
-    slide: str = "1 second",
-    delay: str = "5 minutes",
+    size_s: int = 30,
+    slide_s: int = 1,
     versions: int = 60,
 ) -> StreamingQuery:
     """Road speed over 30-second windows sliding every second, by arrival time.
 
-    Each batch appends its updated windows under its batch id (a window's
-    update in a later batch supersedes the earlier one; see ``final_windows``),
-    and the versioned road-state table keeps the newest ``versions`` windows of
-    each road. Invalid lines are skipped.
+    Each micro-batch sums its rows per road and second, copies each second into
+    the windows it belongs to, and appends those partial sums under its batch id.
+    Window values are the sums of their partials (see ``final_windows``), so a
+    window spanning batches needs no stream state and no row is ever dropped.
+    The versioned road-state table then takes the final values of the windows
+    the batch touched and keeps the newest ``versions`` windows of each road.
+    Invalid lines are skipped.
     """
     passages = clean_passages(feed).select("road_id", "speed", "arrival_ts")
-    windows = _windowed_speed(passages, "road_id", "arrival_ts", size, slide, delay).withColumn(
-        "avg_speed", F.floor(F.col("speed_sum") / F.col("vehicle_count")).cast("long")
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        append_batch(batch, windows_root, batch_id)
-        _keep_versions(batch.sparkSession, batch, versions_root, versions)
-        batch.unpersist()
-
-    writer = windows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+        spark = batch.sparkSession
+        partial, first, last = _append_partials(batch, windows_root, batch_id, "road_id", size_s, slide_s)
+        if first is not None:
+            touched = final_windows(spark, windows_root, "road_id", first, last).join(
+                partial.select("road_id", "window_end"), ["road_id", "window_end"], "left_semi"
+            )
+            updates = touched.withColumn("avg_speed", floor_div("speed_sum", "vehicle_count"))
+            _keep_versions(spark, updates, versions_root, versions)
+        partial.unpersist()
+
+    writer = passages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
@@ -217,16 +232,35 @@ def road_state_event_time_stream(
     return _trigger(writer, trigger).start(root)
 
 
-def final_windows(spark: SparkSession, root: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """Final values of a window table kept as per-batch updates: each key's update of the latest batch.
+def final_windows(
+    spark: SparkSession, root: str, key: str, first=None, last=None
+) -> DataFrame:
+    """Final window values from a table of per-batch partial sums: the sums over all batches.
 
-    Writes stay one small append per micro-batch; the merge happens on read,
-    as one aggregation by key.
+    Window sums and counts are additive, so each micro-batch only appends the
+    partials of the rows it holds and no stream state is kept. ``first`` and
+    ``last`` limit the window ends read; the range reaches the Parquet scan.
     """
-    df = spark.read.schema(StructType(schema.fields + [StructField("batch_id", LongType())])).parquet(root)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    last = df.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return last.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    df = spark.read.schema(StructType(partial_windows_schema(key).fields + [StructField("batch_id", LongType())])).parquet(root)
+    if first is not None:
+        df = df.where(F.col("window_end") >= F.lit(first).cast("timestamp"))
+    if last is not None:
+        df = df.where(F.col("window_end") <= F.lit(last).cast("timestamp"))
+    return df.groupBy(key, "window_end").agg(
+        F.sum("speed_sum").alias("speed_sum"), F.sum("vehicle_count").alias("vehicle_count")
+    )
+
+
+def partial_windows_schema(key: str) -> StructType:
+    """Partial window sums of one micro-batch, keyed by ``key`` and window end."""
+    return StructType(
+        [
+            StructField(key, StringType()),
+            StructField("window_end", TimestampType()),
+            StructField("speed_sum", LongType()),
+            StructField("vehicle_count", LongType()),
+        ]
+    )
 
 
 def camera_windows_stream(
@@ -234,27 +268,25 @@ def camera_windows_stream(
     windows_root: str,
     checkpoint: str,
     trigger: Trigger | None = None,
-    size: str = "20 seconds",
-    slide: str = "10 seconds",
-    delay: str = "5 minutes",
-    on_batch: Callable[[DataFrame, int], None] | None = None,
+    size_s: int = 20,
+    slide_s: int = 10,
+    on_batch: Callable[[DataFrame, int, object, object], None] | None = None,
 ) -> StreamingQuery:
     """Camera speed over 20-second windows sliding by 10 seconds, by arrival time.
 
-    Each batch appends its updated windows under its batch id; ``final_windows``
-    reads each window once, with its final values.
+    Each micro-batch appends its partial window sums under its batch id;
+    ``final_windows`` reads each window once, with its final values.
+    ``on_batch`` receives the batch's partials and their window-end range.
     """
     events = parse_camera_lines(feed).select("camera_id", "speed", "arrival_ts")
-    windows = _windowed_speed(events, "camera_id", "arrival_ts", size, slide, delay)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        append_batch(batch, windows_root, batch_id)
-        if on_batch is not None:
-            on_batch(batch, batch_id)
-        batch.unpersist()
+        partial, first, last = _append_partials(batch, windows_root, batch_id, "camera_id", size_s, slide_s)
+        if on_batch is not None and first is not None:
+            on_batch(partial, batch_id, first, last)
+        partial.unpersist()
 
-    writer = windows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
@@ -267,24 +299,20 @@ def camera_series_stream(
 ) -> StreamingQuery:
     """One speed sample per camera and minute, upserted into the series store.
 
-    After each batch the minutes it touched are re-derived from all windows kept
-    so far (the last non-empty window ending in the minute) and upserted into the
+    After each batch the minutes it touched are re-derived from all window sums
+    kept so far (the last non-empty window ending in the minute) and upserted into the
     day-partitioned series store, the newest write winning.
     """
 
-    def to_series(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def to_series(partial: DataFrame, batch_id: int, first, last) -> None:
+        spark = partial.sparkSession
         minute = F.date_trunc("minute", "window_end")
-        touched = batch.select("camera_id", minute.alias("minute")).distinct()
-        first, last = batch.agg(F.min(minute), F.max(minute)).first()
-        if first is None:
-            return
-        # Windows of the touched minutes only; the range filter reaches the Parquet scan.
-        stored = final_windows(spark, windows_root, CAMERA_WINDOWS_SCHEMA, ["camera_id", "window_end"]).where(
-            (F.col("window_end") >= F.lit(first).cast("timestamp"))
-            & (F.col("window_end") < F.lit(last).cast("timestamp") + F.expr("INTERVAL 1 MINUTE"))
-        )
-        windows = stored.withColumn("minute", minute).join(touched, ["camera_id", "minute"], "left_semi").drop("minute")
+        touched = partial.select("camera_id", minute.alias("minute")).distinct()
+        # All windows of the touched minutes, final values; the range reaches the scan.
+        lo = first.replace(second=0, microsecond=0)
+        hi = last.replace(second=0, microsecond=0) + dt.timedelta(seconds=59)
+        windows = final_windows(spark, windows_root, "camera_id", lo, hi)
+        windows = windows.withColumn("minute", minute).join(touched, ["camera_id", "minute"], "left_semi").drop("minute")
         samples = minute_samples(windows).withColumn("day", F.date_format("minute", "yyyy-MM-dd"))
         upsert_by_key(spark, samples, series_root, ["camera_id", "minute"], "day", SERIES_STORE_SCHEMA)
 

@@ -205,3 +205,23 @@ def test_validation_stream_sends_each_delivery_to_one_table_across_restarts(spar
     rejected = sorted((r.feed_offset, r.reject_reason) for r in quarantine_of(spark, scratch).collect())
     assert valid == [0, 2, 2]
     assert rejected == [(1, "field_count"), (3, "speed")]
+
+
+def test_road_windows_spanning_batches_add_up(spark, scratch):
+    from roadflow.plans.streams import read_versions
+    from roadflow.streaming import final_windows, road_state_stream
+
+    feed, ck = os.path.join(scratch, "feed"), os.path.join(scratch, "ck")
+    _write_feed(spark, feed, "a", [(0, 0, _passage(36000, 60), T(2024, 1, 1, 10, 0, 0))])
+    _write_feed(spark, feed, "b", [(1, 0, _passage(36010, 65), T(2024, 1, 1, 10, 0, 10))])
+    q = road_state_stream(read_feed_stream(spark, feed, max_files_per_trigger=1), f"{scratch}/w", f"{scratch}/v", ck)
+    run_to_completion(q)
+    assert spark.read.parquet(f"{scratch}/w").select("batch_id").distinct().count() == 2
+    by_end = {r.window_end: (r.speed_sum, r.vehicle_count) for r in final_windows(spark, f"{scratch}/w", "road_id").collect()}
+    assert len(by_end) == 40
+    assert by_end[T(2024, 1, 1, 10, 0, 20)] == (125, 2)
+    versions = read_versions(spark, f"{scratch}/v").collect()
+    assert len(versions) == 40
+    newest = [r for r in versions if r.version == 1][0]
+    assert newest.window_end == T(2024, 1, 1, 10, 0, 40) and newest.avg_speed == 65
+    assert [r.avg_speed for r in versions if r.window_end == T(2024, 1, 1, 10, 0, 20)] == [62]

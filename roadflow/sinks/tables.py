@@ -62,12 +62,11 @@ def upsert_by_key(
         kept = stored.join(touched, partition_col, "left_semi").join(
             new.select(*keys), list(keys), "left_anti"
         )
-        merged = kept.unionByName(new)
+        # The merge reads the partitions it replaces, so it is cut from its input
+        # before the overwrite deletes them.
+        merged = materialize(kept.unionByName(new))
     else:
         merged = new
-    # The merge reads the partitions it replaces, so it is cut from its input
-    # before the overwrite deletes them.
-    merged = materialize(merged)
     # Rebalancing on the partition column keeps each partition in few files;
     # adaptive execution splits a large partition over several writers.
     replace_partitions(merged.hint("rebalance", partition_col), path, [partition_col])

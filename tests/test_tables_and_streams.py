@@ -225,3 +225,33 @@ def test_road_windows_spanning_batches_add_up(spark, scratch):
     newest = [r for r in versions if r.version == 1][0]
     assert newest.window_end == T(2024, 1, 1, 10, 0, 40) and newest.avg_speed == 65
     assert [r.avg_speed for r in versions if r.window_end == T(2024, 1, 1, 10, 0, 20)] == [62]
+
+
+def test_top_roads_rerun_replaces_the_minute_without_extra_rows(spark, scratch):
+    from roadflow.plans.history import read_top_roads, write_top_roads
+
+    schema = "bucket timestamp, area_id string, road_id string, flow long, rank int"
+    minute, other = T(2024, 1, 1, 10, 0), T(2024, 1, 1, 10, 1)
+    first = spark.createDataFrame([(minute, "00", "7", 2, 1), (minute, "00", "9", 2, 2), (other, "01", "3", 5, 1)], schema)
+    path = os.path.join(scratch, "top_roads")
+    write_top_roads(spark, first, path)
+    # A rerun of the first minute that breaks the tie the other way.
+    rerun = spark.createDataFrame([(minute, "00", "9", 2, 1), (minute, "00", "7", 2, 2)], schema)
+    write_top_roads(spark, rerun, path)
+    write_top_roads(spark, rerun, path)
+    got = sorted(tuple(r) for r in read_top_roads(spark, path).collect())
+    assert got == [(minute, "00", "7", 2, 2), (minute, "00", "9", 2, 1), (other, "01", "3", 5, 1)]
+
+
+def test_series_upsert_replaces_same_minute_and_repeats_cleanly(spark, scratch):
+    from roadflow.sinks.tables import upsert_by_key
+    from roadflow.streaming import SERIES_STORE_SCHEMA
+
+    path = os.path.join(scratch, "series")
+    rows = [("c1", T(2024, 1, 1, 10, 0), 50, 1, "2024-01-01"), ("c1", T(2024, 1, 2, 10, 0), 60, 2, "2024-01-02")]
+    upsert_by_key(spark, spark.createDataFrame(rows, SERIES_STORE_SCHEMA), path, ["camera_id", "minute"], "day", SERIES_STORE_SCHEMA)
+    new = spark.createDataFrame([("c1", T(2024, 1, 1, 10, 0), 70, 1, "2024-01-01")], SERIES_STORE_SCHEMA)
+    for _ in range(2):
+        upsert_by_key(spark, new, path, ["camera_id", "minute"], "day", SERIES_STORE_SCHEMA)
+    got = sorted(tuple(r) for r in spark.read.schema(SERIES_STORE_SCHEMA).parquet(path).collect())
+    assert got == [("c1", T(2024, 1, 1, 10, 0), 70, 1, "2024-01-01"), ("c1", T(2024, 1, 2, 10, 0), 60, 2, "2024-01-02")]

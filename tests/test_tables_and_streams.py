@@ -255,3 +255,25 @@ def test_series_upsert_replaces_same_minute_and_repeats_cleanly(spark, scratch):
         upsert_by_key(spark, new, path, ["camera_id", "minute"], "day", SERIES_STORE_SCHEMA)
     got = sorted(tuple(r) for r in spark.read.schema(SERIES_STORE_SCHEMA).parquet(path).collect())
     assert got == [("c1", T(2024, 1, 1, 10, 0), 70, 1, "2024-01-01"), ("c1", T(2024, 1, 2, 10, 0), 60, 2, "2024-01-02")]
+
+
+def test_prediction_rerun_replaces_rows_of_its_request_time(spark, scratch):
+    from roadflow.plans.forecast import read_predictions, write_predictions
+
+    schema = "as_of timestamp, target_id string, speed_class int"
+    a, b = T(2024, 1, 1, 6, 0), T(2024, 1, 1, 7, 0)
+    path = os.path.join(scratch, "predictions")
+    write_predictions(spark, spark.createDataFrame([(a, "t1", 3), (b, "t1", 4)], schema), path)
+    write_predictions(spark, spark.createDataFrame([(a, "t1", None)], schema), path)
+    write_predictions(spark, spark.createDataFrame([(a, "t1", None)], schema), path)
+    got = sorted(((r.as_of, r.target_id, r.speed_class) for r in read_predictions(spark, path).collect()), key=str)
+    assert got == [(a, "t1", None), (b, "t1", 4)]
+
+
+def test_lag_features_of_an_empty_series_are_empty(spark):
+    from roadflow.operators import features as feat
+
+    series = spark.createDataFrame([], "camera_id string, minute timestamp, speed_sum long, vehicle_count long")
+    links = spark.createDataFrame([("A", 0, "A")], "target_id string, pos int, camera_id string")
+    first, last = series.agg(F.min("minute"), F.max("minute")).first()
+    assert feat.lag_features(series, links, first, last).count() == 0

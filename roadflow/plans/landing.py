@@ -11,7 +11,7 @@ from roadflow.functions import previous_minute_key, run_clock_time
 from roadflow.operators import flow
 from roadflow.plans.history import TOP_K, read_top_roads, write_top_roads
 from roadflow.session import ensure_utc, run_folder
-from roadflow.sinks.tables import compact_minute, compact_minutes, register_table
+from roadflow.sinks.tables import add_partition, compact_minute, compact_minutes, path_exists, register_table
 from roadflow.sources import PASSAGE_TABLE_SCHEMA, read_feed_stream, read_passage_table, table_path
 from roadflow.streaming import LANDED_SCHEMA, TIMESTAMP_TEXT, land_stream, quarantine_stream, read_landed, run_to_completion
 
@@ -61,7 +61,10 @@ def compact_previous_minute(spark: SparkSession, data_dir: str, run_time: str =
     key = spark.range(1).select(previous_minute_key(run_clock_time(F.lit(run_time)))).first()[0]
     table = f"{run}/passages"
     compact_minute(spark, read_landed(spark, landed), table, key)
-    register_table(spark, _table_name("passages"), table, PASSAGE_TABLE_SCHEMA, "time")
+    name = _table_name("passages")
+    register_table(spark, name, table, PASSAGE_TABLE_SCHEMA, "time")
+    if path_exists(spark, f"{table}/time={key}"):
+        add_partition(spark, name, {"time": key})
     return read_passage_table(spark, table).where(F.col("time") == key)
 
 

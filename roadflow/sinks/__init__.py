@@ -2,6 +2,7 @@
 
 from roadflow.sinks.tables import (
     append_batch,
+    add_partition,
     append_jdbc,
     compact_minute,
     compact_minutes,
@@ -14,6 +15,7 @@ from roadflow.sinks.tables import (
 
 __all__ = [
     "append_batch",
+    "add_partition",
     "append_jdbc",
     "compact_minute",
     "compact_minutes",

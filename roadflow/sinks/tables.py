@@ -140,6 +140,12 @@ def register_table(
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
+def add_partition(spark: SparkSession, name: str, spec: dict[str, str]) -> None:
+    """Register one partition of catalog table ``name``; registering it again adds nothing."""
+    values = ", ".join(f"`{k}` = '{v}'" for k, v in spec.items())
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({values})")
+
+
 def table_partitions(spark: SparkSession, name: str) -> DataFrame:
     """Partitions registered for catalog table ``name`` as (partition) text."""
     return spark.sql(f"SHOW PARTITIONS {name}")

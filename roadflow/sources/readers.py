@@ -130,12 +130,19 @@ def read_watch_list(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(WATCH_LIST_SCHEMA).parquet(path)
 
 
-def read_watch_list_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
+def read_watch_list_jdbc(
+    spark: SparkSession, url: str, table: str | None = None, properties: dict | None = None, query: str | None = None
+) -> DataFrame:
     """The watch list from a relational database, projected to its columns.
 
-    A table without ``listed_at`` is read as listed before all data.
+    Give ``table``, or ``query`` for an ad-hoc statement. A source without
+    ``listed_at`` is read as listed before all data.
     """
-    df = spark.read.jdbc(url, table, properties=properties or {})
+    reader = spark.read.format("jdbc").option("url", url)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    reader = reader.option("query", query) if query else reader.option("dbtable", table)
+    df = reader.load()
     cols = {c.lower(): c for c in df.columns}
     listed = F.col(cols["listed_at"]).cast("timestamp") if "listed_at" in cols else F.lit(None).cast("timestamp")
     return df.select(F.col(cols["car"]).cast("string").alias("car"), listed.alias("listed_at"))

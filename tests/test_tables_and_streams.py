@@ -60,6 +60,14 @@ def test_compaction_bounds_files_keeps_repeats_and_is_idempotent(spark, scratch)
     assert sorted(tuple(r) for r in read_passage_table(spark, table).collect()) == rows
     compact_minute(spark, read_landed(spark, landed), table, "202401011005")
     assert sorted(tuple(r) for r in read_passage_table(spark, table).collect()) == rows
+    from roadflow.sinks.tables import add_partition, register_table, table_partitions
+    from roadflow.sources import PASSAGE_TABLE_SCHEMA
+
+    for _ in range(2):
+        register_table(spark, "compacted_passages", table, PASSAGE_TABLE_SCHEMA, "time")
+        add_partition(spark, "compacted_passages", {"time": "202401011000"})
+    assert [r.partition for r in table_partitions(spark, "compacted_passages").collect()] == ["time=202401011000"]
+    assert spark.table("compacted_passages").count() == 13
     assert os.path.isdir(os.path.join(landed, "time=202401011000"))
 
 

@@ -22,7 +22,7 @@ from roadflow.functions import floor_div
 from roadflow.operators.speed import latest_versions, minute_samples, sliding_windows
 from roadflow.operators.watchlist import feed_hits
 from roadflow.session import materialize
-from roadflow.sinks.tables import append_batch, path_exists, upsert_by_key
+from roadflow.sinks.tables import append_batch, path_exists, replace_partitions, upsert_by_key
 from roadflow.sources.schemas import SPEED_MINUTES_SCHEMA
 
 # Landed feed rows: JSON text under time=yyyyMMddHHmm/batch_id=n folders.
@@ -166,11 +166,26 @@ def _keep_versions(spark: SparkSession, updates: DataFrame, versions_root: str,
 
 
 def _append_partials(batch: DataFrame, root: str, batch_id: int, key: str, size_s: int, slide_s: int):
-    """Append this batch's partial window sums; returns them (persisted) with their window-end range."""
-    partial = sliding_windows(batch, key, "arrival_ts", size_s, slide_s).persist()
-    append_batch(partial, root, batch_id)
-    first, last = partial.agg(F.min("window_end"), F.max("window_end")).first()
-    return partial, first, last
+    """Append this batch's partial window sums; returns them (persisted) with their window-end range.
+
+    Partials are filed under ``window_minute=<minute of window end>/batch_id=<n>``,
+    so a replayed batch replaces exactly its own folders and a later read of some
+    windows lists only the minutes holding them. The range comes back as the first
+    and last window end and the window-end minute keys the batch wrote (bounded by
+    the batch's time span, not its row count).
+    """
+    partial = (
+        sliding_windows(batch, key, "arrival_ts", size_s, slide_s)
+        .withColumn("window_minute", minute_key("window_end"))
+        .persist()
+    )
+    replace_partitions(
+        partial.withColumn("batch_id", F.lit(batch_id).cast("long")), root, ["window_minute", "batch_id"]
+    )
+    first, last, minutes = partial.agg(
+        F.min("window_end"), F.max("window_end"), F.sort_array(F.collect_set("window_minute"))
+    ).first()
+    return partial.drop("window_minute"), first, last, minutes or []
 
 
 def road_state_stream(
@@ -197,9 +212,9 @@ def road_state_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        partial, first, last = _append_partials(batch, windows_root, batch_id, "road_id", size_s, slide_s)
+        partial, first, last, minutes = _append_partials(batch, windows_root, batch_id, "road_id", size_s, slide_s)
         if first is not None:
-            touched = final_windows(spark, windows_root, "road_id", first, last).join(
+            touched = final_windows(spark, windows_root, "road_id", first, last, minutes).join(
                 partial.select("road_id", "window_end"), ["road_id", "window_end"], "left_semi"
             )
             updates = touched.withColumn("avg_speed", floor_div("speed_sum", "vehicle_count"))
@@ -233,15 +248,22 @@ def road_state_event_time_stream(
 
 
 def final_windows(
-    spark: SparkSession, root: str, key: str, first=None, last=None
+    spark: SparkSession, root: str, key: str, first=None, last=None, minutes: list[str] | None = None
 ) -> DataFrame:
     """Final window values from a table of per-batch partial sums: the sums over all batches.
 
     Window sums and counts are additive, so each micro-batch only appends the
     partials of the rows it holds and no stream state is kept. ``first`` and
     ``last`` limit the window ends read; the range reaches the Parquet scan.
+    ``minutes`` names window-end minute folders known to exist (those a batch
+    just wrote): only they are listed and read, so the cost of a micro-batch's
+    read follows the windows it touched, not the age of the stream.
     """
-    df = spark.read.schema(StructType(partial_windows_schema(key).fields + [StructField("batch_id", LongType())])).parquet(root)
+    reader = spark.read.schema(windows_table_schema(key))
+    if minutes:
+        df = reader.option("basePath", root).parquet(*[f"{root}/window_minute={m}" for m in minutes])
+    else:
+        df = reader.parquet(root)
     if first is not None:
         df = df.where(F.col("window_end") >= F.lit(first).cast("timestamp"))
     if last is not None:
@@ -251,6 +273,14 @@ def final_windows(
     )
 
 
+def windows_table_schema(key: str) -> StructType:
+    """Stored partial window sums with their partition columns (window-end minute, batch id)."""
+    return StructType(
+        partial_windows_schema(key).fields
+        + [StructField("window_minute", StringType()), StructField("batch_id", LongType())]
+    )
+
+
 def partial_windows_schema(key: str) -> StructType:
     """Partial window sums of one micro-batch, keyed by ``key`` and window end."""
     return StructType(
@@ -270,20 +300,21 @@ def camera_windows_stream(
     trigger: Trigger | None = None,
     size_s: int = 20,
     slide_s: int = 10,
-    on_batch: Callable[[DataFrame, int, object, object], None] | None = None,
+    on_batch: Callable[[DataFrame, int, object, object, list[str]], None] | None = None,
 ) -> StreamingQuery:
     """Camera speed over 20-second windows sliding by 10 seconds, by arrival time.
 
     Each micro-batch appends its partial window sums under its batch id;
     ``final_windows`` reads each window once, with its final values.
-    ``on_batch`` receives the batch's partials and their window-end range.
+    ``on_batch`` receives the batch's partials, their window-end range and the
+    window-end minute keys they fall in.
     """
     events = parse_camera_lines(feed).select("camera_id", "speed", "arrival_ts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        partial, first, last = _append_partials(batch, windows_root, batch_id, "camera_id", size_s, slide_s)
+        partial, first, last, minutes = _append_partials(batch, windows_root, batch_id, "camera_id", size_s, slide_s)
         if on_batch is not None and first is not None:
-            on_batch(partial, batch_id, first, last)
+            on_batch(partial, batch_id, first, last, minutes)
         partial.unpersist()
 
     writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -304,14 +335,14 @@ def camera_series_stream(
     day-partitioned series store, the newest write winning.
     """
 
-    def to_series(partial: DataFrame, batch_id: int, first, last) -> None:
+    def to_series(partial: DataFrame, batch_id: int, first, last, minutes: list[str]) -> None:
         spark = partial.sparkSession
         minute = F.date_trunc("minute", "window_end")
         touched = partial.select("camera_id", minute.alias("minute")).distinct()
         # All windows of the touched minutes, final values; the range reaches the scan.
         lo = first.replace(second=0, microsecond=0)
         hi = last.replace(second=0, microsecond=0) + dt.timedelta(seconds=59)
-        windows = final_windows(spark, windows_root, "camera_id", lo, hi)
+        windows = final_windows(spark, windows_root, "camera_id", lo, hi, minutes)
         windows = windows.withColumn("minute", minute).join(touched, ["camera_id", "minute"], "left_semi").drop("minute")
         samples = minute_samples(windows).withColumn("day", F.date_format("minute", "yyyy-MM-dd"))
         upsert_by_key(spark, samples, series_root, ["camera_id", "minute"], "day", SERIES_STORE_SCHEMA)

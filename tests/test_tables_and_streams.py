@@ -228,6 +228,13 @@ def test_road_windows_spanning_batches_add_up(spark, scratch):
     by_end = {r.window_end: (r.speed_sum, r.vehicle_count) for r in final_windows(spark, f"{scratch}/w", "road_id").collect()}
     assert len(by_end) == 40
     assert by_end[T(2024, 1, 1, 10, 0, 20)] == (125, 2)
+    # Partials are filed by window-end minute; reading one minute's folder alone
+    # gives that minute's windows with the same sums as the full read.
+    folders = sorted(d for d in os.listdir(f"{scratch}/w") if not d.startswith(("_", ".")))
+    assert folders == ["window_minute=202401011000"]
+    assert len(os.listdir(f"{scratch}/w/window_minute=202401011000")) >= 2
+    scoped = final_windows(spark, f"{scratch}/w", "road_id", minutes=["202401011000"]).collect()
+    assert {r.window_end: (r.speed_sum, r.vehicle_count) for r in scoped} == by_end
     versions = read_versions(spark, f"{scratch}/v").collect()
     assert len(versions) == 40
     newest = [r for r in versions if r.version == 1][0]

@@ -179,8 +179,12 @@ def _append_partials(batch: DataFrame, root: str, batch_id: int, key: str, size_
         .withColumn("window_minute", minute_key("window_end"))
         .persist()
     )
+    # One writer per minute folder (adaptive execution splits a busy minute), not
+    # one file from every task in every minute.
     replace_partitions(
-        partial.withColumn("batch_id", F.lit(batch_id).cast("long")), root, ["window_minute", "batch_id"]
+        partial.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "window_minute"),
+        root,
+        ["window_minute", "batch_id"],
     )
     first, last, minutes = partial.agg(
         F.min("window_end"), F.max("window_end"), F.sort_array(F.collect_set("window_minute"))

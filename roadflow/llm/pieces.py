@@ -14,19 +14,24 @@ import heapq
 import math
 import os
 import re
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadflow.llm.words import slices
+
 PIECE_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 WAYS = 3
-# Longer words aren't remembered; beyond the number of words, all are forgotten.
-CACHED_CHARS = 64
-CACHED_WORDS = 300_000
+# Words up to this length are searched many at a time.
+VECTOR_CHARS = 48
+# Beyond this number of words, all are forgotten.
+CACHED_WORDS = 400_000
+
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 Path = tuple[float, tuple[int, ...]]
 
@@ -44,7 +49,12 @@ class PieceLattice:
         self.words = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if not crossing else r"(?s).+")
         self.text_of = {i: p for p, (i, _) in pieces.items()}
         self.byte_of = {i: b for b, (i, _) in enumerate(unknown)}
-        self.seen: dict[str, list[Path]] = {}
+        codes = [np.frombuffer(p.encode("utf-32-le"), np.uint32).tolist() for p in pieces]
+        keys = np.array([reduce(lambda key, c: (key * int(_FACTOR) + c) % (1 << 64), c, 0) for c in codes], np.uint64)
+        order = np.argsort(keys)
+        self.keys = keys[order]
+        self.key_ids, self.key_scores = (np.array([piece[k] for piece in pieces.values()])[order] for k in (0, 1))
+        self._forget()
 
     @classmethod
     def from_file(cls, path: str) -> PieceLattice:
@@ -80,52 +90,124 @@ class PieceLattice:
 
     def best(self, word: str, ways: int = WAYS) -> list[Path]:
         """Score and ids of the ``ways`` best segmentations of a word; fewer if there are fewer."""
-        if word in self.seen:
-            return self.seen[word]
-        ahead, edges = [0.0], [[]]
+        ahead = [0.0]
         for end in range(1, len(word) + 1):
-            edges.append(self._edges(word, end))
-            ahead.append(max(ahead[start] + score for start, _, score in edges[end]))
+            ahead.append(max(ahead[start] + score for start, _, score in self._edges(word, end)))
         out: list[Path] = []
         heap: list[tuple[float, int, float, tuple]] = [(-ahead[-1], len(word), 0.0, ())]
         while heap and len(out) < ways:
             total, at, behind, rest = heapq.heappop(heap)
-            if not at:
-                ids: list[int] = []
-                while rest:
-                    ids += rest[0]
-                    rest = rest[1]
-                out.append((-total, tuple(ids)))
+            if at:
+                for start, ids, score in self._edges(word, at):
+                    heapq.heappush(heap, (-(ahead[start] + behind + score), start, behind + score, (ids, rest)))
                 continue
-            for start, ids_, score in edges[at]:
-                heapq.heappush(heap, (-(ahead[start] + behind + score), start, behind + score, (ids_, rest)))
-        if len(word) <= CACHED_CHARS:
-            if len(self.seen) >= CACHED_WORDS:
-                self.seen.clear()
-            self.seen[word] = out
+            path: list[int] = []
+            while rest:
+                path += rest[0]
+                rest = rest[1]
+            out.append((-total, tuple(path)))
         return out
 
-    def encode(self, text: str, ways: int = WAYS) -> tuple[list[int], float, list[tuple[float, list]]]:
-        """The best ids and their score; for each next best way its score and what it changes.
+    def _forget(self) -> None:
+        self.rows: dict[str, int] = {}
+        self.score, self.margin = np.zeros(0), np.zeros(0)
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember each word's best ids, their score, and how much worse its second way is."""
+        by_size: dict[int, list[str]] = {}
+        for word in words:
+            by_size.setdefault(len(word), []).append(word)
+        found: list[tuple[str, float, float, tuple[int, ...]]] = []
+        for size, same in by_size.items():
+            at_once = max(1, (1 << 20) // size)
+            for part in (same[i : i + at_once] for i in range(0, len(same), at_once)):
+                found += self._viterbi(part, size) if size <= VECTOR_CHARS else map(self._searched, part)
+        self.rows |= {entry[0]: len(self.rows) + i for i, entry in enumerate(found)}
+        self.score = np.append(self.score, [entry[1] for entry in found])
+        self.margin = np.append(self.margin, [entry[2] for entry in found])
+        self.ids = np.append(self.ids, np.array([i for entry in found for i in entry[3]], np.int32))
+        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(entry[3]) for entry in found]))
+
+    def _searched(self, word: str) -> tuple[str, float, float, tuple[int, ...]]:
+        paths = self.best(word, 2)
+        return word, paths[0][0], paths[0][0] - paths[1][0] if len(paths) > 1 else np.inf, paths[0][1]
+
+    def _viterbi(self, words: list[str], size: int) -> list[tuple[str, float, float, tuple[int, ...]]]:
+        """Forward and backward passes over many words of one size at the same time.
+
+        The second best way has an edge that the best one lacks, so its score is the best
+        sum of forward score, edge and backward score among those edges.
+        """
+        n, most = len(words), min(size, self.longest)
+        chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(n, size).T.astype(np.uint64)
+        edge = np.full((most + 1, size, n), -np.inf)  # by length, start and word
+        piece = np.full((most + 1, size, n), -1, np.int32)
+        key = np.zeros((size, n), np.uint64)
+        for length in range(1, most + 1):
+            key = key[: size - length + 1] * _FACTOR + chars[length - 1 :]
+            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+            hit = self.keys[at] == key
+            edge[length, : len(key)] = np.where(hit, self.key_scores[at], -np.inf)
+            piece[length, : len(key)] = np.where(hit, self.key_ids[at], -1)
+        ahead, behind = np.zeros((size + 1, n)), np.zeros((size + 1, n))
+        came = np.zeros((size + 1, n), np.int64)
+        for end in range(1, size + 1):
+            lengths = np.arange(1, min(end, most) + 1)
+            ways = ahead[end - lengths] + edge[lengths, end - lengths]
+            came[end] = ways.argmax(0) + 1
+            ahead[end] = ways.max(0)
+        for start in range(size - 1, -1, -1):
+            lengths = np.arange(1, min(size - start, most) + 1)
+            behind[start] = (edge[lengths, start] + behind[start + lengths]).max(0)
+        every, at, steps = np.arange(n), np.full(n, size), []
+        known = np.isfinite(ahead[size])
+        while (at > 0).any():
+            length = np.where(at > 0, came[at, every], 0)
+            at = at - length
+            steps.append(np.where(length > 0, piece[length, at, every], -1))
+            edge[length, at, every] = -np.inf
+        second = np.full(n, -np.inf)
+        for length in range(1, most + 1):
+            starts = size - length + 1
+            second = np.maximum(second, (ahead[:starts] + edge[length, :starts] + behind[length:]).max(0))
+        paths = np.array(steps[::-1]).T.tolist()
+        margin = np.where(known, ahead[size] - np.where(known, second, 0), 0)
+        return [
+            (word, score, loss, tuple(i for i in path if i >= 0)) if sure else self._searched(word)
+            for word, score, loss, path, sure in zip(words, ahead[size].tolist(), margin.tolist(), paths, known.tolist())
+        ]
+
+    def encode(self, texts: list[str], ways: int = WAYS) -> list[tuple[np.ndarray, float, list[tuple[float, list]]]]:
+        """For each text the best ids and their score, and for each next best way its score and what it changes.
 
         A change is the place of the first id it replaces, how many, and the new ids. The
         ``ways`` best segmentations of a text differ from the best in the words whose
-        second way costs least, so only those are combined.
+        second way costs least, so only those are searched further.
         """
-        ids: list[int] = []
-        score, choices = 0.0, []
-        for word in self.words.findall(SPACE + text.replace(" ", SPACE)) if text else ():
-            paths = self.seen.get(word) or self.best(word, ways)
-            if len(paths) > 1:
-                choices.append((paths[0][0] - paths[1][0], len(ids), paths))
-            score += paths[0][0]
-            ids += paths[0][1]
-        combined: list[tuple[float, list]] = [(0.0, [])]
-        for _, at, paths in heapq.nsmallest(ways - 1, choices, key=lambda c: c[:2]):
-            old = len(paths[0][1])
-            more = [(loss + paths[0][0] - s, [*changes, (at, old, list(new))]) for loss, changes in combined for s, new in paths[1:]]
-            combined = heapq.nsmallest(ways, combined + more, key=lambda c: c[0])
-        return ids, score, [(score - loss, sorted(changes)) for loss, changes in combined[1:]]
+        words = [self.words.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        if len(self.rows) > CACHED_WORDS:
+            self._forget()
+        new = {word for part in words for word in part if word not in self.rows}
+        if new:
+            self._learn(sorted(new))
+        out = []
+        for part in words:
+            rows = np.fromiter(map(self.rows.__getitem__, part), np.int64, len(part))
+            sizes = self.ends[rows + 1] - self.ends[rows]
+            starts = np.cumsum(sizes) - sizes
+            ids = self.ids[np.repeat(self.ends[rows] - starts, sizes) + np.arange(sizes.sum())]
+            margin = self.margin[rows]
+            cheapest = np.argsort(margin, kind="stable")[: ways - 1] if len(part) < 64 else np.sort(np.argpartition(margin, ways)[: ways - 1])
+            combined: list[tuple[float, list]] = [(0.0, [])]
+            for i in cheapest[np.isfinite(margin[cheapest])].tolist():
+                first, *others = self.best(part[i], ways)
+                changes = [(first[0] - score, (int(starts[i]), int(sizes[i]), list(new))) for score, new in others]
+                more = [(loss + extra, [*done, change]) for loss, done in combined for extra, change in changes]
+                combined = heapq.nsmallest(ways, combined + more, key=lambda c: c[0])
+            score = float(self.score[rows].sum())
+            out.append((ids, score, [(score - loss, sorted(done)) for loss, done in combined[1:]]))
+        return out
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``ids`` stand for."""
@@ -148,10 +230,9 @@ def encode_pieces(df: DataFrame, model_path: str, text: str = "text", into: str
 
     def encode(texts: pd.Series) -> pd.DataFrame:
         lattice, rows = piece_lattice(model_path), []
-        for text in texts:
-            ids, score, others = lattice.encode(text or "", ways)
+        for ids, score, others in (row for part in slices(texts) for row in lattice.encode(part, ways)):
             alternatives = [{"score": s, "changes": [dict(zip(("piece", "pieces", "ids"), c)) for c in changes]} for s, changes in others]
-            rows.append((np.array(ids, np.int32), score, alternatives))
+            rows.append((ids, score, alternatives))
         return pd.DataFrame(rows, columns=["ids", "score", "alternatives"])
 
     encode.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}

@@ -19,7 +19,7 @@ from roadflow.llm.words import hashed_words, mixed, slices, text_of_positions
 BITS = 20
 # Labelled documents that the weights are fitted on at most.
 TRAIN_DOCUMENTS = 12_000
-EPOCHS = 3
+EPOCHS = 4
 
 _SECOND, _SKIPPED = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
 
@@ -42,7 +42,7 @@ def features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return (keys & np.uint64((1 << BITS) - 1)).astype(np.int64), np.concatenate(([0], np.cumsum(counts)))
 
 
-def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, alpha: float = 0.1, beta: float = 1.0, l1: float = 2.0, l2: float = 1.0) -> np.ndarray:
+def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, alpha: float = 1.0, beta: float = 1.0, l1: float = 8.0, l2: float = 1.0) -> np.ndarray:
     """Weights of all features, the bias last. One update per example, several times over."""
     z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
 

@@ -28,8 +28,9 @@ SPACE = "▁"
 WAYS = 3
 # Words up to this length are searched many at a time.
 VECTOR_CHARS = 48
+AT_ONCE_CHARS = 1 << 17
 # Beyond this number of words, all are forgotten.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -120,7 +121,7 @@ class PieceLattice:
             by_size.setdefault(len(word), []).append(word)
         found: list[tuple[str, float, float, tuple[int, ...]]] = []
         for size, same in by_size.items():
-            at_once = max(1, (1 << 20) // size)
+            at_once = max(1, AT_ONCE_CHARS // size)
             for part in (same[i : i + at_once] for i in range(0, len(same), at_once)):
                 found += self._viterbi(part, size) if size <= VECTOR_CHARS else map(self._searched, part)
         self.rows |= {entry[0]: len(self.rows) + i for i, entry in enumerate(found)}

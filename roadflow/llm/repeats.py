@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.llm.words import hashed_words, slices, word_windows
-from roadflow.session import materialize
+from roadflow.session import run_folder
 
 PASSAGE_WORDS = 50
 KEY_WORDS = 20
@@ -30,25 +30,24 @@ SPREAD = PASSAGE_WORDS - KEY_WORDS + 1
 PASSAGES = "array<struct<start:int,end:int,later:boolean>>"
 
 
-def _suffixes(texts: pd.Series) -> pd.Series:
-    """Position and 20-word key of each text's retained suffixes."""
-    out = []
+def _suffixes(texts: pd.Series) -> pd.DataFrame:
+    """Positions and 20-word keys of each text's retained suffixes."""
+    rows = []
     for part in slices(texts):
         words, offsets = hashed_words(part)
         for start, end in zip(offsets[:-1], offsets[1:]):
-            if end - start < PASSAGE_WORDS:
-                out.append([])
-                continue
             keys = word_windows(words[start:end], KEY_WORDS)
-            lowest = sliding_window_view(keys, SPREAD).argmin(1)
-            at = np.unique(lowest + np.arange(len(lowest)))
-            out.append([{"at": int(i), "key": k} for i, k in zip(at, keys[at].view(np.int64).tolist())])
-    return pd.Series(out, dtype=object)
+            at = np.zeros(0, np.int64)
+            if end - start >= PASSAGE_WORDS:
+                lowest = sliding_window_view(keys, SPREAD).argmin(1)
+                at = np.unique(lowest + np.arange(len(lowest)))
+            rows.append((at.astype(np.int32), keys[at].view(np.int64)))
+    return pd.DataFrame(rows, columns=["at", "key"])
 
 
-def _windows(texts: pd.Series, positions: pd.Series) -> pd.Series:
-    """Start and hash of all 50-word windows that hold the 20 words at one of the positions."""
-    out = []
+def _windows(texts: pd.Series, positions: pd.Series) -> pd.DataFrame:
+    """Starts and hashes of all 50-word windows that hold the 20 words at one of the positions."""
+    rows = []
     for text, at in zip(texts, positions):
         words, _ = hashed_words([text or ""])
         hashes = word_windows(words, PASSAGE_WORDS)
@@ -56,8 +55,8 @@ def _windows(texts: pd.Series, positions: pd.Series) -> pd.Series:
         np.add.at(near, np.maximum(at - SPREAD + 1, 0), 1)
         np.add.at(near, np.minimum(at + 1, len(hashes)), -1)
         starts = np.flatnonzero(np.cumsum(near)[:-1] > 0)
-        out.append([{"start": s, "hash": h} for s, h in zip(starts.tolist(), hashes[starts].view(np.int64).tolist())])
-    return pd.Series(out, dtype=object)
+        rows.append((starts.astype(np.int32), hashes[starts].view(np.int64)))
+    return pd.DataFrame(rows, columns=["start", "hash"])
 
 
 def _joined(starts: pd.Series, later: pd.Series) -> pd.Series:
@@ -76,20 +75,28 @@ def repeated_passages(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     """One row per text with a repeated passage: the key, and ``passages`` (start, end, later).
 
     Start and end count words, end exclusive. ``later`` is true where the same words stand
-    in a text with a lower key, or earlier in this one; removing those leaves one copy. Texts
-    below 50 words, empty and null texts have no passages. Keys must be unique whole numbers.
+    in a text with a lower key; removing those leaves them in one text. Texts below 50 words,
+    empty and null texts have no passages. Keys must be unique whole numbers.
     """
     texts = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    suffixes = F.pandas_udf(_suffixes, "array<struct<at:int,key:long>>")
-    retained = materialize(texts.select("id", F.explode(suffixes("text")).alias("s")).select("id", "s.*"))
+    folder = run_folder(df.sparkSession, "repeats")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        """Rows that are read twice lie in a compressed table, which takes a third of a checkpoint's room."""
+        rows.write.parquet(f"{folder}/{name}")
+        return df.sparkSession.read.parquet(f"{folder}/{name}")
+
+    suffixes = F.pandas_udf(_suffixes, "at array<int>, key array<long>")("text")
+    retained = texts.select("id", suffixes.alias("s")).select("id", F.inline(F.arrays_zip("s.at", "s.key")).alias("at", "key"))
+    retained = stored(retained, "suffixes")
     neighbours = retained.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     places = retained.join(neighbours, "key").groupBy("id").agg(F.collect_list("at").alias("places"))
 
-    windows = F.pandas_udf(_windows, "array<struct<start:int,hash:long>>")
-    around = materialize(texts.join(places, "id").select("id", F.explode(windows("text", "places")).alias("w")).select("id", "w.*"))
-    first = F.min(F.struct("id", "start"))
-    repeated = around.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), first.alias("first")).where("n > 1").select("hash", "first")
-    later = F.struct("id", "start") != F.col("first")
+    windows = F.pandas_udf(_windows, "start array<int>, hash array<long>")("text", "places")
+    around = texts.join(places, "id").select("id", windows.alias("w"))
+    around = stored(around.select("id", F.inline(F.arrays_zip("w.start", "w.hash")).alias("start", "hash")), "windows")
+    repeated = around.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first")).where("n > 1").select("hash", "first")
+    later = F.col("id") != F.col("first")
     found = around.join(repeated, "hash").groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list(later).alias("later"))
     return found.select(F.col("id").alias(key), F.pandas_udf(_joined, PASSAGES)("starts", "later").alias("passages"))
 

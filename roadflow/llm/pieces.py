@@ -14,6 +14,7 @@ import heapq
 import math
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache, reduce
 
 import numpy as np
@@ -28,9 +29,12 @@ SPACE = "▁"
 WAYS = 3
 # Words up to this length are searched many at a time.
 VECTOR_CHARS = 48
-AT_ONCE_CHARS = 1 << 17
+AT_ONCE_CHARS = 1 << 16
 # Beyond this number of words, all are forgotten.
-CACHED_WORDS = 250_000
+CACHED_WORDS = 150_000
+
+# Results leave the Python worker after this many characters, as ids take more room than text.
+SLICE_CHARS = 1 << 19
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -229,14 +233,16 @@ def encode_pieces(df: DataFrame, model_path: str, text: str = "text", into: str
     stay. Texts that contain the space mark U+2581 itself decode to a space there.
     """
 
-    def encode(texts: pd.Series) -> pd.DataFrame:
-        lattice, rows = piece_lattice(model_path), []
-        for ids, score, others in (row for part in slices(texts) for row in lattice.encode(part, ways)):
-            alternatives = [{"score": s, "changes": [dict(zip(("piece", "pieces", "ids"), c)) for c in changes]} for s, changes in others]
-            rows.append((ids, score, alternatives))
-        return pd.DataFrame(rows, columns=["ids", "score", "alternatives"])
-
-    encode.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        lattice = piece_lattice(model_path)
+        for part in (part for texts in batches for part in slices(texts, SLICE_CHARS)):
+            rows = []
+            for ids, score, others in lattice.encode(part, ways):
+                alternatives = [{"score": s, "changes": [dict(zip(("piece", "pieces", "ids"), c)) for c in changes]} for s, changes in others]
+                rows.append((ids, score, alternatives))
+            yield pd.DataFrame(rows, columns=["ids", "score", "alternatives"])
+
+    encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     return df.withColumn(into, F.pandas_udf(encode, f"ids array<int>, score double, alternatives {ALTERNATIVES}")(F.col(text)))
 
 

@@ -57,7 +57,7 @@ def source_targets(sources: DataFrame, most_copies: int = MOST_COPIES) -> DataFr
         sources.withColumn("brim", brim)
         .withColumn("level", F.col("brim") / F.col("weight"))
         .withColumn("full", full)
-        .withColumn("target", F.when(F.col("full"), F.col("brim")).otherwise(left * F.col("weight") / open_weight))
+        .withColumn("target", F.when(F.col("full"), F.col("brim")).otherwise(F.try_divide(left * F.col("weight"), open_weight)))
         .drop("brim", "level", "full")
     )
 
@@ -75,7 +75,7 @@ def sampled_copies(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataF
     per_cell = keyed.groupBy("source", "size_class", "cell").agg(F.count(F.lit(1)).alias("n"))
     behind = Window.partitionBy("source").orderBy("size_class", "cell").rowsBetween(Window.unboundedPreceding, -1)
     places = per_cell.withColumn("first", F.coalesce(F.sum("n").over(behind), F.lit(0))).drop("n")
-    share = F.coalesce(F.round(F.col("target") / F.col("source_size") * UNIT), F.lit(0)).cast("long")
+    share = F.coalesce(F.round(F.try_divide("target", "source_size") * UNIT), F.lit(0)).cast("long")
     places = places.alias("p").join(targets.alias("t"), F.col("p.source").eqNullSafe(F.col("t.source"))).select(
         "p.source", "size_class", "cell", "first", "source_size", "target", share.alias("share")
     )

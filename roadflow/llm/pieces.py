@@ -33,6 +33,7 @@ AT_ONCE_CHARS = 1 << 16
 # Beyond this number of words, all are forgotten.
 CACHED_WORDS = 150_000
 
+UNIT = 1 << 20
 # Results leave the Python worker after this many characters, as ids take more room than text.
 SLICE_CHARS = 1 << 19
 
@@ -48,6 +49,10 @@ class PieceLattice:
 
     def __init__(self, pieces: dict[str, tuple[int, float]], unknown: list[tuple[int, float]]):
         """``pieces``: id and score by text. ``unknown``: id and score of each of the 256 byte pieces."""
+        # Scores are multiples of 2**-20, so that sums are exact and equally good ways tie. Else a
+        # word like "xxxx..." would send the search through all of them.
+        pieces = {p: (i, round(score * UNIT) / UNIT) for p, (i, score) in pieces.items()}
+        unknown = [(i, round(score * UNIT) / UNIT) for i, score in unknown]
         self.pieces, self.unknown = pieces, unknown
         self.longest = max(map(len, pieces), default=1)
         crossing = [p for p in pieces if SPACE in p.lstrip(SPACE) or ("\n" in p and len(p) > 1)]

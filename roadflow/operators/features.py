@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadflow.session import bounded_broadcast
 
 LAGS = 3
 MISSING = -1.0
@@ -34,7 +33,7 @@ def speed_class(speed: F.Column, classes: int = NUM_CLASSES) -> F.Column:
 
 def neighbour_series(series: DataFrame, links: DataFrame) -> DataFrame:
     """Each listing of a camera joined with that camera's minute series, with its mean speed."""
-    listed = bounded_broadcast(links.select("target_id", "pos", "camera_id"))
+    listed = links.select("target_id", "pos", "camera_id")
     joined = series.join(listed, "camera_id")
     return joined.select(
         "target_id", "pos", "camera_id", "minute", "speed_sum", "vehicle_count", mean_speed().alias("mean_speed")
@@ -66,7 +65,7 @@ def lag_features(series: DataFrame, links: DataFrame, first, last, lags: int = L
     """
     lo = F.lit(first).cast("timestamp")
     hi = F.lit(last).cast("timestamp")
-    slots = bounded_broadcast(list_slots(links))
+    slots = list_slots(links)
     rows = series.where(
         (F.col("minute") >= lo - _minutes(lags - 1)) & (F.col("minute") <= hi)
     ).join(slots, "camera_id")
@@ -104,7 +103,7 @@ def features_at(series: DataFrame, links: DataFrame, anchors: list, lags: int =
     stamps = sorted({a for a in anchors})
     wanted = [F.lit(a).cast("timestamp") for a in stamps]
     needed = sorted({a - dt.timedelta(minutes=j) for a in stamps for j in range(lags)})
-    slots = bounded_broadcast(list_slots(links))
+    slots = list_slots(links)
     rows = series.where(F.col("minute").isin([F.lit(m).cast("timestamp") for m in needed])).join(slots, "camera_id")
     contrib = rows.select(
         "target_id",
@@ -132,7 +131,7 @@ def features_at(series: DataFrame, links: DataFrame, anchors: list, lags: int =
 
 def next_minute_labels(series: DataFrame, links: DataFrame) -> DataFrame:
     """For each target and minute ``a``: the class of its own mean speed at ``a + 1 minute``."""
-    targets = bounded_broadcast(links.select("target_id").distinct())
+    targets = links.select("target_id").distinct()
     own = series.join(targets, series["camera_id"] == targets["target_id"])
     nxt = mean_speed()
     return own.select(

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType, TimestampType
 
 from roadflow.operators.features import NUM_CLASSES
-from roadflow.session import bounded_broadcast
 
 try:
     from pyspark import cloudpickle as _cloudpickle
@@ -128,7 +127,7 @@ def predicted_class(coefficients: F.Column, features: F.Column, num_features: F.
 
 def score(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Rows with ``prediction``, joined to their target's model (rows of targets without a model are dropped)."""
-    m = bounded_broadcast(models.select("target_id", "num_features", "coefficients"))
+    m = models.select("target_id", "num_features", "coefficients")
     joined = rows.join(m, "target_id")
     return joined.withColumn("prediction", predicted_class(F.col("coefficients"), F.col("features"), F.col("num_features")))
 
@@ -171,11 +170,12 @@ def save_models(models: DataFrame, root: str, stamp: str) -> DataFrame:
 
 
 def load_models(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Models saved by ``save_models`` at ``paths``, read in one pass; missing paths are skipped."""
+    """Models saved by ``save_models`` at ``paths``, read in one pass; missing and damaged ones are skipped."""
     from roadflow.sinks.tables import path_exists
 
     found = [p for p in paths if p and path_exists(spark, p)]
     schema = StructType([f for f in STORED_MODEL_SCHEMA.fields if f.name != "model_id"])
     if not found:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*found)
+    reader = spark.read.schema(schema).option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true")
+    return reader.parquet(*found)

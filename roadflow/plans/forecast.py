@@ -21,8 +21,8 @@ from roadflow.sources import (
     table_path,
 )
 
-AS_OF = dt.datetime(2024, 3, 7, 6, 0, 0)
-STREAM_AS_OF = dt.datetime(2024, 3, 7, 12, 0, 0)
+AS_OF = dt.datetime(2024, 3, 7, 6, 0, 0, tzinfo=dt.timezone.utc)
+STREAM_AS_OF = dt.datetime(2024, 3, 7, 12, 0, 0, tzinfo=dt.timezone.utc)
 HOURS = 6
 THRESHOLD = 0.8
 SEED = 1000
@@ -130,7 +130,7 @@ def train(
             fc.publish_gate(F.col("accuracy"), threshold).alias("published"),
         )
     )
-    stamp_time = (published_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).replace(microsecond=0)
+    stamp_time = (published_at or dt.datetime.now(dt.timezone.utc)).replace(microsecond=0)
     passing = models.join(result.where("published").select("target_id", "accuracy"), "target_id")
     order = links.groupBy("target_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("pos", "camera_id"))), lambda e: e["camera_id"]).alias(

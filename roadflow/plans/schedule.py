@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadflow.functions import minute_key_start, previous_minute_key, run_clock_time
 from roadflow.operators import flow
 from roadflow.plans.history import TOP_K, read_top_roads, write_top_roads
-from roadflow.session import bounded_broadcast, ensure_utc, run_folder
+from roadflow.session import ensure_utc, run_folder
 from roadflow.sources import read_job_runs, read_passage_table, table_path
 
 
@@ -34,7 +34,7 @@ def top_roads_for_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = run_previous_minute(spark, data_dir).where(
         (F.col("job_name") == "top_roads") & F.col("minute_key").isNotNull()
     )
-    minutes = bounded_broadcast(runs.select(F.col("minute_key").alias("time")).distinct())
+    minutes = runs.select(F.col("minute_key").alias("time")).distinct()
     stored = read_passage_table(spark, table_path(data_dir, "passage_history"))
     top = flow.top_roads(flow.road_flow_by_landing_minute(stored.join(minutes, "time", "left_semi")), TOP_K)
     out = run_folder(spark, "top_roads")

@@ -1,4 +1,4 @@
-"""Session helpers: time zone pinning, scratch locations and bounded broadcasts."""
+"""Session helpers: time zone pinning, and scratch locations."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a dimension may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def build_session(app_name: str = "roadflow", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
@@ -22,6 +18,7 @@ def build_session(app_name: str = "roadflow", master: str | None = None, shuffle
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
@@ -41,17 +38,16 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    On a local master with no setting a private folder is made and registered;
-    on a cluster the setting is required, since a machine-local folder would
-    not be visible to executors.
+    On a local master with no setting, a private folder is made once and set as the
+    context's checkpoint folder; on a cluster the setting is required, since a
+    machine-local folder would not be visible to executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
         root = tempfile.mkdtemp(prefix="roadflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -62,16 +58,6 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/roadflow/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven to be small.
-
-    Larger inputs are returned unchanged, so the join falls back to a shuffled
-    sort-merge join, where adaptive execution splits skewed keys.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage into the shared checkpoint folder.
 

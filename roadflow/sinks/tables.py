@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadflow.operators.ingest import passages_by_declared_schema
-from roadflow.session import bounded_broadcast, materialize
+from roadflow.session import materialize
 
 # At most this many files are written into one landing-minute partition.
 MAX_FILES_PER_MINUTE = 6
@@ -58,7 +58,7 @@ def upsert_by_key(
     new = new.select(*cols)
     if path_exists(spark, path):
         stored = spark.read.schema(schema).parquet(path)
-        touched = bounded_broadcast(new.select(partition_col).distinct())
+        touched = new.select(partition_col).distinct()
         kept = stored.join(touched, partition_col, "left_semi").join(
             new.select(*keys), list(keys), "left_anti"
         )
@@ -104,7 +104,7 @@ def compact_minutes(
     (minute, slot): a busy minute is written by several tasks, a quiet one by
     one, and no minute gets more files than it has slots.
     """
-    sizes = bounded_broadcast(
+    sizes = (
         landed.groupBy("time").agg(
             F.least(F.lit(max_files), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("int").alias("_slots")
         )

@@ -28,8 +28,6 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="roadflow-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -67,18 +67,14 @@ def speed_profile_camera_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-HIT_KEYS = ["feed_partition", "feed_offset"]
-
-
 def append_new_hits(spark: SparkSession, hits: DataFrame, hits_root: str, batch_id: int = -1) -> None:
-    """Append hits to the hit table, leaving out feed records it already holds.
+    """Append hits to the hit table, leaving out deliveries it already holds.
 
-    A record already stored (by the streaming job or an earlier backfill) is not
-    added again; a rerun therefore appends nothing.
+    Deliveries are counted: if a record came twice and is stored once (by the streaming
+    job or an earlier backfill), one more row is added. A rerun appends nothing.
     """
     if path_exists(spark, hits_root):
-        stored = spark.read.schema(HITS_SCHEMA).parquet(hits_root).select(*HIT_KEYS).distinct()
-        hits = hits.join(stored, HIT_KEYS, "left_anti")
+        hits = hits.exceptAll(spark.read.schema(HITS_SCHEMA).parquet(hits_root).select(*hits.columns))
     hits.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(
         hits_root
     )

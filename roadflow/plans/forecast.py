@@ -12,7 +12,7 @@ from roadflow.functions import run_clock_time
 from roadflow.operators import features as feat
 from roadflow.operators import forecast as fc
 from roadflow.session import ensure_utc, materialize, run_folder
-from roadflow.sinks.tables import upsert_by_key
+from roadflow.sinks.tables import path_exists, upsert_by_key
 from roadflow.sources import (
     read_camera_links,
     read_job_runs,
@@ -146,20 +146,27 @@ def train(
     return result
 
 
-def _run_registry(spark: SparkSession, data_dir: str, run: str) -> str:
-    """A registry for this run, starting as a copy of the stored one."""
-    path = f"{run}/registry"
-    read_model_registry(spark, table_path(data_dir, "model_registry")).write.parquet(path)
+def _own_registry(spark: SparkSession, data_dir: str, path: str) -> str:
+    """The registry at ``path``; a new one starts as a copy of the stored one."""
+    if not path_exists(spark, path):
+        stored = read_model_registry(spark, table_path(data_dir, "model_registry"))
+        stored.withColumn("path", resolve(F.col("path"), data_dir)).write.parquet(path)
     return path
 
 
-def train_speed_models(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """The training job: fit per target, publish models whose accuracy exceeds 0.8."""
+def train_speed_models(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, registry: str | None = None, models: str | None = None
+) -> DataFrame:
+    """The training job: fit per target, publish models whose accuracy exceeds 0.8.
+
+    Published models are saved under ``models`` and entered in the registry at ``registry``,
+    where ``predict_speed_class`` finds them. By default both are new.
+    """
     ensure_utc(spark)
     run = run_folder(spark, "train")
     return train(
         spark, _series(spark, data_dir), _links(spark, data_dir), as_of, HOURS, THRESHOLD,
-        _run_registry(spark, data_dir, run), f"{run}/models",
+        _own_registry(spark, data_dir, registry or f"{run}/registry"), models or f"{run}/models",
     )
 
 
@@ -211,20 +218,27 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PREDICTION_SCHEMA).parquet(path).drop("day")
 
 
-def _predict_job(spark: SparkSession, data_dir: str, series: DataFrame, as_ofs: list[dt.datetime], run: str) -> DataFrame:
-    registry = read_model_registry(spark, table_path(data_dir, "model_registry"))
-    preds = predict(spark, series, _links(spark, data_dir), registry, as_ofs, data_dir)
-    out = f"{run}/predictions"
+def _predict_job(
+    spark: SparkSession, data_dir: str, series: DataFrame, as_ofs: list[dt.datetime], out: str, registry: str | None = None
+) -> DataFrame:
+    entries = read_model_registry(spark, registry or table_path(data_dir, "model_registry"))
+    preds = predict(spark, series, _links(spark, data_dir), entries, as_ofs, data_dir)
     write_predictions(spark, preds, out)
     wanted = [F.lit(a).cast("timestamp") for a in as_ofs]
     return read_predictions(spark, out).where(F.col("as_of").isin(wanted))
 
 
-def predict_speed_class(spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """The prediction job: each target's class for the minute after ``as_of``, filed under ``as_of``."""
+def predict_speed_class(
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, registry: str | None = None, predictions: str | None = None
+) -> DataFrame:
+    """The prediction job: each target's class for the minute after ``as_of``, filed under ``as_of``.
+
+    ``registry`` is the one that training maintains, by default the stored table;
+    ``predictions`` is the table to update, by default a new one.
+    """
     ensure_utc(spark)
-    run = run_folder(spark, "predict")
-    return _predict_job(spark, data_dir, _series(spark, data_dir), [as_of], run)
+    out = predictions or run_folder(spark, "predictions")
+    return _predict_job(spark, data_dir, _series(spark, data_dir), [as_of], out, registry)
 
 
 def forecast_for_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,8 +252,7 @@ def forecast_for_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     as_ofs = [r.as_of for r in runs.select("as_of").distinct().collect()]
     if not as_ofs:
         return runs.select("run_id", "as_of", F.lit(None).cast("string").alias("target_id"), F.lit(None).cast("int").alias("speed_class")).limit(0)
-    run = run_folder(spark, "predict_runs")
-    preds = _predict_job(spark, data_dir, _series(spark, data_dir), as_ofs, run)
+    preds = _predict_job(spark, data_dir, _series(spark, data_dir), as_ofs, run_folder(spark, "predictions"))
     return runs.join(preds, "as_of").select("run_id", "as_of", "target_id", "speed_class")
 
 
@@ -252,7 +265,7 @@ def train_from_camera_feed(spark: SparkSession, data_dir: str, as_of: dt.datetim
     series = read_series_store(spark, current_series(spark, data_dir, run))
     return train(
         spark, series, _links(spark, data_dir), as_of, HOURS, THRESHOLD,
-        _run_registry(spark, data_dir, run), f"{run}/models",
+        _own_registry(spark, data_dir, f"{run}/registry"), f"{run}/models",
     )
 
 
@@ -263,4 +276,4 @@ def forecast_from_streams(spark: SparkSession, data_dir: str, as_of: dt.datetime
     ensure_utc(spark)
     run = run_folder(spark, "forecast_from_streams")
     series = read_series_store(spark, current_series(spark, data_dir, run))
-    return _predict_job(spark, data_dir, series, [as_of], run)
+    return _predict_job(spark, data_dir, series, [as_of], f"{run}/predictions")

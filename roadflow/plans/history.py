@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from roadflow.functions import clock_time, is_blank, previous_minute_key, run_clock_time, zero_pad
 from roadflow.operators import flow, slices, speed, watchlist
 from roadflow.session import ensure_utc, run_folder
-from roadflow.sinks.tables import upsert_by_key
+from roadflow.sinks.tables import read_stored, upsert_by_key
 from roadflow.sources import read_passage_table, read_watch_list, table_path
 
 TOP_K = 3
@@ -54,7 +54,7 @@ def write_top_roads(spark: SparkSession, top: DataFrame, path: str) -> None:
 
 
 def read_top_roads(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TOP_ROADS_SCHEMA).parquet(path).drop("day")
+    return read_stored(spark, path, TOP_ROADS_SCHEMA).drop("day")
 
 
 def top_roads_all_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,25 +71,32 @@ def top_roads_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.top_roads(daily, TOP_K, group="day")
 
 
-def top_roads_for_minute(spark: SparkSession, table_path_: str, run_time: str) -> DataFrame:
-    """Top roads of the landing minute before ``run_time``; reads only that partition."""
+def minute_before(spark: SparkSession, run_time: str) -> str:
+    """Key 'yyyyMMddHHmm' of the minute before ``run_time``."""
     key = spark.range(1).select(previous_minute_key(run_clock_time(F.lit(run_time)))).first()[0]
     if key is None:
         raise ValueError(f"unreadable run time: {run_time!r}")
-    minute = slices.landing_minute(read_passage_table(spark, table_path_), key)
-    return flow.top_roads(flow.road_flow_by_landing_minute(minute), TOP_K)
+    return key
+
+
+def update_top_roads(spark: SparkSession, passage_table: str, top_table: str, run_time: str) -> DataFrame:
+    """Put the top roads of the minute before ``run_time`` into the table at ``top_table``; returns that minute's rows.
+
+    Reads only the minute's partition of the passage table. An empty minute changes nothing.
+    """
+    ensure_utc(spark)
+    key = minute_before(spark, run_time)
+    minute = slices.landing_minute(read_passage_table(spark, passage_table), key)
+    write_top_roads(spark, flow.top_roads(flow.road_flow_by_landing_minute(minute), TOP_K), top_table)
+    return read_top_roads(spark, top_table).where(F.col("bucket") == F.to_timestamp(F.lit(key), "yyyyMMddHHmm"))
 
 
 PREVIOUS_MINUTE_RUN = "2024-03-05T08:31:24.283+08:00"
 
 
 def top_roads_previous_minute(spark: SparkSession, data_dir: str, run_time: str = PREVIOUS_MINUTE_RUN) -> DataFrame:
-    """The minute job: top roads of the previous landing minute, upserted into the top-roads table."""
-    ensure_utc(spark)
-    top = top_roads_for_minute(spark, table_path(data_dir, "passage_history"), run_time)
-    out = run_folder(spark, "top_roads")
-    write_top_roads(spark, top, out)
-    return read_top_roads(spark, out)
+    """The minute job: top roads of the previous landing minute, upserted into a new top-roads table."""
+    return update_top_roads(spark, table_path(data_dir, "passage_history"), run_folder(spark, "top_roads"), run_time)
 
 
 SLICE_RUN = "2024-03-05T18:01:09.004+08:00"

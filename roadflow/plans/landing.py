@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadflow.functions import previous_minute_key, run_clock_time
 from roadflow.operators import flow
-from roadflow.plans.history import TOP_K, read_top_roads, write_top_roads
+from roadflow.plans.history import TOP_K, minute_before, read_top_roads, write_top_roads
 from roadflow.session import ensure_utc, run_folder
-from roadflow.sinks.tables import add_partition, compact_minute, compact_minutes, path_exists, register_table
+from roadflow.sinks.tables import add_partition, compact_minute, compact_minutes, path_exists, read_stored, register_table
 from roadflow.sources import PASSAGE_TABLE_SCHEMA, read_feed_stream, read_passage_table, table_path
 from roadflow.streaming import LANDED_SCHEMA, TIMESTAMP_TEXT, land_stream, quarantine_stream, read_landed, run_to_completion
 
@@ -35,15 +34,16 @@ def land_passage_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed(spark, landed).select("time", "line", "feed_partition", "feed_offset", "arrival_ts")
 
 
-def _table_name(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+def _table_name(prefix: str, path: str) -> str:
+    """A catalog name that belongs to the table's folder, so that later runs find the same entry."""
+    return f"{prefix}_{sha256(path.encode()).hexdigest()[:12]}"
 
 
 def landed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partitions of the landed table with their record counts, registered in the catalog."""
     run = run_folder(spark, "landing")
     landed = land_feed(spark, table_path(data_dir, "passage_feed"), run)
-    name = _table_name("landed")
+    name = _table_name("landed", landed)
     options = {"timestampFormat": TIMESTAMP_TEXT}
     register_table(spark, name, landed, LANDED_SCHEMA, ["time", "batch_id"], fmt="json", options=options)
     # Discovering partitions again adds nothing.
@@ -54,18 +54,27 @@ def landed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 COMPACT_RUN = "2024-03-07T08:31:24.283+08:00"
 
 
+def update_passages(spark: SparkSession, landed: str, table: str, run_time: str) -> DataFrame:
+    """Replace the minute before ``run_time`` in the passage table at ``table`` with its landed lines; returns its rows.
+
+    Only the minute's own folder under ``landed`` is listed and read, and only its partition
+    is written and registered. A minute without landed lines changes nothing.
+    """
+    ensure_utc(spark)
+    key = minute_before(spark, run_time)
+    if path_exists(spark, f"{landed}/time={key}"):
+        compact_minute(spark, read_landed(spark, landed, key), table, key)
+        name = _table_name("passages", table)
+        register_table(spark, name, table, PASSAGE_TABLE_SCHEMA, "time", discover=False)
+        add_partition(spark, name, {"time": key})
+    return read_stored(spark, table, PASSAGE_TABLE_SCHEMA).where(F.col("time") == key)
+
+
 def compact_previous_minute(spark: SparkSession, data_dir: str, run_time: str = COMPACT_RUN) -> DataFrame:
-    """The minute job: replace the previous landing minute's partition with its landed lines."""
+    """Land the feed, then run the minute job that compacts the previous landing minute into a new passage table."""
     run = run_folder(spark, "compaction")
     landed = land_feed(spark, table_path(data_dir, "passage_feed"), run)
-    key = spark.range(1).select(previous_minute_key(run_clock_time(F.lit(run_time)))).first()[0]
-    table = f"{run}/passages"
-    compact_minute(spark, read_landed(spark, landed), table, key)
-    name = _table_name("passages")
-    register_table(spark, name, table, PASSAGE_TABLE_SCHEMA, "time")
-    if path_exists(spark, f"{table}/time={key}"):
-        add_partition(spark, name, {"time": key})
-    return read_passage_table(spark, table).where(F.col("time") == key)
+    return update_passages(spark, landed, f"{run}/passages", run_time)
 
 
 def compact_feed(spark: SparkSession, feed_path: str, run: str) -> str:
@@ -73,7 +82,7 @@ def compact_feed(spark: SparkSession, feed_path: str, run: str) -> str:
     landed = land_feed(spark, feed_path, run)
     table = f"{run}/passages"
     compact_minutes(read_landed(spark, landed), table)
-    register_table(spark, _table_name("passages"), table, PASSAGE_TABLE_SCHEMA, "time")
+    register_table(spark, _table_name("passages", table), table, PASSAGE_TABLE_SCHEMA, "time")
     return table
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadflow.functions import floor_div
 from roadflow.session import ensure_utc, run_folder
-from roadflow.sinks.tables import replace_partitions
+from roadflow.sinks.tables import path_exists, read_stored, replace_partitions
 from roadflow.sources import QUARANTINE_SCHEMA, HITS_SCHEMA, read_feed_stream, read_speed_minutes, read_watch_list, table_path
 from roadflow.streaming import (
     ROAD_STATE_SCHEMA,
@@ -72,7 +72,7 @@ def road_state_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_versions(spark: SparkSession, path: str) -> DataFrame:
     """The versioned road-state table, numbered from 1 for each road's newest window."""
-    stored = spark.read.schema(_VERSIONS_SCHEMA).parquet(path).drop("road_bucket")
+    stored = read_stored(spark, path, _VERSIONS_SCHEMA).drop("road_bucket")
     w = Window.partitionBy("road_id").orderBy(F.desc("window_end"))
     return stored.withColumn("version", F.row_number().over(w))
 
@@ -133,7 +133,7 @@ def update_series(spark: SparkSession, data_dir: str, series_root: str, run: str
 
 
 def read_series_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SERIES_STORE_SCHEMA).parquet(path).drop("day")
+    return read_stored(spark, path, SERIES_STORE_SCHEMA).drop("day")
 
 
 def camera_minute_series_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,10 +158,18 @@ def current_series(spark: SparkSession, data_dir: str, run: str) -> str:
     return path
 
 
-def series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored series with the stream's minute samples merged in, a new sample replacing the stored one."""
+def series_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The stored series with the stream's minute samples merged in, a new sample replacing the stored one.
+
+    ``store`` names a lasting series store. It is filled from the minute table once; later
+    runs only rewrite the days that have new samples. By default the store is a new one.
+    """
     run = run_folder(spark, "series_upsert")
-    return read_series_store(spark, current_series(spark, data_dir, run))
+    if store is None or not path_exists(spark, store):
+        store = store or f"{run}/series"
+        load_series_store(spark, data_dir, store)
+    update_series(spark, data_dir, store, run)
+    return read_series_store(spark, store)
 
 
 def clean_passages_stream(spark: SparkSession, data_dir: str) -> DataFrame:

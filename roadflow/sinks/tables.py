@@ -30,6 +30,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path``; one that no job has written yet has no rows."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], fmt: str = "parquet") -> None:
     """Overwrite only the partitions present in ``df``; others survive. An empty ``df`` changes nothing."""
     (
@@ -124,11 +129,13 @@ def register_table(
     partition_cols: str | Sequence[str],
     fmt: str = "parquet",
     options: dict | None = None,
+    discover: bool = True,
 ) -> None:
     """Create a catalog table over ``path`` and register every partition found there.
 
     Repeating it adds nothing: the table is created once and partition discovery
-    only adds folders not yet known.
+    only adds folders not yet known. Without ``discover``, no folder is listed and
+    partitions are left to ``add_partition``.
     """
     parts = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -137,7 +144,8 @@ def register_table(
     if options:
         opts = " OPTIONS (" + ", ".join(f"'{k}' \"{v}\"" for k, v in options.items()) + ")"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {fmt}{opts} PARTITIONED BY ({by}) LOCATION '{path}'")
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    if discover:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def add_partition(spark: SparkSession, name: str, spec: dict[str, str]) -> None:

@@ -104,9 +104,10 @@ def land_stream(
     return _trigger(writer, trigger).start()
 
 
-def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """Landed rows with their ``time`` (minute key) and ``batch_id`` partitions."""
-    return spark.read.schema(LANDED_SCHEMA).option("timestampFormat", TIMESTAMP_TEXT).json(root)
+def read_landed(spark: SparkSession, root: str, minute: str | None = None) -> DataFrame:
+    """Landed rows with their ``time`` (minute key) and ``batch_id`` partitions, of all minutes or of one that exists."""
+    reader = spark.read.schema(LANDED_SCHEMA).option("timestampFormat", TIMESTAMP_TEXT).option("basePath", root)
+    return reader.json(root if minute is None else f"{root}/time={minute}")
 
 
 def quarantine_stream(feed: DataFrame, root: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:

@@ -94,7 +94,9 @@ def fit_multinomial(x: np.ndarray, y: np.ndarray, classes: int = NUM_CLASSES, ma
 def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     x = np.array(pdf["features"].tolist(), dtype=float)
     y = pdf["label"].to_numpy().astype(int)
-    w = fit_multinomial(x, y)
+    # Rounding follows the order of the rows, which a shuffle doesn't keep.
+    order = np.lexsort((*x.T, y))
+    w = fit_multinomial(x[order], y[order])
     return pd.DataFrame(
         {
             "target_id": [pdf["target_id"].iloc[0]],

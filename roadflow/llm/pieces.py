@@ -57,8 +57,7 @@ class PieceLattice:
         self.longest = max(map(len, pieces), default=1)
         crossing = [p for p in pieces if SPACE in p.lstrip(SPACE) or ("\n" in p and len(p) > 1)]
         self.words = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if not crossing else r"(?s).+")
-        self.text_of = {i: p for p, (i, _) in pieces.items()}
-        self.byte_of = {i: b for b, (i, _) in enumerate(unknown)}
+        self.spelled = {i: bytes([b]) for b, (i, _) in enumerate(unknown)} | {i: p.encode() for p, (i, _) in pieces.items()}
         codes = [np.frombuffer(p.encode("utf-32-le"), np.uint32).tolist() for p in pieces]
         keys = np.array([reduce(lambda key, c: (key * int(_FACTOR) + c) % (1 << 64), c, 0) for c in codes], np.uint64)
         order = np.argsort(keys)
@@ -128,24 +127,31 @@ class PieceLattice:
         by_size: dict[int, list[str]] = {}
         for word in words:
             by_size.setdefault(len(word), []).append(word)
-        found: list[tuple[str, float, float, tuple[int, ...]]] = []
+        learned: list[str] = []
+        found: list[tuple[np.ndarray, ...]] = []
+        rest = [word for size, same in by_size.items() if size > VECTOR_CHARS for word in same]
         for size, same in by_size.items():
             at_once = max(1, AT_ONCE_CHARS // size)
-            for part in (same[i : i + at_once] for i in range(0, len(same), at_once)):
-                found += self._viterbi(part, size) if size <= VECTOR_CHARS else map(self._searched, part)
-        self.rows |= {entry[0]: len(self.rows) + i for i, entry in enumerate(found)}
-        self.score = np.append(self.score, [entry[1] for entry in found])
-        self.margin = np.append(self.margin, [entry[2] for entry in found])
-        self.ids = np.append(self.ids, np.array([i for entry in found for i in entry[3]], np.int32))
-        self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(entry[3]) for entry in found]))
-
-    def _searched(self, word: str) -> tuple[str, float, float, tuple[int, ...]]:
-        paths = self.best(word, 2)
-        return word, paths[0][0], paths[0][0] - paths[1][0] if len(paths) > 1 else np.inf, paths[0][1]
-
-    def _viterbi(self, words: list[str], size: int) -> list[tuple[str, float, float, tuple[int, ...]]]:
+            for part in (same[i : i + at_once] for i in range(0, len(same), at_once) if size <= VECTOR_CHARS):
+                known, *result = self._viterbi(part, size)
+                found.append(tuple(result))
+                learned += [word for word, sure in zip(part, known.tolist()) if sure]
+                rest += [word for word, sure in zip(part, known.tolist()) if not sure]
+        for word in rest:
+            first, *others = self.best(word, 2)
+            margin = first[0] - others[0][0] if others else np.inf
+            found.append((np.array([first[0]]), np.array([margin]), np.array([len(first[1])]), np.array(first[1], np.int32)))
+        self.rows |= {word: len(self.rows) + i for i, word in enumerate(learned + rest)}
+        score, margin, sizes, ids = (np.concatenate(column) for column in zip(*found))
+        self.score, self.margin = np.append(self.score, score), np.append(self.margin, margin)
+        self.ids, self.ends = np.append(self.ids, ids), np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
+
+    def _viterbi(self, words: list[str], size: int) -> tuple[np.ndarray, ...]:
         """Forward and backward passes over many words of one size at the same time.
 
+        Tells which words the vocabulary can spell without bytes, and gives for those the
+        best score, its lead over the second best, the number of ids, and all ids in a row.
+
         The second best way has an edge that the best one lacks, so its score is the best
         sum of forward score, edge and backward score among those edges.
         """
@@ -181,12 +187,9 @@ class PieceLattice:
         for length in range(1, most + 1):
             starts = size - length + 1
             second = np.maximum(second, (ahead[:starts] + edge[length, :starts] + behind[length:]).max(0))
-        paths = np.array(steps[::-1]).T.tolist()
-        margin = np.where(known, ahead[size] - np.where(known, second, 0), 0)
-        return [
-            (word, score, loss, tuple(i for i in path if i >= 0)) if sure else self._searched(word)
-            for word, score, loss, path, sure in zip(words, ahead[size].tolist(), margin.tolist(), paths, known.tolist())
-        ]
+        paths = np.array(steps[::-1]).T[known]
+        used = paths >= 0
+        return known, ahead[size][known], (ahead[size][known] - second[known]), used.sum(1), paths[used]
 
     def encode(self, texts: list[str], ways: int = WAYS) -> list[tuple[np.ndarray, float, list[tuple[float, list]]]]:
         """For each text the best ids and their score, and for each next best way its score and what it changes.
@@ -221,8 +224,7 @@ class PieceLattice:
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``ids`` stand for."""
-        parts = [self.text_of[i].encode() if i in self.text_of else bytes([self.byte_of[i]]) for i in ids]
-        return b"".join(parts).decode("utf-8", "replace").replace(SPACE, " ")[1:]
+        return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")[1:]
 
 
 @lru_cache(maxsize=2)

@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what the monitoring reports return."""
 
+from roadflow.plans.feed_sql import COMPACT_ALL_MINUTES_SQL
 from roadflow.plans.history_sql import _EVENT_TS
+from roadflow.plans.streams_sql import ROAD_STATE_STREAM_SQL
 
 WATCH_LIST_ROUTE_SQL = f"""
 WITH d AS (
@@ -29,3 +31,64 @@ WITH s AS (
   FROM s, e
 )
 SELECT * FROM g WHERE missing_minutes > 5"""
+
+
+ROAD_CONGESTION_MINUTES_SQL = f"""
+SELECT road_id, date_trunc('minute', window_end) AS minute, count(*) AS window_count,
+  min(avg_speed) AS min_avg_speed, max(avg_speed) AS max_avg_speed
+FROM ({ROAD_STATE_STREAM_SQL}) w GROUP BY ALL HAVING max(avg_speed) < 40"""
+
+ROAD_FLOW_AGAINST_USUAL_SQL = f"""
+WITH p AS (
+  SELECT road_id, action_time FROM passage_history
+  UNION ALL SELECT road_id, action_time FROM ({COMPACT_ALL_MINUTES_SQL}) c
+), t AS (
+  SELECT road_id, {_EVENT_TS} AS event_ts FROM p WHERE road_id <> ''
+), d AS (
+  SELECT road_id, hour(event_ts) AS h, date_diff('day', CAST(event_ts AS DATE), DATE '2024-03-07') AS ago FROM t
+), f AS (
+  SELECT r.road_id, g.h, count(d.ago) FILTER (d.ago = 0) AS flow, count(d.ago) FILTER (d.ago > 0) / 3.0 AS usual_flow
+  FROM (SELECT DISTINCT road_id FROM d WHERE ago BETWEEN 0 AND 3) r CROSS JOIN range(24) g(h)
+  LEFT JOIN d ON d.road_id = r.road_id AND d.h = g.h AND d.ago BETWEEN 0 AND 3 GROUP BY ALL
+)
+SELECT road_id, TIMESTAMP '2024-03-07 00:00:00' + to_hours(CAST(h AS INTEGER)) AS hour, flow,
+  CAST(usual_flow AS DOUBLE) AS usual_flow, CAST(flow / nullif(usual_flow, 0) AS DOUBLE) AS ratio
+FROM f"""
+
+
+def _steps(place: str, width: int) -> str:
+    return f"""
+WITH s AS (
+  SELECT DISTINCT car, CASE WHEN length({place}) < {width} THEN lpad({place}, {width}, '0') ELSE {place} END AS place,
+    {_EVENT_TS} AS event_ts
+  FROM passage_history WHERE car <> '' AND {place} <> ''
+), b AS (
+  SELECT *, lag(place) OVER w AS from_place, epoch(event_ts) - epoch(lag(event_ts) OVER w) AS seconds
+  FROM s WHERE event_ts IS NOT NULL WINDOW w AS (PARTITION BY car ORDER BY event_ts, place)
+)"""
+
+
+AREA_TRIPS_SQL = f"""{_steps("area_id", 2)}, n AS (
+  SELECT *, count(*) FILTER (seconds IS NULL OR seconds > 1800) OVER (PARTITION BY car ORDER BY event_ts, place) AS trip FROM b
+), t AS (
+  SELECT min(event_ts) AS started, max(event_ts) AS ended, first(place ORDER BY event_ts, place) AS origin_area,
+    last(place ORDER BY event_ts, place) AS destination_area
+  FROM n GROUP BY car, trip HAVING count(*) > 1
+)
+SELECT date_trunc('hour', started) AS hour, origin_area, destination_area, count(*) AS trips,
+  avg(epoch(ended) - epoch(started)) AS mean_seconds
+FROM t GROUP BY ALL"""
+
+PLATES_IN_TWO_PLACES_SQL = f"""{_steps("area_id", 2)}
+SELECT car, count(*) FILTER (place <> from_place AND seconds < 60) AS conflicts,
+  min(event_ts) FILTER (place <> from_place AND seconds < 60) AS first_conflict, count(DISTINCT place) AS areas
+FROM b GROUP BY car HAVING conflicts > 0"""
+
+PROPOSE_CAMERA_LINKS_SQL = f"""{_steps("camera_id", 5)}, m AS (
+  SELECT place AS target_id, from_place AS camera_id, count(*) AS moves, avg(seconds) AS mean_seconds
+  FROM b WHERE place <> from_place AND seconds <= 1800 GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY target_id ORDER BY moves DESC, camera_id) AS pos FROM m
+)
+SELECT target_id, pos, camera_id, moves, mean_seconds FROM r WHERE pos <= 4
+UNION ALL SELECT DISTINCT place, 0, place, NULL, NULL FROM b"""

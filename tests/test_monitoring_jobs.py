@@ -6,13 +6,18 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from roadflow.operators import gaps, routes
+from roadflow.operators import gaps, routes, trips
 from roadflow.plans import monitoring, monitoring_sql
 from tests.compare import assert_same_rows, duck
 
 CASES = {
     "watch_list_route": monitoring_sql.WATCH_LIST_ROUTE_SQL,
     "camera_silence": monitoring_sql.CAMERA_SILENCE_SQL,
+    "road_congestion_minutes": monitoring_sql.ROAD_CONGESTION_MINUTES_SQL,
+    "road_flow_against_usual": monitoring_sql.ROAD_FLOW_AGAINST_USUAL_SQL,
+    "area_trips": monitoring_sql.AREA_TRIPS_SQL,
+    "plates_in_two_places": monitoring_sql.PLATES_IN_TWO_PLACES_SQL,
+    "propose_camera_links": monitoring_sql.PROPOSE_CAMERA_LINKS_SQL,
 }
 
 
@@ -60,3 +65,21 @@ def test_route_day_includes_hour_24_and_drops_repeats(spark):
     got = routes.plate_routes(day_rows.where(F.col("car") == "X1")).orderBy("seq").collect()
     assert [(r.seq, r.camera_id) for r in got] == [(1, "c1"), (2, "c0"), (3, "c2")]
     assert str(got[0].day) == "2024-03-05"
+
+
+def test_trips_and_conflicts_by_hand(spark):
+    rows = [
+        ("X1", "2024-03-05 10:00:00", "1"),
+        ("X1", "2024-03-05 10:00:30", "02"),
+        ("X1", "2024-03-05 10:00:30", "02"),  # the same passage stored twice
+        ("X1", "2024-03-05 10:30:30", "03"),  # exactly 30 minutes later: still the same trip
+        ("X1", "2024-03-05 11:00:31", "04"),  # a second more: seen once, so no trip
+        ("X2", "2024-03-05 10:00:00", "01"),
+        ("X2", "2024-03-05 10:01:00", "02"),  # exactly 60 seconds apart: no conflict
+        ("", "2024-03-05 10:00:00", "01"),
+        ("X3", None, "01"),
+    ]
+    seen = trips.sightings(spark.createDataFrame(rows, "car string, action_time string, area_id string"), "area_id", 2)
+    got = sorted((r.origin_area, r.destination_area, r.trips, r.mean_seconds) for r in trips.trips_between(seen, 1800).collect())
+    assert got == [("01", "02", 1, 60.0), ("01", "03", 1, 1830.0)]
+    assert [tuple(r) for r in trips.doubtful_plates(seen, 60).collect()] == [("X1", 1, dt.datetime(2024, 3, 5, 10, 0, 30), 4)]

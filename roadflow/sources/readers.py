@@ -42,15 +42,14 @@ def read_passage_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_passage_text(spark: SparkSession, path: str) -> DataFrame:
-    """A passage table kept as tab-separated text under ``time=`` folders."""
-    return (
-        spark.read.schema(PASSAGE_TABLE_SCHEMA)
-        .option("sep", "\t")
-        .option("quote", "")
-        .option("escape", "")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    """A passage table kept as tab-separated text under ``time=`` folders.
+
+    Empty fields stay empty texts, and a speed that is no plain integer is null.
+    """
+    from roadflow.operators.ingest import passages_by_declared_schema
+
+    lines = spark.read.schema("line string, time string").option("lineSep", "\n").text(path)
+    return passages_by_declared_schema(lines, time_col="time")
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:

@@ -380,9 +380,11 @@ def watch_stream(
         if preview_rows:
             batch.select("feed_partition", "feed_offset", "line", "arrival_ts").show(preview_rows, truncate=False)
         hits = feed_hits(batch, load_watch_list())
-        append_batch(hits, hits_root, batch_id)
         if extra_sink is not None:
+            # An edit to the list between two writes must not make the tables differ.
+            hits = materialize(hits)
             extra_sink(hits.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        append_batch(hits, hits_root, batch_id)
 
     writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()

@@ -292,3 +292,37 @@ def test_lag_features_of_an_empty_series_are_empty(spark):
     links = spark.createDataFrame([("A", 0, "A")], "target_id string, pos int, camera_id string")
     first, last = series.agg(F.min("minute"), F.max("minute")).first()
     assert feat.lag_features(series, links, first, last).count() == 0
+
+
+def test_both_hit_tables_agree_when_the_list_changes_between_writes(spark, scratch):
+    feed, wl = os.path.join(scratch, "feed"), os.path.join(scratch, "watch_list")
+    schema = "car string, listed_at timestamp"
+    spark.createDataFrame([("京A00001", None)], schema).write.parquet(wl)
+    _write_feed(spark, feed, "b", [(0, 0, _line("京A00001"), T(2024, 1, 1, 10, 0)), (1, 0, _line("沪B00002"), T(2024, 1, 1, 10, 0))])
+    other = []
+
+    def keep_and_edit(hits, batch_id):
+        other.extend(r.feed_offset for r in hits.collect())
+        spark.createDataFrame([("沪B00002", None)], schema).write.mode("overwrite").parquet(wl)
+
+    hits = os.path.join(scratch, "hits")
+    run_to_completion(
+        watch_stream(
+            read_feed_stream(spark, feed), lambda: spark.read.parquet(wl), hits, os.path.join(scratch, "ck"),
+            preview_rows=0, extra_sink=keep_and_edit,
+        )
+    )
+    assert other == [0] == [r.feed_offset for r in spark.read.parquet(hits).collect()]
+
+
+def test_text_table_keeps_empty_fields_and_reads_only_plain_speeds(spark, scratch):
+    from roadflow.sources import read_passage_text
+
+    folder = os.path.join(scratch, "passages", "time=202401011000")
+    os.makedirs(folder)
+    fields = ["2024-01-01", "0003", "00417", "京A00042", "2024-01-01 10:00:05"]
+    with open(os.path.join(folder, "part-0"), "w", encoding="utf-8") as out:
+        for speed, road in (("61", "7"), ("+61", ""), ("-5", '"7')):
+            out.write("\t".join([*fields, speed, road, "02"]) + "\n")
+    rows = read_passage_text(spark, os.path.join(scratch, "passages")).collect()
+    assert [(r.speed, r.road_id, r.time) for r in rows] == [(61, "7", "202401011000"), (None, "", "202401011000"), (-5, '"7', "202401011000")]

@@ -119,6 +119,7 @@ class PieceLattice:
 
     def _forget(self) -> None:
         self.rows: dict[str, int] = {}
+        self.searched: dict[tuple[str, int], list[Path]] = {}
         self.score, self.margin = np.zeros(0), np.zeros(0)
         self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
@@ -214,7 +215,9 @@ class PieceLattice:
             cheapest = np.argsort(margin, kind="stable")[: ways - 1] if len(part) < 64 else np.sort(np.argpartition(margin, ways)[: ways - 1])
             combined: list[tuple[float, list]] = [(0.0, [])]
             for i in cheapest[np.isfinite(margin[cheapest])].tolist():
-                first, *others = self.best(part[i], ways)
+                if (part[i], ways) not in self.searched:
+                    self.searched[part[i], ways] = self.best(part[i], ways)
+                first, *others = self.searched[part[i], ways]
                 changes = [(first[0] - score, (int(starts[i]), int(sizes[i]), list(new))) for score, new in others]
                 more = [(loss + extra, [*done, change]) for loss, done in combined for extra, change in changes]
                 combined = heapq.nsmallest(ways, combined + more, key=lambda c: c[0])

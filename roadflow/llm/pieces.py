@@ -212,7 +212,7 @@ class PieceLattice:
             starts = np.cumsum(sizes) - sizes
             ids = self.ids[np.repeat(self.ends[rows] - starts, sizes) + np.arange(sizes.sum())]
             margin = self.margin[rows]
-            cheapest = np.argsort(margin, kind="stable")[: ways - 1] if len(part) < 64 else np.sort(np.argpartition(margin, ways)[: ways - 1])
+            cheapest = np.argsort(margin, kind="stable")[: ways - 1]
             combined: list[tuple[float, list]] = [(0.0, [])]
             for i in cheapest[np.isfinite(margin[cheapest])].tolist():
                 if (part[i], ways) not in self.searched:

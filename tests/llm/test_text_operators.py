@@ -157,6 +157,30 @@ def test_pieces_in_order_of_score():
         assert lattice.decode(ids.tolist()) == text
 
 
+@pytest.mark.parametrize("ways", [1, 3, 8])
+def test_pieces_of_long_texts_in_order_of_score(ways, monkeypatch):
+    import numpy as np
+
+    from roadflow.llm.pieces import PieceLattice
+
+    # Which order a partial sort leaves on either side of its pivot depends on the processor.
+    monkeypatch.setattr(np, "argpartition", lambda values, kth: np.r_[np.argsort(values)[:kth][::-1], np.argsort(values)[kth:]])
+    rng = random.Random(2)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    names = ["▁", *letters, *(a + b for a in letters for b in letters)]
+    lattice = PieceLattice({p: (i, -1 - 5 * len(p) * rng.random()) for i, p in enumerate(names)}, [(1000 + b, -20) for b in range(256)])
+    for _ in range(50):
+        text = " ".join("".join(rng.choices(letters, k=2)) for _ in range(rng.randint(65, 200)))
+        marked = "▁" + text.replace(" ", "▁")
+        best = [[0.0]]  # the best scores up to each character
+        for end in range(1, len(marked) + 1):
+            found = [(start, lattice.pieces.get(marked[start:end])) for start in range(max(0, end - 2), end)]
+            best.append(sorted((s + piece[1] for start, piece in found if piece for s in best[start]), reverse=True)[:ways])
+        ids, score, others = lattice.encode([text], ways)[0]
+        assert [score, *(s for s, _ in others)] == best[-1]
+        assert lattice.decode(ids.tolist()) == text
+
+
 def test_pieces_decode_to_the_text(odd):
     from roadflow.llm.pieces import decode_pieces, encode_pieces, piece_model
 

@@ -19,15 +19,23 @@ from roadflow.session import run_folder
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row``, a hash that only equal rows share. Ids alone don't tell rows apart if they are null or repeat."""
+    return docs.select(*COLUMNS).withColumn("row", F.xxhash64(*COLUMNS, *(F.isnull(c) for c in COLUMNS)))
+
+
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, or whose host does."""
     return judge_documents(docs.select(*COLUMNS)).where("quality.kept").select(*COLUMNS)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*COLUMNS)
+    """Keep one document of each near-duplicate group, the one with the lowest id; of equal rows, keep one."""
+    rows = with_row_key(docs)
+    groups = near_duplicates(rows, key="row").select(F.col("doc_id").alias("row"), "component_id")
+    lowest = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row"))
+    kept = groups.join(rows.select("row", "doc_id").distinct(), "row").groupBy("component_id").agg(lowest.alias("lowest")).select("lowest.row")
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select(*COLUMNS)
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +47,10 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources wants it; rows may repeat."""
-    taken = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*COLUMNS)
+    rows = with_row_key(docs)
+    # Equal rows are sampled one by one; one of them then stands for the copies of all.
+    taken = mix_sources(rows, key="row").where("copies > 0").groupBy(F.col("doc_id").alias("row")).agg(F.sum("copies").alias("copies"))
+    return rows.dropDuplicates(["row"]).join(taken, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

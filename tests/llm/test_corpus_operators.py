@@ -107,3 +107,21 @@ def test_pipeline(spark, data_root):
     out = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     assert 0 < out.select("doc_id").distinct().count() <= docs.count()
     assert out.where("size(ids) = 0").count() == 0
+
+
+def test_stages_with_repeated_rows_and_null_ids(spark):
+    from collections import Counter
+
+    import corpus_pipeline
+    from roadflow.llm.mixing import mix_sources
+
+    rng = random.Random(6)
+    texts = [" ".join(_words(rng, 30)) for _ in range(40)]
+    rows = [(i if i % 4 else None, text, "en", "ab"[i % 2], len(text)) for i, text in enumerate(texts)]
+    rows += rows[:10] * 2 + [(5, "another text of the same id", "en", "a", 27), (90, texts[7], "en", "b", len(texts[7]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    once = Counter(tuple(r) for r in corpus_pipeline.near_dedup(spark, docs, "").collect())
+    assert once == Counter(set(rows[:-1]))
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    assert mixed.count() == mix_sources(corpus_pipeline.with_row_key(docs), key="row").agg({"copies": "sum"}).first()[0]
+    assert mixed.where("doc_id is null").count() > 0

@@ -10,6 +10,7 @@ made of SQL functions, so texts stay inside Spark's own operators.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,16 +65,28 @@ def as_text(a: Column) -> Column:
     return F.array_join(F.transform(a, lambda h: F.lpad(F.hex(h), 16, "0")), "")
 
 
+def key_block(df: DataFrame, key: str, block_rows: int = BLOCK_ROWS) -> Column:
+    """The number of the key range that a row is in; each range has about ``block_rows`` rows, whatever gaps keys have."""
+    blocks = -(-df.where(F.col(key).isNotNull()).count() // block_rows)
+    if blocks < 2:
+        return F.lit(0)
+    cuts = df.agg(F.percentile_approx(key, [i / blocks for i in range(1, blocks)], 10 * blocks)).first()[0]
+    starts = F.lit(np.unique(np.array(cuts, np.int64)))
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(blocks.bit_length()))))
+    # A binary search for the number of starts that aren't above the key.
+    return F.reduce(steps, F.lit(0), lambda at, step: at + F.when(F.get(starts, at + step - 1) <= F.col(key), step).otherwise(0))
+
+
 def with_next(df: DataFrame, key: str, value: str, into: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Rows of ``key``, ``value`` and, as ``into``, the value at the next higher key; after the last comes the first.
 
-    Keys are cut into equal ranges. Each range is ordered on its own, and its last row gets
-    the first row of the next range that has any. Keys must be whole numbers without
-    repeats or nulls; of repeated keys, any order among them may result.
+    Keys are cut into ranges with like numbers of rows. Each range is ordered on its own, and
+    its last row gets the first row of the next range. Keys must be whole numbers; of repeated
+    keys, any order among them may result. Rows with a null key follow nothing and get null.
     """
-    bounds = df.agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count(F.lit(1)).alias("n")).first()
-    width = max(1, -(-((bounds.high or 0) - (bounds.low or 0) + 1) * block_rows // max(1, bounds.n)))
-    block = F.floor((F.col(key) - (bounds.low or 0)) / width).cast("long")
+    without_key = df.where(F.col(key).isNull()).select(key, value, F.lit(None).cast(df.schema[value].dataType).alias(into))
+    df = df.where(F.col(key).isNotNull())
+    block = key_block(df, key, block_rows)
     ranges = df.select(key).groupBy(block.alias("block")).agg(F.min(key).alias("first"))
     in_order = Window.orderBy("block")
     follows = F.coalesce(F.lead("first").over(in_order), F.min("first").over(Window.partitionBy()))
@@ -88,6 +101,7 @@ def with_next(df: DataFrame, key: str, value: str, into: str, block_rows: int =
         .withColumn("is_last", F.lead(key).over(ordered).isNull())
         .join(heads, "block")
         .select(key, value, F.when(F.col("is_last"), F.col("head")).otherwise(F.col("next")).alias(into))
+        .unionAll(without_key)
     )
 
 

@@ -1,8 +1,8 @@
 """Chat records of any known layout, written as one text with marked turns.
 
 Records come with different schemas: lists of messages, prompt and response, instruction and
-output. A record's field paths are hashed; the hash selects a declared mapping that turns the
-record into turns (role, text). New layouts are added as data, not as code.
+output. A record's field paths, as far as any layout declares them, are hashed; the hash selects a
+declared mapping that turns the record into turns (role, text). New layouts are added as data, not as code.
 
 The template writes ``<s>``, then each turn as ``[role]text</s>``. In roles and texts the characters
 ``[``, ``]`` and ``<`` are written as ``\\(``, ``\\)`` and ``\\{``, and a backslash as two. So no text can
@@ -82,14 +82,27 @@ def layout_table(layouts: tuple[Layout, ...] = LAYOUTS) -> dict[str, Layout]:
     }
 
 
-def canonical_turns(record: dict, layout: Layout) -> list[Turn]:
-    """Roles and texts of a record; a missing role or text is empty."""
+def canonical_turns(record: dict, layout: Layout) -> list[Turn] | None:
+    """Roles and texts of a record; a missing role or text is empty.
+
+    None if one of them isn't text, or is missing where an entry has other fields, as these
+    may hold it under another name.
+    """
     if layout.items:
         items, role, text = layout.items
-        pairs = [(entry.get(role) or "", entry.get(text) or "") for entry in record[items]]
+        pairs = []
+        for entry in record[items]:
+            held = {name for name, part in entry.items() if part is not None} if isinstance(entry, dict) else {""}
+            if held - {role, text} and not held >= {role, text}:
+                return None
+            pairs.append(tuple(entry[name] if name in held else "" for name in (role, text)))
+        parts = [part for pair in pairs for part in pair]
     else:
         present = [(role, [record[f] for f in fields if record.get(f) is not None]) for role, fields in layout.fields]
-        pairs = [(role, "\n".join(parts)) for role, parts in present if parts]
+        parts = [part for _, said in present for part in said]
+        pairs = [(role, "\n".join(map(str, said))) for role, said in present if said]
+    if not all(isinstance(part, str) for part in parts):
+        return None
     return [(ROLES.get(role, role), text) for role, text in pairs]
 
 
@@ -119,23 +132,27 @@ def read_turns(formatted: str) -> list[Turn]:
 def format_records(df: DataFrame, record: str, into: str = "chat", layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """Add the struct ``into`` for a column of JSON records: schema, turns, formatted text and loss spans.
 
-    A record whose schema matches no layout keeps its schema's hash, so that a layout can
+    Fields that no layout declares are ignored, but count for the schema's hash. A record
+    that matches no layout keeps its schema's hash, so that a layout can
     be declared for it, and has null turns and text. So do null records and text that isn't
     JSON, with a null schema. Rows and other columns stay.
     """
 
     def convert(records: pd.Series) -> pd.DataFrame:
         known, rows = layout_table(layouts), []
+        declared = {path for layout in layouts for path in (*layout.required, *layout.optional)}
         for text in records:
             try:
                 value = json.loads(text or "")
             except ValueError:
                 value = None
-            schema = fingerprint(field_paths(value)) if isinstance(value, dict) else None
-            if schema not in known:
+            paths = field_paths(value) if isinstance(value, dict) else None
+            schema = fingerprint(paths) if paths is not None else None
+            layout = known.get(fingerprint(paths & declared)) if paths else None
+            turns = canonical_turns(value, layout) if layout else None
+            if turns is None:
                 rows.append((schema, None, None, None))
                 continue
-            turns = canonical_turns(value, known[schema])
             formatted, loss = write_turns(turns)
             rows.append((schema, [{"role": r, "text": t} for r, t in turns], formatted, [{"start": a, "end": b} for a, b in loss]))
         return pd.DataFrame(rows, columns=["schema", "turns", "formatted", "loss"])

@@ -217,3 +217,19 @@ def test_chat_layouts_and_control_strings(spark):
     chats = format_records(spark.createDataFrame([(r,) for r in records], "record string"), "record").select("chat.*").collect()
     assert all(read_turns(c.formatted) == [("user", "q"), ("assistant", "a")] for c in chats[:4])
     assert [c.formatted for c in chats[4:]] == [None] * 3 and chats[4].schema
+
+
+def test_chat_records_with_other_fields(spark):
+    from roadflow.llm.chat import format_records, read_turns
+
+    # Made-up chat records.
+    records = [
+        '{"id":7,"conversations":[{"from":"human","value":"q"},{"from":"gpt","value":"a"}]}',
+        '{"messages":[{"role":"user","content":"q","name":"n"},{"role":"assistant","content":"a"}],"tags":["x"]}',
+        '{"prompt":"q","response":"a","meta":{"lang":"en"}}',
+        # The texts are under other names or aren't plain, so these have no known layout.
+        '{"messages":[{"role":"user","said":"q"}]}', '{"id":1,"messages":["q"]}', '{"messages":[{"role":"user","content":[{"text":"q"}]}]}', '{"id":1,"prompt":1,"response":"a"}',
+    ]
+    chats = format_records(spark.createDataFrame([(r,) for r in records], "record string"), "record").select("chat.*").collect()
+    assert [c.formatted and read_turns(c.formatted) for c in chats] == [[("user", "q"), ("assistant", "a")]] * 3 + [None] * 4
+    assert len({c.schema for c in chats}) == len(records)

@@ -28,8 +28,8 @@ TOP_TERMS = 10
 ADDED = 2
 
 # Text that a task splits at a time, and counts that it merges before it hands them on.
-SLICE_BYTES = 8 << 20
-MERGE_ROWS = 1 << 20
+SLICE_BYTES = 2 << 20
+MERGE_ROWS = 1 << 19
 # Shares that a task compares at a time.
 BLOCK_CELLS = 1 << 20
 

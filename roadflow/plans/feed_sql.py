@@ -145,3 +145,28 @@ WITH flow AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY bucket, area_id ORDER BY flow DESC, road_id) AS INTEGER) AS rank FROM flow
 )
 SELECT * FROM ranked WHERE rank <= 3"""
+
+# The last ranking of a minute sees its landed lines if a compaction came before or at the same second.
+SCHEDULED_MINUTE_JOBS_SQL = f"""
+WITH runs AS (
+  SELECT job_name, {_RUN_TS} AS ran_at, strftime(date_trunc('minute', {_RUN_TS}) - INTERVAL 1 MINUTE, '%Y%m%d%H%M') AS time
+  FROM job_runs WHERE job_name IN ('compact', 'top_roads') AND {_RUN_TS} IS NOT NULL
+), minutes AS (
+  SELECT time, min(ran_at) FILTER (WHERE job_name = 'compact') <= max(ran_at) FILTER (WHERE job_name = 'top_roads') AS sees_landed
+  FROM runs GROUP BY time HAVING count(*) FILTER (WHERE job_name = 'top_roads') > 0
+), passages AS (
+  SELECT time, area_id, road_id FROM ({_DECLARED}) d
+  WHERE time IN (SELECT time FROM minutes WHERE sees_landed)
+  UNION ALL
+  SELECT time, area_id, road_id FROM passage_history h
+  WHERE time IN (SELECT time FROM minutes WHERE sees_landed IS NOT TRUE OR time NOT IN (SELECT time FROM ({_DECLARED}) d))
+), flow AS (
+  SELECT strptime(time, '%Y%m%d%H%M') AS bucket,
+         CASE WHEN length(area_id) >= 2 THEN area_id ELSE lpad(area_id, 2, '0') END AS area_id, road_id, count(*) AS flow
+  FROM passages
+  WHERE road_id IS NOT NULL AND road_id <> '' AND area_id IS NOT NULL AND area_id <> ''
+  GROUP BY 1, 2, 3
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY bucket, area_id ORDER BY flow DESC, road_id) AS INTEGER) AS rank FROM flow
+)
+SELECT * FROM ranked WHERE rank <= 3"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
-from roadflow.functions import clock_time, is_blank, previous_minute_key, run_clock_time, zero_pad
+from roadflow.functions import clock_time, is_blank, minute_key_start, previous_minute_key, run_clock_time, zero_pad
 from roadflow.operators import flow, slices, speed, watchlist
 from roadflow.session import ensure_utc, run_folder
 from roadflow.sinks.tables import read_stored, upsert_by_key
@@ -42,19 +42,23 @@ TOP_ROADS_SCHEMA = StructType(
 )
 
 
-def write_top_roads(spark: SparkSession, top: DataFrame, path: str) -> None:
+def write_top_roads(spark: SparkSession, top: DataFrame, path: str, minutes: DataFrame | None = None) -> None:
     """Upsert top-roads rows keyed by (area, minute, road) into a day-partitioned table.
 
     All stored rows of a minute that ``top`` holds are replaced by its rows, so
     a rerun that breaks a tie differently leaves no extra rows, and only the days
-    touched are rewritten.
+    touched are rewritten. ``minutes`` (bucket) names every minute that was ranked: one
+    without passages then loses its stored rows. It keeps one row without a road, which
+    readers leave out.
     """
+    if minutes is not None:
+        top = minutes.select("bucket").distinct().join(top, "bucket", "left")
     rows = top.withColumn("day", F.date_format("bucket", "yyyy-MM-dd"))
     upsert_by_key(spark, rows, path, ["bucket"], "day", TOP_ROADS_SCHEMA)
 
 
 def read_top_roads(spark: SparkSession, path: str) -> DataFrame:
-    return read_stored(spark, path, TOP_ROADS_SCHEMA).drop("day")
+    return read_stored(spark, path, TOP_ROADS_SCHEMA).where(F.col("road_id").isNotNull()).drop("day")
 
 
 def top_roads_all_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,13 +86,16 @@ def minute_before(spark: SparkSession, run_time: str) -> str:
 def update_top_roads(spark: SparkSession, passage_table: str, top_table: str, run_time: str) -> DataFrame:
     """Put the top roads of the minute before ``run_time`` into the table at ``top_table``; returns that minute's rows.
 
-    Reads only the minute's partition of the passage table. An empty minute changes nothing.
+    Reads only the minute's partition of the passage table. A minute without passages gets no rows,
+    and those it had before go.
     """
     ensure_utc(spark)
     key = minute_before(spark, run_time)
+    start = minute_key_start(F.lit(key))
     minute = slices.landing_minute(read_passage_table(spark, passage_table), key)
-    write_top_roads(spark, flow.top_roads(flow.road_flow_by_landing_minute(minute), TOP_K), top_table)
-    return read_top_roads(spark, top_table).where(F.col("bucket") == F.to_timestamp(F.lit(key), "yyyyMMddHHmm"))
+    top = flow.top_roads(flow.road_flow_by_landing_minute(minute), TOP_K)
+    write_top_roads(spark, top, top_table, spark.range(1).select(start.alias("bucket")))
+    return read_top_roads(spark, top_table).where(F.col("bucket") == start)
 
 
 PREVIOUS_MINUTE_RUN = "2024-03-05T08:31:24.283+08:00"
@@ -105,7 +112,7 @@ SLICE_RUN = "2024-03-05T18:01:09.004+08:00"
 def previous_minute_passages(spark: SparkSession, data_dir: str, run_time: str = SLICE_RUN) -> DataFrame:
     """Stored passages landed in the minute before ``run_time``, all columns unchanged."""
     ensure_utc(spark)
-    key = spark.range(1).select(previous_minute_key(run_clock_time(F.lit(run_time)))).first()[0]
+    key = minute_before(spark, run_time)
     return slices.landing_minute(passages(spark, data_dir), key)
 
 

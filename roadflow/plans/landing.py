@@ -39,6 +39,11 @@ def _table_name(prefix: str, path: str) -> str:
     return f"{prefix}_{sha256(path.encode()).hexdigest()[:12]}"
 
 
+def register_passages(spark: SparkSession, table: str) -> None:
+    """Enter the passage table at ``table`` and all its partitions into the catalog."""
+    register_table(spark, _table_name("passages", table), table, PASSAGE_TABLE_SCHEMA, "time")
+
+
 def landed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partitions of the landed table with their record counts, registered in the catalog."""
     run = run_folder(spark, "landing")
@@ -82,7 +87,7 @@ def compact_feed(spark: SparkSession, feed_path: str, run: str) -> str:
     landed = land_feed(spark, feed_path, run)
     table = f"{run}/passages"
     compact_minutes(read_landed(spark, landed), table)
-    register_table(spark, _table_name("passages", table), table, PASSAGE_TABLE_SCHEMA, "time")
+    register_passages(spark, table)
     return table
 
 

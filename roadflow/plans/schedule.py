@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from roadflow.functions import minute_key_start, previous_minute_key, run_clock_time
 from roadflow.operators import flow
 from roadflow.plans.history import TOP_K, read_top_roads, write_top_roads
-from roadflow.session import ensure_utc, run_folder
+from roadflow.plans.landing import land_feed, register_passages
+from roadflow.session import ensure_utc, materialize, run_folder
+from roadflow.sinks.tables import compact_minutes, replace_partitions
 from roadflow.sources import read_job_runs, read_passage_table, table_path
+from roadflow.streaming import read_landed
 
 
 def with_minute_key(runs: DataFrame) -> DataFrame:
@@ -42,3 +45,70 @@ def top_roads_for_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     table = read_top_roads(spark, out)
     tagged = runs.select("run_id", minute_key_start("minute_key").alias("bucket"))
     return tagged.join(table, "bucket").select("run_id", "bucket", "area_id", "road_id", "flow", "rank")
+
+
+def minutes_in_log(runs: DataFrame) -> DataFrame:
+    """What a log of minute jobs leaves for each minute: (time, is_compacted, is_ranked, ranks_compacted).
+
+    ``runs`` holds job_name and run_time; jobs other than 'compact' and 'top_roads' and unreadable
+    run times are left out. Runs happen in order of run time, compactions first at equal
+    times. A minute's top roads are those of its last ranking, which saw the compacted rows
+    (``ranks_compacted``) if any compaction came before. Later compactions change nothing in them,
+    and repeated ones write the same rows.
+    """
+    timed = with_minute_key(runs).withColumn("at", run_clock_time("run_time"))
+    timed = timed.where(F.col("job_name").isin("compact", "top_roads") & F.col("minute_key").isNotNull())
+    compacted = F.min(F.when(F.col("job_name") == "compact", F.col("at")))
+    ranked = F.max(F.when(F.col("job_name") == "top_roads", F.col("at")))
+    return timed.groupBy(F.col("minute_key").alias("time")).agg(
+        compacted.isNotNull().alias("is_compacted"),
+        ranked.isNotNull().alias("is_ranked"),
+        F.coalesce(compacted <= ranked, F.lit(False)).alias("ranks_compacted"),
+    )
+
+
+def _top_roads_of(spark: SparkSession, passage_table: str, minutes: DataFrame) -> DataFrame:
+    stored = read_passage_table(spark, passage_table).join(minutes.select("time"), "time", "left_semi")
+    return flow.top_roads(flow.road_flow_by_landing_minute(stored), TOP_K)
+
+
+def replay_minute_jobs(spark: SparkSession, runs: DataFrame, landed: str, passage_table: str, top_table: str) -> None:
+    """Bring both tables to the state that all ``runs`` would leave, one after the other.
+
+    Each minute is compacted and ranked once, whatever the number of its runs: first come the
+    rankings that saw a minute before its compaction, then all compactions, then the other
+    rankings. Only the partitions of compacted minutes are rewritten, in at most six files each, and
+    each is registered in the catalog. Minutes without landed lines keep their rows.
+    """
+    ensure_utc(spark)
+    minutes = materialize(minutes_in_log(runs))
+    before = materialize(_top_roads_of(spark, passage_table, minutes.where("is_ranked AND NOT ranks_compacted")))
+    wanted = minutes.where("is_compacted").select("time")
+    compact_minutes(read_landed(spark, landed).join(wanted, "time", "left_semi"), passage_table)
+    register_passages(spark, passage_table)
+    after = _top_roads_of(spark, passage_table, minutes.where("is_ranked AND ranks_compacted"))
+    ranked = minutes.where("is_ranked").select(minute_key_start("time").alias("bucket"))
+    write_top_roads(spark, before.unionByName(after), top_table, ranked)
+
+
+def load_passages(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Start a passage table at ``path``, partitioned by landing minute, with the stored passages."""
+    stored = read_passage_table(spark, table_path(data_dir, "passage_history"))
+    # A stated number of tasks isn't merged into fewer: the cost is that of folders, not of rows.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    replace_partitions(stored.repartition(tasks, "time"), path, ["time"])
+    register_passages(spark, path)
+
+
+def scheduled_minute_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-roads table after all scheduled compactions and rankings, in order of their run times.
+
+    The passage table starts with the stored passages; compactions take the passage feed's lines.
+    """
+    ensure_utc(spark)
+    run = run_folder(spark, "minute_jobs")
+    passages, top_roads = f"{run}/passages", f"{run}/top_roads"
+    load_passages(spark, data_dir, passages)
+    landed = land_feed(spark, table_path(data_dir, "passage_feed"), run)
+    replay_minute_jobs(spark, read_job_runs(spark, table_path(data_dir, "job_runs")), landed, passages, top_roads)
+    return read_top_roads(spark, top_roads)

@@ -62,6 +62,8 @@ def upsert_by_key(
     cols = [f.name for f in schema.fields]
     new = new.select(*cols)
     if path_exists(spark, path):
+        # Used for its partitions, its keys and its rows, and computed once.
+        new = materialize(new)
         stored = spark.read.schema(schema).parquet(path)
         touched = new.select(partition_col).distinct()
         kept = stored.join(touched, partition_col, "left_semi").join(

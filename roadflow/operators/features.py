@@ -56,20 +56,15 @@ def _minutes(m: int) -> F.Column:
     return F.make_dt_interval(F.lit(0), F.lit(0), F.lit(m))
 
 
-def lag_features(series: DataFrame, links: DataFrame, first, last, lags: int = LAGS) -> DataFrame:
-    """Feature vectors of every target for every anchor minute from ``first`` to ``last``.
+def features_at(series: DataFrame, links: DataFrame, anchors: DataFrame, lags: int = LAGS) -> DataFrame:
+    """Feature vectors of the targets of ``links`` at ``anchors`` (target_id, minute), one row per anchor.
 
     Each series row feeds the ``lags`` anchors it is a lag of; contributions are
-    gathered per (target, anchor) into a slot map and laid over a dense anchor
-    grid, so anchors without any sample get all -1.0.
+    gathered per (target, anchor) into a slot map and laid over the anchors, so
+    those without any sample get all -1.0. Limit ``series`` to the minutes that anchors need.
     """
-    lo = F.lit(first).cast("timestamp")
-    hi = F.lit(last).cast("timestamp")
     slots = list_slots(links)
-    rows = series.where(
-        (F.col("minute") >= lo - _minutes(lags - 1)) & (F.col("minute") <= hi)
-    ).join(slots, "camera_id")
-    contrib = rows.select(
+    contrib = series.join(slots, "camera_id").select(
         "target_id",
         "k",
         F.explode(F.sequence(F.lit(0), F.lit(lags - 1))).alias("j"),
@@ -81,13 +76,10 @@ def lag_features(series: DataFrame, links: DataFrame, first, last, lags: int = L
         (F.col("minute") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(lags - 1) - F.col("j"))).alias("minute"),
         (F.col("j") * F.col("k") + F.col("idx")).alias("slot"),
         "v",
-    ).where((F.col("minute") >= lo) & (F.col("minute") <= hi))
+    )
     maps = contrib.groupBy("target_id", "minute").agg(F.map_from_entries(F.collect_list(F.struct("slot", "v"))).alias("m"))
     sizes = links.groupBy("target_id").agg(F.count(F.lit(1)).alias("k"))
-    grid = sizes.select(
-        "target_id", "k", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MINUTE"))).alias("minute")
-    )
-    out = grid.join(maps, ["target_id", "minute"], "left")
+    out = anchors.join(sizes, "target_id").join(maps, ["target_id", "minute"], "left")
     feats = F.transform(
         F.sequence(F.lit(0), F.col("k") * lags - 1),
         lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(MISSING)),
@@ -95,38 +87,21 @@ def lag_features(series: DataFrame, links: DataFrame, first, last, lags: int = L
     return out.select("target_id", "minute", feats.alias("features"))
 
 
-def features_at(series: DataFrame, links: DataFrame, anchors: list, lags: int = LAGS) -> DataFrame:
-    """Feature vectors of every target of ``links`` at each of a few anchor minutes.
+def lag_features(series: DataFrame, links: DataFrame, first, last, lags: int = LAGS) -> DataFrame:
+    """Feature vectors of every target for every anchor minute from ``first`` to ``last``."""
+    lo = F.lit(first).cast("timestamp")
+    hi = F.lit(last).cast("timestamp")
+    minutes = F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MINUTE"))).alias("minute")
+    anchors = links.select("target_id").distinct().select("target_id", minutes)
+    needed = series.where((F.col("minute") >= lo - _minutes(lags - 1)) & (F.col("minute") <= hi))
+    return features_at(needed, links, anchors, lags)
 
-    Like ``lag_features`` for a short list of request minutes instead of a range.
-    """
-    stamps = sorted({a for a in anchors})
-    wanted = [F.lit(a).cast("timestamp") for a in stamps]
-    needed = sorted({a - dt.timedelta(minutes=j) for a in stamps for j in range(lags)})
-    slots = list_slots(links)
-    rows = series.where(F.col("minute").isin([F.lit(m).cast("timestamp") for m in needed])).join(slots, "camera_id")
-    contrib = rows.select(
-        "target_id",
-        "k",
-        F.explode(F.sequence(F.lit(0), F.lit(lags - 1))).alias("j"),
-        "idx",
-        "minute",
-        mean_speed().alias("v"),
-    ).select(
-        "target_id",
-        (F.col("minute") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(lags - 1) - F.col("j"))).alias("minute"),
-        (F.col("j") * F.col("k") + F.col("idx")).alias("slot"),
-        "v",
-    ).where(F.col("minute").isin(wanted))
-    maps = contrib.groupBy("target_id", "minute").agg(F.map_from_entries(F.collect_list(F.struct("slot", "v"))).alias("m"))
-    sizes = links.groupBy("target_id").agg(F.count(F.lit(1)).alias("k"))
-    grid = sizes.select("target_id", "k", F.explode(F.array(*wanted)).alias("minute"))
-    out = grid.join(maps, ["target_id", "minute"], "left")
-    feats = F.transform(
-        F.sequence(F.lit(0), F.col("k") * lags - 1),
-        lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(MISSING)),
-    )
-    return out.select("target_id", "minute", feats.alias("features"))
+
+def feeding_minutes(minutes: DataFrame, lags: int = LAGS) -> DataFrame:
+    """The distinct minutes whose samples are in the features of anchors at ``minutes`` (minute)."""
+    return minutes.select(
+        F.explode(F.sequence(F.col("minute") - _minutes(lags - 1), F.col("minute"), F.expr("INTERVAL 1 MINUTE"))).alias("minute")
+    ).distinct()
 
 
 def next_minute_labels(series: DataFrame, links: DataFrame) -> DataFrame:

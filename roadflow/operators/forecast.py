@@ -13,11 +13,12 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from roadflow.operators.features import NUM_CLASSES
+from roadflow.sinks.tables import path_exists, replace_partitions
 
 try:
     from pyspark import cloudpickle as _cloudpickle
@@ -30,7 +31,6 @@ except (ImportError, AttributeError):
 
 MODEL_SCHEMA = StructType(
     [
-        StructField("target_id", StringType()),
         StructField("num_classes", IntegerType()),
         StructField("num_features", IntegerType()),
         StructField("coefficients", ArrayType(DoubleType())),
@@ -91,26 +91,24 @@ def fit_multinomial(x: np.ndarray, y: np.ndarray, classes: int = NUM_CLASSES, ma
     return w
 
 
-def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    x = np.array(pdf["features"].tolist(), dtype=float)
-    y = pdf["label"].to_numpy().astype(int)
-    # Rounding follows the order of the rows, which a shuffle doesn't keep.
-    order = np.lexsort((*x.T, y))
-    w = fit_multinomial(x[order], y[order])
-    return pd.DataFrame(
-        {
-            "target_id": [pdf["target_id"].iloc[0]],
-            "num_classes": [NUM_CLASSES],
-            "num_features": [x.shape[1]],
-            "coefficients": [w.reshape(-1).tolist()],
-        }
-    )
+def fit_models(train: DataFrame, *runs: str) -> DataFrame:
+    """One model per target with at least one training row: (target_id, num_classes, num_features, coefficients).
+
+    ``runs`` names further key columns, such as the time of a training run: each of their values gets its own model.
+    """
+    keys = ["target_id", *runs]
+    rows = train.select(*keys, "features", "label")
 
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        x = np.array(pdf["features"].tolist(), dtype=float)
+        y = pdf["label"].to_numpy().astype(int)
+        # Rounding follows the order of the rows, which a shuffle doesn't keep.
+        order = np.lexsort((*x.T, y))
+        w = fit_multinomial(x[order], y[order])
+        model = pd.DataFrame({"num_classes": [NUM_CLASSES], "num_features": [x.shape[1]], "coefficients": [w.reshape(-1).tolist()]})
+        return pd.concat([pdf[keys].head(1).reset_index(drop=True), model], axis=1)
 
-def fit_models(train: DataFrame) -> DataFrame:
-    """One model per target with at least one training row: (target_id, num_classes, num_features, coefficients)."""
-    rows = train.select("target_id", "features", "label")
-    return rows.groupBy("target_id").applyInPandas(_fit_group, MODEL_SCHEMA)
+    return rows.groupBy(*keys).applyInPandas(fit, StructType(rows.select(*keys).schema.fields + MODEL_SCHEMA.fields))
 
 
 def predicted_class(coefficients: F.Column, features: F.Column, num_features: F.Column) -> F.Column:
@@ -127,18 +125,18 @@ def predicted_class(coefficients: F.Column, features: F.Column, num_features: F.
     return F.when(F.size(features) == num_features, best)
 
 
-def score(rows: DataFrame, models: DataFrame) -> DataFrame:
+def score(rows: DataFrame, models: DataFrame, *runs: str) -> DataFrame:
     """Rows with ``prediction``, joined to their target's model (rows of targets without a model are dropped)."""
-    m = models.select("target_id", "num_features", "coefficients")
-    joined = rows.join(m, "target_id")
+    m = models.select("target_id", *runs, "num_features", "coefficients")
+    joined = rows.join(m, ["target_id", *runs])
     return joined.withColumn("prediction", predicted_class(F.col("coefficients"), F.col("features"), F.col("num_features")))
 
 
-def evaluate(test: DataFrame, models: DataFrame) -> DataFrame:
-    """Hold-out accuracy per target: (target_id, test_rows, accuracy)."""
-    scored = score(test, models)
+def evaluate(test: DataFrame, models: DataFrame, *runs: str) -> DataFrame:
+    """Hold-out accuracy per target (and training run): (target_id, test_rows, accuracy)."""
+    scored = score(test, models, *runs)
     hit = (F.col("prediction").cast("double") == F.col("label")).cast("double")
-    return scored.groupBy("target_id").agg(F.count(F.lit(1)).alias("test_rows"), F.avg(hit).alias("accuracy"))
+    return scored.groupBy("target_id", *runs).agg(F.count(F.lit(1)).alias("test_rows"), F.avg(hit).alias("accuracy"))
 
 
 def publish_gate(accuracy: F.Column, threshold: float) -> F.Column:
@@ -154,30 +152,53 @@ def current_models(registry: DataFrame) -> DataFrame:
     return best.select("target_id", "e.trained_at", "e.accuracy", "e.path", "e.camera_order")
 
 
+def models_in_force(registry: DataFrame, times: DataFrame, time_col: str = "minute") -> DataFrame:
+    """For each row of ``times`` (target_id, a time), the registry entry that was the newest at that time.
+
+    An as-of join: entries and times are put in one order per target, and each time takes the last entry
+    up to it; an entry of the same second counts, and equal times go to the greatest path. Entry columns
+    are null before a target's first entry.
+    """
+    entry = ["trained_at", "accuracy", "path", "camera_order"]
+    entries = registry.select("target_id", F.col("trained_at").alias("_at"), F.col("path").alias("_path"), F.struct(*entry).alias("_entry"))
+    wanted = times.select("target_id", F.col(time_col).alias("_at"), F.lit(None).cast("string").alias("_path"), F.lit(None).cast(entries.schema["_entry"].dataType).alias("_entry"), F.struct(*times.columns).alias("_row"))
+    both = entries.unionByName(wanted, allowMissingColumns=True)
+    upto = Window.partitionBy("target_id").orderBy("_at", F.col("_path").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn("_entry", F.last("_entry", ignorenulls=True).over(upto)).where(F.col("_row").isNotNull())
+    return found.select("_row.*", *(F.col(f"_entry.{c}").alias(c) for c in entry))
+
+
 STORED_MODEL_SCHEMA = StructType(
-    MODEL_SCHEMA.fields
-    + [
-        StructField("camera_order", ArrayType(StringType())),
-        StructField("trained_at", TimestampType()),
-        StructField("model_id", StringType()),
-    ]
+    [StructField("target_id", StringType())]
+    + MODEL_SCHEMA.fields
+    + [StructField("path", StringType()), StructField("trained", StringType())]
 )
 
+_STAMP = "yyyyMMddHHmmss"
+
 
-def save_models(models: DataFrame, root: str, stamp: str) -> DataFrame:
-    """Save models in one write under ``<root>/<stamp>/model_id=<target>``; returns (target_id, path)."""
-    base = f"{root.rstrip('/')}/{stamp}"
-    models.withColumn("model_id", F.col("target_id")).write.mode("overwrite").partitionBy("model_id").parquet(base)
-    return models.select("target_id", F.concat(F.lit(f"{base}/model_id="), F.col("target_id")).alias("path"))
+def saved_path(root: str) -> F.Column:
+    """Where the model of ``target_id`` and ``trained_at`` lies: the folder of its training run, '#', and the target."""
+    return F.concat(F.lit(f"{root.rstrip('/')}/trained="), F.date_format("trained_at", _STAMP), F.lit("#"), F.col("target_id"))
 
 
-def load_models(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Models saved by ``save_models`` at ``paths``, read in one pass; missing and damaged ones are skipped."""
-    from roadflow.sinks.tables import path_exists
+def save_models(models: DataFrame, root: str) -> None:
+    """Save models (target_id, trained_at, coefficients) in the table at ``root``, one folder for each training time.
+
+    A target's model of the same second is replaced only together with all others of that second.
+    """
+    rows = models.withColumn("path", saved_path(root)).withColumn("trained", F.date_format("trained_at", _STAMP))
+    replace_partitions(rows.select(*STORED_MODEL_SCHEMA.names).repartition("trained"), root, ["trained"])
 
-    found = [p for p in paths if p and path_exists(spark, p)]
-    schema = StructType([f for f in STORED_MODEL_SCHEMA.fields if f.name != "model_id"])
-    if not found:
-        return spark.createDataFrame([], schema)
-    reader = spark.read.schema(schema).option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true")
-    return reader.parquet(*found)
+
+def load_models(spark: SparkSession, root: str, entries: DataFrame) -> DataFrame:
+    """The models of registry ``entries`` (path) that are in the table at ``root``: (path, num_features, coefficients).
+
+    The tables are joined on the path, and on the training time in it, so that Spark can leave out the folders
+    of other trainings. Missing and damaged models have no row.
+    """
+    wanted = entries.select("path", F.regexp_extract("path", r"/trained=([0-9]+)#", 1).alias("trained")).distinct()
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], STORED_MODEL_SCHEMA).select("path", "num_features", "coefficients")
+    reader = spark.read.schema(STORED_MODEL_SCHEMA).option("ignoreCorruptFiles", "true").option("ignoreMissingFiles", "true")
+    return reader.parquet(root).join(wanted, ["trained", "path"]).select("path", "num_features", "coefficients")

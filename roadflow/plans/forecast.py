@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,6 +99,27 @@ def current_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.current_models(read_model_registry(spark, table_path(data_dir, "model_registry")).distinct())
 
 
+def trained_models(rows: DataFrame, *runs: str) -> tuple[DataFrame, DataFrame]:
+    """Fit and test models on labelled ``rows``, by target and, if named, training run.
+
+    Returns the models, and for each target with rows (labelled_rows, accuracy).
+    """
+    rows = materialize(rows)
+    sides = feat.split_sides(rows, TRAIN_SHARE, SEED)
+    models = materialize(fc.fit_models(sides.where(F.col("side") == "train"), *runs))
+    metrics = fc.evaluate(sides.where(F.col("side") == "test"), models, *runs).drop("test_rows")
+    labelled = rows.groupBy("target_id", *runs).agg(F.count(F.lit(1)).alias("labelled_rows"))
+    return models, materialize(labelled.join(metrics, ["target_id", *runs], "left"))
+
+
+def registry_entries(models: DataFrame, links: DataFrame, model_root: str) -> DataFrame:
+    """Registry rows of models (target_id, trained_at, accuracy) in the store at ``model_root``."""
+    listed = F.array_sort(F.collect_list(F.struct("pos", "camera_id")))
+    order = links.groupBy("target_id").agg(F.transform(listed, lambda e: e["camera_id"]).alias("camera_order"))
+    entries = models.join(order, "target_id").withColumn("path", fc.saved_path(model_root))
+    return entries.select("target_id", "trained_at", "accuracy", "path", "camera_order")
+
+
 def train(
     spark: SparkSession,
     series: DataFrame,
@@ -111,38 +133,20 @@ def train(
 ) -> DataFrame:
     """Fit, evaluate and publish one model per target; returns (target_id, labelled_rows, accuracy, published).
 
-    Models with hold-out accuracy strictly above ``threshold`` are saved under a
-    timestamped path and appended to the registry; other targets' entries stay.
+    Models with hold-out accuracy strictly above ``threshold`` are saved in the store at
+    ``model_root`` and appended to the registry; other targets' entries stay.
     """
-    rows = materialize(feat.training_set(series, links, as_of, hours))
-    sides, models = _fit(rows)
-    models = materialize(models)
-    metrics = fc.evaluate(sides.where(F.col("side") == "test"), models)
-    targets = links.select("target_id").distinct()
-    labelled = rows.groupBy("target_id").agg(F.count(F.lit(1)).alias("labelled_rows"))
-    result = materialize(
-        targets.join(labelled, "target_id", "left")
-        .join(metrics.select("target_id", "accuracy"), "target_id", "left")
-        .select(
-            "target_id",
-            F.coalesce("labelled_rows", F.lit(0)).cast("long").alias("labelled_rows"),
-            "accuracy",
-            fc.publish_gate(F.col("accuracy"), threshold).alias("published"),
-        )
+    models, metrics = trained_models(feat.training_set(series, links, as_of, hours))
+    result = links.select("target_id").distinct().join(metrics, "target_id", "left").select(
+        "target_id",
+        F.coalesce("labelled_rows", F.lit(0)).cast("long").alias("labelled_rows"),
+        "accuracy",
+        fc.publish_gate(F.col("accuracy"), threshold).alias("published"),
     )
-    stamp_time = (published_at or dt.datetime.now(dt.timezone.utc)).replace(microsecond=0)
-    passing = models.join(result.where("published").select("target_id", "accuracy"), "target_id")
-    order = links.groupBy("target_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("pos", "camera_id"))), lambda e: e["camera_id"]).alias(
-            "camera_order"
-        )
-    )
-    to_save = passing.join(order, "target_id").withColumn("trained_at", F.lit(stamp_time).cast("timestamp"))
-    saved = fc.save_models(to_save.drop("accuracy"), model_root, stamp_time.strftime("%Y%m%d%H%M%S"))
-    entries = to_save.join(saved, "target_id").select(
-        "target_id", "trained_at", "accuracy", "path", "camera_order"
-    )
-    entries.write.mode("append").parquet(registry_path)
+    stamp = (published_at or dt.datetime.now(dt.timezone.utc)).replace(microsecond=0)
+    passing = result.where("published").select("target_id", "accuracy", F.lit(stamp).cast("timestamp").alias("trained_at"))
+    fc.save_models(models.join(passing, "target_id"), model_root)
+    registry_entries(passing, links, model_root).write.mode("append").parquet(registry_path)
     return result
 
 
@@ -176,32 +180,33 @@ def resolve(path_col: F.Column, base: str) -> F.Column:
     return F.when(absolute, path_col).otherwise(F.concat(F.lit(base.rstrip("/") + "/"), path_col))
 
 
-def predict(
-    spark: SparkSession,
-    series: DataFrame,
-    links: DataFrame,
-    registry: DataFrame,
-    as_ofs: list[dt.datetime],
-    base: str,
-) -> DataFrame:
-    """Speed class of the minute after each request time for every target of ``links``.
+def forecast(spark: SparkSession, series: DataFrame, requests: DataFrame, model_root: str) -> DataFrame:
+    """Add ``speed_class``, that of the minute after ``minute``, to ``requests`` (target_id, minute, path, camera_order).
 
-    Each target uses its current registry entry: features over the entry's camera
-    order for the three minutes ending at the request, scored with the saved model.
-    Targets with no entry or no loadable model get null.
+    Features follow the registry entry's camera order for the three minutes ending at the request.
+    Targets with the same order share them. Without an entry or a loadable model, the class is null.
     """
-    targets = links.select("target_id").distinct()
-    current = fc.current_models(registry.distinct()).join(targets, "target_id", "left_semi")
-    current = materialize(current.withColumn("path", resolve(F.col("path"), base)))
-    # One path per target: metadata, bounded by the number of targets.
-    paths = [r.path for r in current.select("path").collect()]
-    models = fc.load_models(spark, paths)
-    order = current.select("target_id", F.posexplode("camera_order").alias("pos", "camera_id"))
-    features = feat.features_at(series, order, as_ofs)
-    scored = fc.score(features, models.select("target_id", "num_features", "coefficients"))
-    grid = targets.select("target_id", F.explode(F.array(*[F.lit(a).cast("timestamp") for a in sorted(set(as_ofs))])).alias("as_of"))
-    preds = scored.select("target_id", F.col("minute").alias("as_of"), F.col("prediction").alias("speed_class"))
-    return grid.join(preds, ["target_id", "as_of"], "left").select("as_of", "target_id", "speed_class")
+    requests = materialize(requests.withColumn("cameras", F.to_json("camera_order")))
+    lists = requests.select("cameras", "camera_order").where("cameras IS NOT NULL").distinct()
+    order = lists.select(F.col("cameras").alias("target_id"), F.posexplode("camera_order").alias("pos", "camera_id"))
+    anchors = requests.select(F.col("cameras").alias("target_id"), "minute").distinct()
+    recent = series.join(feat.feeding_minutes(requests.select("minute")), "minute", "left_semi")
+    features = feat.features_at(recent, order, anchors).withColumnRenamed("target_id", "cameras")
+    models = fc.load_models(spark, model_root, requests.where("path IS NOT NULL"))
+    found = requests.join(models, "path", "left").join(features, ["cameras", "minute"], "left")
+    scored = fc.predicted_class(F.col("coefficients"), F.col("features"), F.col("num_features"))
+    return found.withColumn("speed_class", scored).drop("cameras", "coefficients", "num_features", "features")
+
+
+def predict(spark: SparkSession, series: DataFrame, links: DataFrame, registry: DataFrame, as_ofs: DataFrame, model_root: str) -> DataFrame:
+    """Speed class of the minute after each request time in ``as_ofs`` (as_of), for every target of ``links``.
+
+    Each target uses its current registry entry. Targets with no entry or no loadable model get null.
+    """
+    targets = links.select("target_id").distinct().join(fc.current_models(registry.distinct()), "target_id", "left")
+    # Every target is wanted at every time, which is what the result holds.
+    requests = targets.crossJoin(as_ofs.select(F.col("as_of").alias("minute")).distinct())
+    return forecast(spark, series, requests, model_root).select(F.col("minute").alias("as_of"), "target_id", "speed_class")
 
 
 def write_predictions(spark: SparkSession, preds: DataFrame, path: str) -> None:
@@ -218,27 +223,32 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PREDICTION_SCHEMA).parquet(path).drop("day")
 
 
+def request_times(spark: SparkSession, *times: dt.datetime) -> DataFrame:
+    return spark.createDataFrame([(time,) for time in times], "as_of timestamp")
+
+
 def _predict_job(
-    spark: SparkSession, data_dir: str, series: DataFrame, as_ofs: list[dt.datetime], out: str, registry: str | None = None
+    spark: SparkSession, data_dir: str, series: DataFrame, as_ofs: DataFrame, out: str, registry: str | None = None, models: str | None = None
 ) -> DataFrame:
     entries = read_model_registry(spark, registry or table_path(data_dir, "model_registry"))
-    preds = predict(spark, series, _links(spark, data_dir), entries, as_ofs, data_dir)
+    entries = entries.withColumn("path", resolve(F.col("path"), data_dir))
+    preds = predict(spark, series, _links(spark, data_dir), entries, as_ofs, models or f"{data_dir.rstrip('/')}/models")
     write_predictions(spark, preds, out)
-    wanted = [F.lit(a).cast("timestamp") for a in as_ofs]
-    return read_predictions(spark, out).where(F.col("as_of").isin(wanted))
+    return read_predictions(spark, out).join(as_ofs, "as_of", "left_semi")
 
 
 def predict_speed_class(
-    spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, registry: str | None = None, predictions: str | None = None
+    spark: SparkSession, data_dir: str, as_of: dt.datetime = AS_OF, registry: str | None = None, predictions: str | None = None,
+    models: str | None = None,
 ) -> DataFrame:
     """The prediction job: each target's class for the minute after ``as_of``, filed under ``as_of``.
 
-    ``registry`` is the one that training maintains, by default the stored table;
-    ``predictions`` is the table to update, by default a new one.
+    ``registry`` and ``models`` are those that training maintains, by default the stored registry and the
+    folder ``models`` beside it; ``predictions`` is the table to update, by default a new one.
     """
     ensure_utc(spark)
     out = predictions or run_folder(spark, "predictions")
-    return _predict_job(spark, data_dir, _series(spark, data_dir), [as_of], out, registry)
+    return _predict_job(spark, data_dir, _series(spark, data_dir), request_times(spark, as_of), out, registry, models)
 
 
 def forecast_for_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,14 +258,81 @@ def forecast_for_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = runs.select("run_id", F.date_trunc("minute", run_clock_time("run_time")).alias("as_of")).where(
         F.col("as_of").isNotNull()
     )
-    # Distinct request minutes of the scheduler: a short list of job parameters.
-    as_ofs = [r.as_of for r in runs.select("as_of").distinct().collect()]
-    if not as_ofs:
-        return runs.select("run_id", "as_of", F.lit(None).cast("string").alias("target_id"), F.lit(None).cast("int").alias("speed_class")).limit(0)
-    preds = _predict_job(spark, data_dir, _series(spark, data_dir), as_ofs, run_folder(spark, "predictions"))
+    preds = _predict_job(spark, data_dir, _series(spark, data_dir), runs.select("as_of").distinct(), run_folder(spark, "predictions"))
     return runs.join(preds, "as_of").select("run_id", "as_of", "target_id", "speed_class")
 
 
+BACKTEST_FIRST = dt.datetime(2024, 3, 6, 6, 0, 0, tzinfo=dt.timezone.utc)
+BACKTEST_LAST = dt.datetime(2024, 3, 7, 5, 0, 0, tzinfo=dt.timezone.utc)
+
+
+def hourly_training_sets(series: DataFrame, links: DataFrame, first: dt.datetime, last: dt.datetime, hours: int = HOURS) -> DataFrame:
+    """The training sets of every full hour from ``first`` to ``last``, as (trained_at, target_id, minute, features, label).
+
+    Features and labels are computed once and dealt to the hours whose window holds them.
+    """
+    earliest, _ = feat.anchor_range(first, hours)
+    _, latest = feat.anchor_range(last, hours)
+    labels = feat.next_minute_labels(series, links).where(F.col("minute").between(F.lit(earliest), F.lit(latest)))
+    rows = feat.lag_features(series, links, earliest, latest).join(labels.select("target_id", "minute", "label"), ["target_id", "minute"])
+    # anchor_range, seen from the anchor: the first and the last time whose training takes it.
+    soonest, newest = (last - latest).total_seconds() // 60, (first - earliest).total_seconds() // 60
+    after = lambda minutes: F.col("minute") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(minutes)))
+    begin = F.date_trunc("hour", after(soonest + 59))
+    times = F.explode(F.sequence(begin, F.greatest(begin, F.date_trunc("hour", after(newest))), F.expr("INTERVAL 1 HOUR")))
+    dealt = rows.select(times.alias("trained_at"), "*")
+    return dealt.where(F.col("trained_at").between(F.lit(first), F.lit(last)) & (F.col("trained_at") <= after(newest)))
+
+
+def backtest(
+    spark: SparkSession, series: DataFrame, links: DataFrame, first: dt.datetime, last: dt.datetime, thresholds: tuple[float, ...], root: str
+) -> DataFrame:
+    """Replay hourly training, gated publication and a forecast for each minute, once for each threshold.
+
+    Each hour's models are fitted and saved once. Every threshold has a registry of its own, at
+    ``<root>/registry/threshold=<t>``, and forecasts take the model that was the newest there at their minute.
+    Returns one row per threshold, target and hour: what was published, the model in force, and the share of
+    right forecasts among the minutes whose next speed is known.
+    """
+    models, metrics = trained_models(hourly_training_sets(series, links, first, last), "trained_at")
+    targets = links.select("target_id").distinct()
+    hours = F.explode(F.sequence(F.lit(first).cast("timestamp"), F.lit(last).cast("timestamp"), F.expr("INTERVAL 1 HOUR")))
+    grid = targets.select("target_id", hours.alias("trained_at")).join(metrics, ["target_id", "trained_at"], "left")
+    grid = materialize(grid.select("target_id", "trained_at", F.coalesce("labelled_rows", F.lit(0)).cast("long").alias("labelled_rows"), "accuracy"))
+    store = f"{root}/models"
+    fc.save_models(models.join(grid.where(fc.publish_gate(F.col("accuracy"), min(thresholds))), ["target_id", "trained_at"], "left_semi"), store)
+
+    minutes = F.explode(F.sequence(F.lit(0), F.lit(59)))
+    asked = grid.select("target_id", F.col("trained_at").alias("hour"), minutes.alias("m"))
+    asked = asked.select("target_id", "hour", (F.col("hour") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("m"))).alias("minute"))
+    labels = feat.next_minute_labels(series, links).select("target_id", "minute", "label")
+    replays = []
+    for threshold in thresholds:
+        registry = f"{root}/registry/threshold={threshold}"
+        published = grid.withColumn("published", fc.publish_gate(F.col("accuracy"), threshold))
+        registry_entries(published.where("published"), links, store).write.mode("append").parquet(registry)
+        in_force = fc.models_in_force(read_model_registry(spark, registry), asked)
+        known = F.col("label").isNotNull()
+        right = F.coalesce((F.col("speed_class").cast("double") == F.col("label")).cast("double"), F.lit(0.0))
+        scored = forecast(spark, series, in_force, store).join(labels, ["target_id", "minute"], "left").groupBy("target_id", "hour").agg(
+            F.max("trained_at").alias("model_trained_at"),
+            F.count_if(known).alias("scored_minutes"),
+            F.avg(F.when(known & F.col("path").isNotNull(), right)).alias("accuracy"),
+        )
+        hourly = published.select("target_id", F.col("trained_at").alias("hour"), "labelled_rows", "published")
+        replays.append(hourly.join(scored, ["target_id", "hour"]).select(F.lit(threshold).alias("threshold"), "*"))
+    columns = ("threshold", "target_id", "hour", "labelled_rows", "published", "model_trained_at", "scored_minutes", "accuracy")
+    return reduce(DataFrame.unionByName, replays).select(*columns)
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a day's hourly models foretell speeds, with the usual accuracy gate and with none."""
+    ensure_utc(spark)
+    return backtest(
+        spark, _series(spark, data_dir), _links(spark, data_dir), BACKTEST_FIRST, BACKTEST_LAST, (THRESHOLD, 0.0), run_folder(spark, "backtest")
+    )
+
+
 def train_from_camera_feed(spark: SparkSession, data_dir: str, as_of: dt.datetime = STREAM_AS_OF) -> DataFrame:
     """Train on the series store brought up to date by the camera stream."""
     from roadflow.plans.streams import current_series, read_series_store
@@ -276,4 +353,4 @@ def forecast_from_streams(spark: SparkSession, data_dir: str, as_of: dt.datetime
     ensure_utc(spark)
     run = run_folder(spark, "forecast_from_streams")
     series = read_series_store(spark, current_series(spark, data_dir, run))
-    return _predict_job(spark, data_dir, series, [as_of], f"{run}/predictions")
+    return _predict_job(spark, data_dir, series, request_times(spark, as_of), f"{run}/predictions")

@@ -3,7 +3,7 @@
     spark-submit --py-files roadflow.zip run_job.py compact --run-time 2024-03-07T08:31:24 --landed DIR --passages DIR
     spark-submit --py-files roadflow.zip run_job.py top-roads --run-time 2024-03-07T08:31:24 --passages DIR --top-roads DIR
     spark-submit --py-files roadflow.zip run_job.py train --run-time 2024-03-07T06:00:00 --data DIR --registry DIR --models DIR
-    spark-submit --py-files roadflow.zip run_job.py predict --run-time 2024-03-07T06:00:00 --data DIR --registry DIR --predictions DIR
+    spark-submit --py-files roadflow.zip run_job.py predict --run-time 2024-03-07T06:00:00 --data DIR --registry DIR --models DIR --predictions DIR
 
 The first two work on the minute before the run time, whose offset is ignored. Run times of
 the others are UTC unless they carry an offset.
@@ -21,7 +21,7 @@ PATHS = {
     "compact": ("landed", "passages"),
     "top-roads": ("passages", "top-roads"),
     "train": ("data", "registry", "models"),
-    "predict": ("data", "registry", "predictions"),
+    "predict": ("data", "registry", "models", "predictions"),
 }
 
 
@@ -46,7 +46,7 @@ def main(arguments: list[str] | None = None) -> None:
     elif args.job == "train":
         forecast.train_speed_models(spark, args.data, utc(args.run_time), args.registry, args.models)
     else:
-        forecast.predict_speed_class(spark, args.data, utc(args.run_time), args.registry, args.predictions)
+        forecast.predict_speed_class(spark, args.data, utc(args.run_time), args.registry, args.predictions, args.models)
 
 
 if __name__ == "__main__":

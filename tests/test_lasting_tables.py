@@ -80,8 +80,8 @@ def test_prediction_uses_the_model_that_training_published(spark, scratch):
     links = [("cam0", p, f"cam{p}") for p in range(5)]
     spark.createDataFrame(links, "target_id string, pos int, camera_id string").write.parquet(f"{scratch}/camera_links.parquet")
     spark.createDataFrame([], MODEL_REGISTRY_SCHEMA).write.parquet(f"{scratch}/model_registry.parquet")
-    shared = ["--data", scratch, "--registry", f"{scratch}/registry"]
-    run_job.main(["train", "--run-time", "2024-01-01T05:59:00", *shared, "--models", f"{scratch}/models"])
+    shared = ["--data", scratch, "--registry", f"{scratch}/registry", "--models", f"{scratch}/models"]
+    run_job.main(["train", "--run-time", "2024-01-01T05:59:00", *shared])
     for _ in range(2):
         run_job.main(["predict", "--run-time", "2024-01-01T03:20:00", *shared, "--predictions", f"{scratch}/predictions"])
     got = [tuple(r) for r in forecast.read_predictions(spark, f"{scratch}/predictions").collect()]

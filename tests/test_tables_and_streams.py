@@ -137,10 +137,11 @@ def test_learnable_series_publishes_and_reloaded_model_predicts_the_same(spark,
     entries = spark.read.parquet(registry).collect()
     assert len(entries) == 1 and entries[0].camera_order == [f"cam{p}" for p in range(5)]
     request = start + dt.timedelta(minutes=200)
-    preds = forecast_jobs.predict(spark, series, links, spark.read.parquet(registry), [request], scratch).collect()
+    times = forecast_jobs.request_times(spark, request)
+    preds = forecast_jobs.predict(spark, series, links, spark.read.parquet(registry), times, os.path.join(scratch, "models")).collect()
     # The class of the next minute for the target: speed index (201 + 0) % 3.
     assert preds[0].speed_class == [1, 5, 10][201 % 3]
-    loaded = fc.load_models(spark, [entries[0].path]).collect()
+    loaded = fc.load_models(spark, os.path.join(scratch, "models"), spark.read.parquet(registry)).collect()
     assert loaded[0].num_features == 15 and len(loaded[0].coefficients) == 165
     # The solver is deterministic: refitting the same training rows gives the saved coefficients.
     rows = features.split_sides(features.training_set(series, links, as_of, 6)).where("side = 'train'")

@@ -25,6 +25,29 @@ def camera_speed(events: DataFrame) -> DataFrame:
     )
 
 
+def step_sums(df: DataFrame, key: str, time_col: str, slide_s: int) -> DataFrame:
+    """Sum and count of ``speed`` per ``key`` and step of ``slide_s`` seconds: (key, step, speed_sum, vehicle_count).
+
+    Steps begin at multiples of ``slide_s`` seconds since the epoch. Every sliding window is a sum of them.
+    """
+    micros = F.unix_micros(F.col(time_col))
+    steps = df.groupBy(key, (micros - F.pmod(micros, F.lit(slide_s * _MICROS))).alias("_step")).agg(
+        F.sum(F.col("speed").cast("long")).alias("speed_sum"), F.count(F.lit(1)).alias("vehicle_count")
+    )
+    return steps.select(key, F.timestamp_micros("_step").alias("step"), "speed_sum", "vehicle_count")
+
+
+def windows_of_steps(steps: DataFrame, key: str, size_s: int, slide_s: int) -> DataFrame:
+    """Windows of ``size_s`` seconds from sums per step, as ``sliding_windows`` gives them."""
+    if size_s % slide_s:
+        raise ValueError("window size must be a multiple of the slide")
+    start = F.unix_micros("step")
+    ends = F.sequence(start + slide_s * _MICROS, start + size_s * _MICROS, F.lit(slide_s * _MICROS).cast("long"))
+    ends = steps.select(key, "speed_sum", "vehicle_count", F.explode(ends).alias("_end"))
+    out = ends.groupBy(key, "_end").agg(F.sum("speed_sum").alias("speed_sum"), F.sum("vehicle_count").alias("vehicle_count"))
+    return out.select(key, F.timestamp_micros("_end").alias("window_end"), "speed_sum", "vehicle_count")
+
+
 def sliding_windows(
     df: DataFrame, key: str, time_col: str, size_s: int, slide_s: int
 ) -> DataFrame:
@@ -35,19 +58,7 @@ def sliding_windows(
     key and slide step, so a dense feed shrinks before each step is copied into
     its ``size_s / slide_s`` windows. Empty windows give no row.
     """
-    if size_s % slide_s:
-        raise ValueError("window size must be a multiple of the slide")
-    n = size_s // slide_s
-    step_us = slide_s * _MICROS
-    micros = F.unix_micros(F.col(time_col))
-    steps = df.groupBy(key, (micros - F.pmod(micros, F.lit(step_us))).alias("_step")).agg(
-        F.sum(F.col("speed").cast("long")).alias("_s"), F.count(F.lit(1)).alias("_c")
-    )
-    ends = steps.select(
-        key, "_s", "_c", F.explode(F.sequence(F.lit(1), F.lit(n))).alias("_i"), "_step"
-    ).select(key, "_s", "_c", (F.col("_step") + F.col("_i") * F.lit(step_us)).alias("_end"))
-    out = ends.groupBy(key, "_end").agg(F.sum("_s").alias("speed_sum"), F.sum("_c").alias("vehicle_count"))
-    return out.select(key, F.timestamp_micros("_end").alias("window_end"), "speed_sum", "vehicle_count")
+    return windows_of_steps(step_sums(df, key, time_col, slide_s), key, size_s, slide_s)
 
 
 def road_windows(passages: DataFrame, time_col: str = "arrival_ts", size_s: int = 30, slide_s: int = 1) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.operators import flow, ingest, speed, watchlist
-from roadflow.session import ensure_utc, run_folder
+from roadflow.session import ensure_utc, materialize, run_folder
 from roadflow.sinks.tables import path_exists
-from roadflow.sources import HITS_SCHEMA, QUARANTINE_SCHEMA, read_feed, read_watch_list, table_path
+from roadflow.streaming import read_hits, with_arrival_day
+from roadflow.sources import QUARANTINE_SCHEMA, read_feed, read_watch_list, table_path
 
 
 def passage_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,18 +72,25 @@ def append_new_hits(spark: SparkSession, hits: DataFrame, hits_root: str, batch_
     """Append hits to the hit table, leaving out deliveries it already holds.
 
     Deliveries are counted: if a record came twice and is stored once (by the streaming
-    job or an earlier backfill), one more row is added. A rerun appends nothing.
+    job or an earlier backfill), one more row is added. A rerun appends nothing. Only the
+    days from the first to the last arrival in ``hits`` are read from the table.
     """
+    hits = with_arrival_day(hits)
     if path_exists(spark, hits_root):
-        hits = hits.exceptAll(spark.read.schema(HITS_SCHEMA).parquet(hits_root).select(*hits.columns))
-    hits.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(
-        hits_root
-    )
+        hits = materialize(hits)
+        first, last = hits.agg(F.min("arrival_day"), F.max("arrival_day")).first()
+        stored = read_hits(spark, hits_root).where(F.col("arrival_day").between(F.lit(first), F.lit(last)))
+        hits = hits.exceptAll(stored.select(*hits.columns))
+    rows = hits.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    rows.write.mode("append").partitionBy("arrival_day", "batch_id").parquet(hits_root)
+
 
+def watch_list_hits_feed_batch(spark: SparkSession, data_dir: str, hits_root: str | None = None) -> DataFrame:
+    """Watch-list hits of the whole passage feed in one batch, appended to the hit table.
 
-def watch_list_hits_feed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch-list hits of the whole passage feed in one batch, appended to the hit table."""
+    ``hits_root`` is the table that the streaming job keeps, by default a new one. Returns all hits in it.
+    """
     hits = watchlist.feed_hits(passage_feed(spark, data_dir), read_watch_list(spark, table_path(data_dir, "watch_list")))
-    out = run_folder(spark, "hits")
+    out = hits_root or run_folder(spark, "hits")
     append_new_hits(spark, hits, out)
-    return spark.read.schema(HITS_SCHEMA).parquet(out).drop("batch_id")
+    return read_hits(spark, out).drop("batch_id", "arrival_day")

@@ -7,20 +7,29 @@ maintained. Run with a processing-time trigger, the same queries keep running.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadflow.functions import floor_div
 from roadflow.session import ensure_utc, run_folder
-from roadflow.sinks.tables import path_exists, read_stored, replace_partitions
-from roadflow.sources import QUARANTINE_SCHEMA, HITS_SCHEMA, read_feed_stream, read_speed_minutes, read_watch_list, table_path
+from roadflow.sinks.tables import path_exists, read_stored
+from roadflow.sources import QUARANTINE_SCHEMA, read_feed_stream, read_speed_minutes, read_watch_list, table_path
 from roadflow.streaming import (
+    CAMERA_SLIDE_S,
+    CAMERA_WINDOW_S,
+    ROAD_SLIDE_S,
     ROAD_STATE_SCHEMA,
-    SERIES_STORE_SCHEMA,
+    ROAD_WINDOW_S,
+    append_series,
     camera_series_stream,
     camera_windows_stream,
     clean_stream,
     final_windows,
+    read_event_windows,
+    read_hits,
+    read_series_log,
     road_state_event_time_stream,
     road_state_stream,
     run_to_completion,
@@ -30,6 +39,7 @@ from roadflow.sources.schemas import PASSAGE_COLUMNS
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType, IntegerType, StringType
 
 VERSIONS = 60
+BEFORE_STREAMS = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 _VERSIONS_SCHEMA = StructType(ROAD_STATE_SCHEMA.fields + [StructField("road_bucket", LongType())])
 
@@ -54,7 +64,7 @@ def _road_state_run(spark: SparkSession, data_dir: str) -> str:
     run_to_completion(
         road_state_stream(
             _feed(spark, data_dir, "passage_feed"),
-            f"{run}/windows",
+            f"{run}/sums",
             f"{run}/versions",
             f"{run}/checkpoints/road_state",
             versions=VERSIONS,
@@ -66,7 +76,7 @@ def _road_state_run(spark: SparkSession, data_dir: str) -> str:
 def road_state_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Road speed per 30-second window sliding every second, by arrival time, from the passage stream."""
     run = _road_state_run(spark, data_dir)
-    windows = final_windows(spark, f"{run}/windows", "road_id")
+    windows = final_windows(spark, f"{run}/sums", "road_id", ROAD_WINDOW_S, ROAD_SLIDE_S)
     return windows.withColumn("avg_speed", floor_div("speed_sum", "vehicle_count"))
 
 
@@ -89,14 +99,14 @@ def road_state_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def road_state_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Road speed per sliding window by event time, windows written once the watermark closes them."""
+    """Road speed per sliding window by event time, without passages behind the watermark; open windows have their values so far."""
     run = run_folder(spark, "road_state_event_time")
     run_to_completion(
         road_state_event_time_stream(
             _feed(spark, data_dir, "passage_feed"), f"{run}/windows", f"{run}/checkpoints/road_state_event_time"
         )
     )
-    return spark.read.schema(ROAD_STATE_SCHEMA).parquet(f"{run}/windows")
+    return read_event_windows(spark, f"{run}/windows")
 
 
 def watch_list_hits_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,29 +121,29 @@ def watch_list_hits_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
             f"{run}/checkpoints/watch",
         )
     )
-    return spark.read.schema(HITS_SCHEMA).parquet(f"{run}/hits")
+    return read_hits(spark, f"{run}/hits").drop("arrival_day")
 
 
 def camera_windows_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Camera speed per 20-second window sliding by 10 seconds, maintained from the camera stream."""
     run = run_folder(spark, "camera_windows")
     run_to_completion(
-        camera_windows_stream(_feed(spark, data_dir, "camera_feed"), f"{run}/windows", f"{run}/checkpoints/windows")
+        camera_windows_stream(_feed(spark, data_dir, "camera_feed"), f"{run}/sums", f"{run}/checkpoints/windows")
     )
-    return final_windows(spark, f"{run}/windows", "camera_id")
+    return final_windows(spark, f"{run}/sums", "camera_id", CAMERA_WINDOW_S, CAMERA_SLIDE_S)
 
 
 def update_series(spark: SparkSession, data_dir: str, series_root: str, run: str) -> None:
     """Bring the series store at ``series_root`` up to date with the camera stream."""
     run_to_completion(
         camera_series_stream(
-            _feed(spark, data_dir, "camera_feed"), f"{run}/windows", series_root, f"{run}/checkpoints/series"
+            _feed(spark, data_dir, "camera_feed"), f"{run}/sums", series_root, f"{run}/checkpoints/series"
         )
     )
 
 
 def read_series_store(spark: SparkSession, path: str) -> DataFrame:
-    return read_stored(spark, path, SERIES_STORE_SCHEMA).drop("day")
+    return read_series_log(spark, path)
 
 
 def camera_minute_series_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,10 +154,9 @@ def camera_minute_series_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def load_series_store(spark: SparkSession, data_dir: str, path: str) -> None:
-    """Copy the stored minute series into a day-partitioned series store at ``path``."""
+    """Copy the stored minute series into a new series store at ``path``; any sample of a stream is newer."""
     minutes = read_speed_minutes(spark, table_path(data_dir, "speed_minutes"))
-    store = minutes.withColumn("day", F.date_format("minute", "yyyy-MM-dd"))
-    replace_partitions(store.hint("rebalance", "day"), path, ["day"])
+    append_series(minutes, path, BEFORE_STREAMS)
 
 
 def current_series(spark: SparkSession, data_dir: str, run: str) -> str:
@@ -162,7 +171,7 @@ def series_upsert(spark: SparkSession, data_dir: str, store: str | None = None)
     """The stored series with the stream's minute samples merged in, a new sample replacing the stored one.
 
     ``store`` names a lasting series store. It is filled from the minute table once; later
-    runs only rewrite the days that have new samples. By default the store is a new one.
+    runs only append new samples. By default the store is a new one.
     """
     run = run_folder(spark, "series_upsert")
     if store is None or not path_exists(spark, store):

@@ -4,6 +4,7 @@ All feed lines, plates and series are made up for the tests.
 """
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -63,6 +64,18 @@ def test_backfill_adds_the_second_delivery_of_a_stored_hit(spark, scratch):
     assert counts == [1, 2, 2, 2]
 
 
+def test_backfill_reads_only_the_arrival_days_of_its_hits(spark, scratch):
+    names = [f for f in HITS_SCHEMA if f.name != "batch_id"]
+    hits = [(0, day, T(2024, 1, day, 10), "2024-01-01", "0003", None, "京A00042", "x", "61", "7", "02") for day in (1, 2)]
+    hits = spark.createDataFrame(hits, type(HITS_SCHEMA)(names))
+    feed.append_new_hits(spark, hits, f"{scratch}/hits")
+    for file in glob.glob(f"{scratch}/hits/arrival_day=2024-01-01/*/*.parquet"):
+        with open(file, "wb") as out:
+            out.write(b"damaged on purpose, so that reading it fails")
+    feed.append_new_hits(spark, hits.where("feed_offset = 2"), f"{scratch}/hits")
+    assert len(glob.glob(f"{scratch}/hits/arrival_day=2024-01-02/*/*.parquet")) == 1
+
+
 @pytest.mark.parametrize(
     "job",
     [streams.road_state_stream_job, streams.road_state_versions, streams.road_state_latest, streams.road_state_event_time, streams.camera_minute_series_stream],

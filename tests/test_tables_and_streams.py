@@ -172,7 +172,7 @@ def _passage(second_of_day, speed=61, road="7"):
 
 
 def test_event_time_watermark_drops_late_passages(spark, scratch):
-    from roadflow.streaming import road_state_event_time_stream
+    from roadflow.streaming import read_event_windows, road_state_event_time_stream
 
     feed, out, ck = (os.path.join(scratch, n) for n in ("feed", "out", "ck"))
     ten = 10 * 3600
@@ -188,7 +188,9 @@ def test_event_time_watermark_drops_late_passages(spark, scratch):
     run()
     _write_feed(spark, feed, "b3", [(4, 0, _passage(ten + 7200, 40), T(2024, 1, 1, 12, 0))])
     run()
-    rows = spark.read.parquet(out).collect()
+    rows = read_event_windows(spark, out).collect()
+    # Open windows are there too, and each window once.
+    assert len(rows) == len({r.window_end for r in rows}) == 4 * 30
     early = [r for r in rows if T(2024, 1, 1, 10, 0, 1) <= r.window_end <= T(2024, 1, 1, 10, 0, 30)]
     assert len(early) == 30 and {r.speed_sum for r in early} == {10}
     assert {r.speed_sum for r in rows if r.window_end == T(2024, 1, 1, 10, 30, 1)} == {20}
@@ -225,17 +227,12 @@ def test_road_windows_spanning_batches_add_up(spark, scratch):
     _write_feed(spark, feed, "b", [(1, 0, _passage(36010, 65), T(2024, 1, 1, 10, 0, 10))])
     q = road_state_stream(read_feed_stream(spark, feed, max_files_per_trigger=1), f"{scratch}/w", f"{scratch}/v", ck)
     run_to_completion(q)
-    assert spark.read.parquet(f"{scratch}/w").select("batch_id").distinct().count() == 2
-    by_end = {r.window_end: (r.speed_sum, r.vehicle_count) for r in final_windows(spark, f"{scratch}/w", "road_id").collect()}
+    stored = spark.read.parquet(f"{scratch}/w").collect()
+    # Each second is stored once, whatever the number of its windows.
+    assert sorted((r.step, r.speed_sum, r.version) for r in stored) == [(T(2024, 1, 1, 10, 0, 0), 60, 0), (T(2024, 1, 1, 10, 0, 10), 65, 1)]
+    by_end = {r.window_end: (r.speed_sum, r.vehicle_count) for r in final_windows(spark, f"{scratch}/w", "road_id", 30, 1).collect()}
     assert len(by_end) == 40
     assert by_end[T(2024, 1, 1, 10, 0, 20)] == (125, 2)
-    # Partials are filed by window-end minute; reading one minute's folder alone
-    # gives that minute's windows with the same sums as the full read.
-    folders = sorted(d for d in os.listdir(f"{scratch}/w") if not d.startswith(("_", ".")))
-    assert folders == ["window_minute=202401011000"]
-    assert len(os.listdir(f"{scratch}/w/window_minute=202401011000")) >= 2
-    scoped = final_windows(spark, f"{scratch}/w", "road_id", minutes=["202401011000"]).collect()
-    assert {r.window_end: (r.speed_sum, r.vehicle_count) for r in scoped} == by_end
     versions = read_versions(spark, f"{scratch}/v").collect()
     assert len(versions) == 40
     newest = [r for r in versions if r.version == 1][0]

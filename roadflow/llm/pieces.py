@@ -6,6 +6,9 @@ what is left; as they are exact, paths come out in order of their score, the bes
 
 No piece of the vocabulary reaches across the places where texts are cut into words, so the
 lattice is searched word by word and words that were seen before cost nothing.
+
+Models that were trained on a BPE vocabulary expect the ids that its merges give, which need not be
+the best path. These come from the SentencePiece library, once for each word too.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -26,6 +30,8 @@ from roadflow.llm.words import slices
 
 PIECE_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
+# Stands for U+2581 in a text itself, which is spelled in bytes, as the piece means a space. No valid text has it.
+PLAIN_MARK = "\udc81"
 WAYS = 3
 # Words up to this length are searched many at a time.
 VECTOR_CHARS = 48
@@ -39,16 +45,35 @@ SLICE_CHARS = 1 << 19
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
+_SLOT_BITS = 20
+
 Path = tuple[float, tuple[int, ...]]
 
 ALTERNATIVES = "array<struct<score:double,changes:array<struct<piece:int,pieces:int,ids:array<int>>>>>"
+ENCODING = f"ids array<int>, score double, alternatives {ALTERNATIVES}, library_ids array<int>, round_trip boolean"
+
+
+def _slot(keys: np.ndarray) -> np.ndarray:
+    return (keys * _FACTOR >> np.uint64(64 - _SLOT_BITS)).astype(np.int32)
+
+
+class _Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self)
+        return number
 
 
 class PieceLattice:
     """A vocabulary and the search for the best segmentations."""
 
-    def __init__(self, pieces: dict[str, tuple[int, float]], unknown: list[tuple[int, float]]):
-        """``pieces``: id and score by text. ``unknown``: id and score of each of the 256 byte pieces."""
+    def __init__(self, pieces: dict[str, tuple[int, float]], unknown: list[tuple[int, float]], library=None):
+        """``pieces``: id and score by text. ``unknown``: id and score of each of the 256 byte pieces.
+
+        ``library`` is the SentencePiece processor of the same vocabulary, if its own ids are wanted.
+        """
+        self.library = library
         # Scores are multiples of 2**-20, so that sums are exact and equally good ways tie. Else a
         # word like "xxxx..." would send the search through all of them.
         pieces = {p: (i, round(score * UNIT) / UNIT) for p, (i, score) in pieces.items()}
@@ -57,11 +82,16 @@ class PieceLattice:
         self.longest = max(map(len, pieces), default=1)
         crossing = [p for p in pieces if SPACE in p.lstrip(SPACE) or ("\n" in p and len(p) > 1)]
         self.words = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if not crossing else r"(?s).+")
-        self.spelled = {i: bytes([b]) for b, (i, _) in enumerate(unknown)} | {i: p.encode() for p, (i, _) in pieces.items()}
+        self.spelled = {i: bytes([b]) for b, (i, _) in enumerate(unknown)} | {i: p.replace(SPACE, " ").encode() for p, (i, _) in pieces.items()}
         codes = [np.frombuffer(p.encode("utf-32-le"), np.uint32).tolist() for p in pieces]
-        keys = np.array([reduce(lambda key, c: (key * int(_FACTOR) + c) % (1 << 64), c, 0) for c in codes], np.uint64)
-        order = np.argsort(keys)
+        keys = np.array([reduce(lambda key, c: (key * int(_FACTOR) + c) % (1 << 64), c, 1) for c in codes], np.uint64)
+        # A hash table: pieces in order of their slot, where each slot begins, and the most that share one.
+        slots = _slot(keys)
+        order = np.argsort(slots, kind="stable")
         self.keys = keys[order]
+        self.taken = np.bincount(slots, minlength=1 << _SLOT_BITS)
+        self.first, self.most_in_slot = (np.cumsum(self.taken) - self.taken).astype(np.int32), int(self.taken.max())
+        self.taken = self.taken > 0
         self.key_ids, self.key_scores = (np.array([piece[k] for piece in pieces.values()])[order] for k in (0, 1))
         self._forget()
 
@@ -83,7 +113,7 @@ class PieceLattice:
         plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         unseen = min(scores) - 10
         unknown = [(model.piece_to_id(f"<0x{b:02X}>"), unseen) for b in range(256)]
-        return cls({model.id_to_piece(i): (i, scores[i]) for i in plain}, unknown)
+        return cls({model.id_to_piece(i): (i, scores[i]) for i in plain}, unknown, model)
 
     def _edges(self, word: str, end: int) -> list[tuple[int, tuple[int, ...], float]]:
         """Pieces that end at ``end``: their start, ids and score. A character without a piece is written in bytes."""
@@ -93,7 +123,8 @@ class PieceLattice:
             if piece:
                 found.append((start, (piece[0],), piece[1]))
         if word[end - 1] not in self.pieces:
-            spelled = [self.unknown[b] for b in word[end - 1].encode("utf-8", "replace")]
+            char = SPACE if word[end - 1] == PLAIN_MARK else word[end - 1]
+            spelled = [self.unknown[b] for b in char.encode("utf-8", "replace")]
             found.append((end - 1, tuple(i for i, _ in spelled), sum(s for _, s in spelled)))
         return found
 
@@ -118,10 +149,11 @@ class PieceLattice:
         return out
 
     def _forget(self) -> None:
-        self.rows: dict[str, int] = {}
+        self.numbers = _Numbers()
         self.searched: dict[tuple[str, int], list[Path]] = {}
         self.score, self.margin = np.zeros(0), np.zeros(0)
-        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.ids, self.ends, self.place = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0, np.int64)
+        self.library_ids, self.library_ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _learn(self, words: list[str]) -> None:
         """Remember each word's best ids, their score, and how much worse its second way is."""
@@ -142,10 +174,20 @@ class PieceLattice:
             first, *others = self.best(word, 2)
             margin = first[0] - others[0][0] if others else np.inf
             found.append((np.array([first[0]]), np.array([margin]), np.array([len(first[1])]), np.array(first[1], np.int32)))
-        self.rows |= {word: len(self.rows) + i for i, word in enumerate(learned + rest)}
+        names = learned + rest
+        place = np.zeros(len(self.numbers), np.int64)
+        place[: len(self.place)] = self.place
+        place[[self.numbers[word] for word in names]] = len(self.score) + np.arange(len(names))
+        self.place = place
         score, margin, sizes, ids = (np.concatenate(column) for column in zip(*found))
         self.score, self.margin = np.append(self.score, score), np.append(self.margin, margin)
         self.ids, self.ends = np.append(self.ids, ids), np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
+        if self.library:
+            # A line break keeps the library from putting a space before the word. It leaves two ids, for that space and itself.
+            own = self.library.encode(["\n" + word.replace(SPACE, " ").replace(PLAIN_MARK, SPACE) for word in names], num_threads=1)
+            sizes = np.fromiter(map(len, own), np.int64, len(own)) - 2
+            self.library_ids = np.append(self.library_ids, np.fromiter(chain.from_iterable(ids[2:] for ids in own), np.int32, sizes.sum()))
+            self.library_ends = np.append(self.library_ends, self.library_ends[-1] + np.cumsum(sizes))
 
     def _viterbi(self, words: list[str], size: int) -> tuple[np.ndarray, ...]:
         """Forward and backward passes over many words of one size at the same time.
@@ -157,16 +199,22 @@ class PieceLattice:
         sum of forward score, edge and backward score among those edges.
         """
         n, most = len(words), min(size, self.longest)
-        chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(n, size).T.astype(np.uint64)
+        chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(n, size).T.astype(np.uint64)
         edge = np.full((most + 1, size, n), -np.inf)  # by length, start and word
         piece = np.full((most + 1, size, n), -1, np.int32)
-        key = np.zeros((size, n), np.uint64)
+        key = np.ones((size, n), np.uint64)  # not 0, or a leading U+0000 would not count
         for length in range(1, most + 1):
             key = key[: size - length + 1] * _FACTOR + chars[length - 1 :]
-            at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            hit = self.keys[at] == key
-            edge[length, : len(key)] = np.where(hit, self.key_scores[at], -np.inf)
-            piece[length, : len(key)] = np.where(hit, self.key_ids[at], -1)
+            flat = key.reshape(-1)
+            slots = _slot(flat)
+            there = np.flatnonzero(self.taken[slots])
+            at, wanted = self.first[slots[there]], flat[there]
+            for _ in range(self.most_in_slot - 1):
+                at = np.minimum(at + (self.keys[at] != wanted), len(self.keys) - 1)
+            hit = self.keys[at] == wanted
+            there, at = there[hit], at[hit]
+            edge[length].reshape(-1)[there] = self.key_scores[at]
+            piece[length].reshape(-1)[there] = self.key_ids[at]
         ahead, behind = np.zeros((size + 1, n)), np.zeros((size + 1, n))
         came = np.zeros((size + 1, n), np.int64)
         for end in range(1, size + 1):
@@ -192,27 +240,45 @@ class PieceLattice:
         used = paths >= 0
         return known, ahead[size][known], (ahead[size][known] - second[known]), used.sum(1), paths[used]
 
-    def encode(self, texts: list[str], ways: int = WAYS) -> list[tuple[np.ndarray, float, list[tuple[float, list]]]]:
+    def words_of(self, texts: list[str]) -> list[tuple[list[str], np.ndarray]]:
+        """Each text's words and where what is known of them is stored; learns new words."""
+        if len(self.numbers) > CACHED_WORDS:
+            self._forget()
+        known, words, numbers = len(self.numbers), [], []
+        for text in texts:
+            marked = text.replace(SPACE, PLAIN_MARK) if SPACE in text else text
+            part = self.words.findall(SPACE + marked.replace(" ", SPACE)) if text else []
+            words.append(part)
+            numbers.append(np.fromiter(map(self.numbers.__getitem__, part), np.int64, len(part)))
+        if len(self.numbers) > known:
+            self._learn(list(islice(self.numbers, known, None)))
+        return [(part, self.place[number]) for part, number in zip(words, numbers)]
+
+    def encode_as_library(self, texts: list[str], words: list[tuple[list[str], np.ndarray]]) -> list[np.ndarray]:
+        """The ids that the SentencePiece library gives for each text; ``words`` are those of ``words_of``."""
+        # The library reads U+2581 as a space, which may join with others.
+        return [
+            np.array(self.library.encode(text, num_threads=1), np.int32) if SPACE in text else _joined(self.library_ids, self.library_ends, rows)[0]
+            for text, (_, rows) in zip(texts, words)
+        ]
+
+    def encode(
+        self, texts: list[str], ways: int = WAYS, words: list[tuple[list[str], np.ndarray]] | None = None
+    ) -> list[tuple[np.ndarray, float, list[tuple[float, list]]]]:
         """For each text the best ids and their score, and for each next best way its score and what it changes.
 
         A change is the place of the first id it replaces, how many, and the new ids. The
         ``ways`` best segmentations of a text differ from the best in the words whose
         second way costs least, so only those are searched further.
         """
-        words = [self.words.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        if len(self.rows) > CACHED_WORDS:
-            self._forget()
-        new = {word for part in words for word in part if word not in self.rows}
-        if new:
-            self._learn(sorted(new))
         out = []
-        for part in words:
-            rows = np.fromiter(map(self.rows.__getitem__, part), np.int64, len(part))
-            sizes = self.ends[rows + 1] - self.ends[rows]
-            starts = np.cumsum(sizes) - sizes
-            ids = self.ids[np.repeat(self.ends[rows] - starts, sizes) + np.arange(sizes.sum())]
+        for part, rows in words or self.words_of(texts):
+            ids, starts, sizes = _joined(self.ids, self.ends, rows)
             margin = self.margin[rows]
-            cheapest = np.argsort(margin, kind="stable")[: ways - 1]
+            cheapest = np.arange(len(margin))
+            if 1 < ways <= len(margin):
+                cheapest = np.flatnonzero(margin <= np.partition(margin, ways - 2)[ways - 2])
+            cheapest = cheapest[np.argsort(margin[cheapest], kind="stable")][: ways - 1]
             combined: list[tuple[float, list]] = [(0.0, [])]
             for i in cheapest[np.isfinite(margin[cheapest])].tolist():
                 if (part[i], ways) not in self.searched:
@@ -227,7 +293,14 @@ class PieceLattice:
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``ids`` stand for."""
-        return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace").replace(SPACE, " ")[1:]
+        return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")[1:]
+
+
+def _joined(ids: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids of stored words in a row, and where each word's begin and how many they are."""
+    sizes = ends[rows + 1] - ends[rows]
+    starts = np.cumsum(sizes) - sizes
+    return ids[np.repeat(ends[rows] - starts, sizes) + np.arange(sizes.sum())], starts, sizes
 
 
 @lru_cache(maxsize=2)
@@ -237,23 +310,23 @@ def piece_lattice(path: str) -> PieceLattice:
 
 
 def encode_pieces(df: DataFrame, model_path: str, text: str = "text", into: str = "encoding", ways: int = WAYS) -> DataFrame:
-    """Add the struct ``into``: ids and score of the best segmentation, and its alternatives in order.
+    """Add the struct ``into``: ids and score of the best segmentation, its alternatives in order, and more.
 
-    Null and empty texts have no ids, score 0 and no alternatives. Rows and other columns
-    stay. Texts that contain the space mark U+2581 itself decode to a space there.
+    ``round_trip`` tells whether the ids decode to the text, and ``library_ids`` are those of the SentencePiece
+    library. Null and empty texts have no ids, score 0 and no alternatives. Rows and other columns stay.
     """
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         lattice = piece_lattice(model_path)
         for part in (part for texts in batches for part in slices(texts, SLICE_CHARS)):
-            rows = []
-            for ids, score, others in lattice.encode(part, ways):
+            rows, words = [], lattice.words_of(part)
+            for text, (ids, score, others), own in zip(part, lattice.encode(part, ways, words), lattice.encode_as_library(part, words)):
                 alternatives = [{"score": s, "changes": [dict(zip(("piece", "pieces", "ids"), c)) for c in changes]} for s, changes in others]
-                rows.append((ids, score, alternatives))
-            yield pd.DataFrame(rows, columns=["ids", "score", "alternatives"])
+                rows.append((ids, score, alternatives, own, lattice.decode(ids.tolist()) == text))
+            yield pd.DataFrame(rows, columns=["ids", "score", "alternatives", "library_ids", "round_trip"])
 
     encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    return df.withColumn(into, F.pandas_udf(encode, f"ids array<int>, score double, alternatives {ALTERNATIVES}")(F.col(text)))
+    return df.withColumn(into, F.pandas_udf(encode, ENCODING)(F.col(text)))
 
 
 def decode_pieces(df: DataFrame, model_path: str, ids: str, into: str = "decoded") -> DataFrame:
@@ -275,8 +348,6 @@ def piece_model(tokenizer_dir: str | None = None) -> str:
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document as piece ids, with the next best segmentations, and whether the ids decode to its text."""
     path = piece_model(tokenizer_dir)
-    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    encoded = encode_pieces(documents, path).select("doc_id", "text", "encoding.*")
-    return decode_pieces(encoded, path, "ids").select(
-        "doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "score", "alternatives", (F.col("decoded") == F.col("text")).alias("round_trip")
-    )
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    encoded = encode_pieces(documents, path).select("doc_id", "encoding.*")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "score", "alternatives", "round_trip", "library_ids")

@@ -200,6 +200,21 @@ def test_pieces_decode_to_the_text(odd):
     assert all(r.decoded == (r.text or "") for r in rows) and len(rows) == len(ODD_TEXTS)
 
 
+def test_library_ids_and_the_space_mark(spark):
+    import sentencepiece
+
+    from roadflow.llm.pieces import decode_pieces, encode_pieces, piece_model
+
+    rng = random.Random(8)  # made-up texts of letters, spaces, marks and controls in any order
+    chars = ["a", "b", "the", "ing", " ", " ", "  ", "\n", "\t", "▁", "é", "日", "🙂", "\x00", "\r", "<s>", "</s>", "1", "ﬁ", "Ａ", "\u200b", "\ue000"]
+    texts = ODD_TEXTS + ["▁", " ▁ ", "a▁b ▁ c", "\n▁\n x", *("".join(rng.choices(chars, k=rng.randint(1, 40))) for _ in range(1500))]
+    encoded = encode_pieces(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3), piece_model()).select("text", "encoding.*")
+    library = sentencepiece.SentencePieceProcessor(model_file=piece_model())
+    for row in decode_pieces(encoded, piece_model(), "ids").collect():
+        assert row.round_trip and row.decoded == (row.text or ""), row.text
+        assert row.library_ids == library.encode(row.text or ""), row.text
+
+
 def test_chat_layouts_and_control_strings(spark):
     from roadflow.llm.chat import conversation_digests, format_records, read_turns
 

@@ -38,24 +38,25 @@ class Layout:
 
     Either ``items`` names a list whose entries hold a role and a text, or ``fields``
     gives, in order, the role of each turn and the fields its text is joined from. Fields
-    under ``optional`` may be missing.
+    under ``optional`` may be missing. ``roles`` gives the usual names of roles that the layout names otherwise;
+    all others stay as they are.
     """
 
     required: tuple[str, ...]
     optional: tuple[str, ...] = ()
     items: tuple[str, str, str] | None = None
     fields: tuple[tuple[str, tuple[str, ...]], ...] = ()
+    roles: tuple[tuple[str, str], ...] = ()
 
 
 LAYOUTS = (
     Layout(("turns[]",), ("turns[].role", "turns[].text"), items=("turns", "role", "text")),
     Layout(("messages[]",), ("messages[].role", "messages[].content"), items=("messages", "role", "content")),
-    Layout(("conversations[]",), ("conversations[].from", "conversations[].value"), items=("conversations", "from", "value")),
+    Layout(("conversations[]",), ("conversations[].from", "conversations[].value"), items=("conversations", "from", "value"), roles=(("human", "user"), ("gpt", "assistant"))),
     Layout(("prompt", "response"), ("system",), fields=(("system", ("system",)), ("user", ("prompt",)), ("assistant", ("response",)))),
     Layout(("prompt", "completion"), ("system",), fields=(("system", ("system",)), ("user", ("prompt",)), ("assistant", ("completion",)))),
     Layout(("instruction", "output"), ("input", "system"), fields=(("system", ("system",)), ("user", ("instruction", "input")), ("assistant", ("output",)))),
 )
-ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 
 
 def field_paths(value: object, path: str = "") -> set[str]:
@@ -103,7 +104,8 @@ def canonical_turns(record: dict, layout: Layout) -> list[Turn] | None:
         pairs = [(role, "\n".join(map(str, said))) for role, said in present if said]
     if not all(isinstance(part, str) for part in parts):
         return None
-    return [(ROLES.get(role, role), text) for role, text in pairs]
+    usual = dict(layout.roles)
+    return [(usual.get(role, role), text) for role, text in pairs]
 
 
 def unescaped(text: str) -> str:

@@ -27,6 +27,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from roadflow.llm.words import slices
 
@@ -75,11 +76,30 @@ def _splitter() -> tuple[np.ndarray, np.ndarray]:
     return table[0].ravel(), table[1].ravel()
 
 
+def _joins(codes: np.ndarray, before: str) -> np.ndarray:
+    """Which code points the tokenizer library keeps in one pre-token with the character ``before``."""
+    text = "".join(f"{before}{chr(c)}\n" for c in codes.tolist())
+    pretokens = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
+    joined = np.zeros(len(codes), bool)
+    joined[[start // 3 for _, (start, end) in pretokens if start % 3 == 0 and end - start > 1]] = True
+    return joined
+
+
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
-    """Class of every code point, by its Unicode category."""
+    """Class of every code point, by its Unicode category.
+
+    The tokenizer library may know newer characters than Python, so it is asked about those that Python calls
+    unassigned. Planes 4 to 13 have none.
+    """
     first = {"L": LETTER, "N": NUMBER}
-    table = np.array([first.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)], np.uint8)
+    categories = [unicodedata.category(chr(c)) for c in range(0x110000)]
+    table = np.array([first.get(category[0], OTHER) for category in categories], np.uint8)
+    unassigned = np.flatnonzero(np.array(categories) == "Cn")
+    unassigned = unassigned[(unassigned < 0x40000) | (unassigned >= 0xE0000)]
+    for codes in np.array_split(unassigned, 32):
+        for before, kind in (("a", LETTER), ("1", NUMBER)):
+            table[codes[_joins(codes, before)]] = kind
     table[[*range(9, 14), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = OTHER_SPACE
     for chars, kind in ((" ", SPACE), ("'", APOSTROPHE), ("stmd", ONE_LETTER), ("rv", BEFORE_E), ("l", ELL), ("e", E)):
         table[[ord(c) for c in chars]] = kind

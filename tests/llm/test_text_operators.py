@@ -34,6 +34,16 @@ def test_tokens_match_the_tokenizer(spark, odd):
         assert row.n_tokens == len(tokenizer.encode(row.text or "", add_special_tokens=False).ids), row.text
 
 
+def test_character_classes_are_the_tokenizers():
+    import numpy as np
+
+    from roadflow.llm.token_counts import LETTER, NUMBER, _classes, _joins
+
+    every = np.array([c for c in range(0x110000) if not 0xD800 <= c < 0xE000])
+    letters = np.isin(_classes()[every], [LETTER, *_classes()[[ord(c) for c in "stmdrvle"]]])
+    assert (letters == _joins(every, "a")).all() and ((_classes()[every] == NUMBER) == _joins(every, "1")).all()
+
+
 def test_pretokens_do_not_depend_on_chunks():
     import numpy as np
 
@@ -225,6 +235,8 @@ def test_chat_layouts_and_control_strings(spark):
     assert digests[1].loss_sha256 == hashlib.sha256(nasty.encode()).hexdigest() and digests[1].loss_chars == len(nasty)
     assert digests[1].turns_sha256 == hashlib.sha256(f"user\n{nasty}\nassistant\n{nasty}\n".encode()).hexdigest()
     assert digests[2].n_turns == 1
+    named = conversation_digests(spark.createDataFrame([(1, 0, "human", "q"), (1, 1, "gpt", "a"), (1, 2, "bot", "b")], "conv_id long, turn int, role string, text string")).first()
+    assert named.turns_sha256 == hashlib.sha256(b"human\nq\ngpt\na\nbot\nb\n").hexdigest() and named.loss_chars == 0
     records = [
         '{"messages":[{"role":"user","content":"q"},{"role":"assistant","content":"a"}]}', '{"conversations":[{"from":"human","value":"q"},{"from":"gpt","value":"a"}]}',
         '{"prompt":"q","response":"a"}', '{"instruction":"q","output":"a"}', '{"other":1}', "no json", None,

@@ -35,13 +35,13 @@ PLAIN_MARK = "\udc81"
 WAYS = 3
 # Words up to this length are searched many at a time.
 VECTOR_CHARS = 48
-AT_ONCE_CHARS = 1 << 16
+AT_ONCE_CHARS = 1 << 15
 # Beyond this number of words, all are forgotten.
-CACHED_WORDS = 150_000
+CACHED_WORDS = 400_000
 
 UNIT = 1 << 20
 # Results leave the Python worker after this many characters, as ids take more room than text.
-SLICE_CHARS = 1 << 19
+SLICE_CHARS = 1 << 21
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -81,8 +81,11 @@ class PieceLattice:
         self.pieces, self.unknown = pieces, unknown
         self.longest = max(map(len, pieces), default=1)
         crossing = [p for p in pieces if SPACE in p.lstrip(SPACE) or ("\n" in p and len(p) > 1)]
+        self.by_spaces = not crossing
         self.words = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+" if not crossing else r"(?s).+")
-        self.spelled = {i: bytes([b]) for b, (i, _) in enumerate(unknown)} | {i: p.replace(SPACE, " ").encode() for p, (i, _) in pieces.items()}
+        spelled = {i: bytes([b]) for b, (i, _) in enumerate(unknown)} | {i: p.replace(SPACE, " ").encode() for p, (i, _) in pieces.items()}
+        every = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
+        self.spelled, self.spelled_ends = np.frombuffer(b"".join(every), np.uint8), np.cumsum([0, *map(len, every)])
         codes = [np.frombuffer(p.encode("utf-32-le"), np.uint32).tolist() for p in pieces]
         keys = np.array([reduce(lambda key, c: (key * int(_FACTOR) + c) % (1 << 64), c, 1) for c in codes], np.uint64)
         # A hash table: pieces in order of their slot, where each slot begins, and the most that share one.
@@ -123,22 +126,26 @@ class PieceLattice:
             if piece:
                 found.append((start, (piece[0],), piece[1]))
         if word[end - 1] not in self.pieces:
-            char = SPACE if word[end - 1] == PLAIN_MARK else word[end - 1]
-            spelled = [self.unknown[b] for b in char.encode("utf-8", "replace")]
-            found.append((end - 1, tuple(i for i, _ in spelled), sum(s for _, s in spelled)))
+            found.append((end - 1, *self._in_bytes(word[end - 1])))
         return found
 
+    def _in_bytes(self, char: str) -> tuple[tuple[int, ...], float]:
+        """Ids and score of a character that is written in bytes."""
+        spelled = [self.unknown[b] for b in (SPACE if char == PLAIN_MARK else char).encode("utf-8", "replace")]
+        return tuple(i for i, _ in spelled), sum(s for _, s in spelled)
+
     def best(self, word: str, ways: int = WAYS) -> list[Path]:
         """Score and ids of the ``ways`` best segmentations of a word; fewer if there are fewer."""
-        ahead = [0.0]
+        ahead, edges = [0.0], [[]]
         for end in range(1, len(word) + 1):
-            ahead.append(max(ahead[start] + score for start, _, score in self._edges(word, end)))
+            edges.append(self._edges(word, end))
+            ahead.append(max([ahead[start] + score for start, _, score in edges[end]]))
         out: list[Path] = []
         heap: list[tuple[float, int, float, tuple]] = [(-ahead[-1], len(word), 0.0, ())]
         while heap and len(out) < ways:
             total, at, behind, rest = heapq.heappop(heap)
             if at:
-                for start, ids, score in self._edges(word, at):
+                for start, ids, score in edges[at]:
                     heapq.heappush(heap, (-(ahead[start] + behind + score), start, behind + score, (ids, rest)))
                 continue
             path: list[int] = []
@@ -156,47 +163,42 @@ class PieceLattice:
         self.library_ids, self.library_ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        """Remember each word's best ids, their score, and how much worse its second way is."""
-        by_size: dict[int, list[str]] = {}
-        for word in words:
-            by_size.setdefault(len(word), []).append(word)
-        learned: list[str] = []
+        """Remember the best ids of new words, their score, and how much worse the second way is."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(lengths, kind="stable")
+        names = [words[i] for i in order.tolist()]
         found: list[tuple[np.ndarray, ...]] = []
-        rest = [word for size, same in by_size.items() if size > VECTOR_CHARS for word in same]
-        for size, same in by_size.items():
-            at_once = max(1, AT_ONCE_CHARS // size)
-            for part in (same[i : i + at_once] for i in range(0, len(same), at_once) if size <= VECTOR_CHARS):
-                known, *result = self._viterbi(part, size)
-                found.append(tuple(result))
-                learned += [word for word, sure in zip(part, known.tolist()) if sure]
-                rest += [word for word, sure in zip(part, known.tolist()) if not sure]
-        for word in rest:
+        start, short = 0, int((lengths <= VECTOR_CHARS).sum())
+        while start < short:
+            size = len(names[start])
+            stop = min(int(np.searchsorted(lengths[order], size, side="right")), start + max(1, AT_ONCE_CHARS // size))
+            found.append(self._viterbi(names[start:stop], size))
+            start = stop
+        for word in names[short:]:
             first, *others = self.best(word, 2)
             margin = first[0] - others[0][0] if others else np.inf
             found.append((np.array([first[0]]), np.array([margin]), np.array([len(first[1])]), np.array(first[1], np.int32)))
-        names = learned + rest
-        place = np.zeros(len(self.numbers), np.int64)
-        place[: len(self.place)] = self.place
-        place[[self.numbers[word] for word in names]] = len(self.score) + np.arange(len(names))
-        self.place = place
+        place = np.empty(len(words), np.int64)
+        place[order] = len(self.score) + np.arange(len(words))
+        self.place = np.append(self.place, place)
         score, margin, sizes, ids = (np.concatenate(column) for column in zip(*found))
         self.score, self.margin = np.append(self.score, score), np.append(self.margin, margin)
         self.ids, self.ends = np.append(self.ids, ids), np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
         if self.library:
             # A line break keeps the library from putting a space before the word. It leaves two ids, for that space and itself.
-            own = self.library.encode(["\n" + word.replace(SPACE, " ").replace(PLAIN_MARK, SPACE) for word in names], num_threads=1)
+            plain = ["\n" + word.replace(SPACE, " ") for word in names]
+            own = self.library.encode([word.replace(PLAIN_MARK, SPACE) if PLAIN_MARK in word else word for word in plain], num_threads=1)
             sizes = np.fromiter(map(len, own), np.int64, len(own)) - 2
             self.library_ids = np.append(self.library_ids, np.fromiter(chain.from_iterable(ids[2:] for ids in own), np.int32, sizes.sum()))
             self.library_ends = np.append(self.library_ends, self.library_ends[-1] + np.cumsum(sizes))
 
     def _viterbi(self, words: list[str], size: int) -> tuple[np.ndarray, ...]:
-        """Forward and backward passes over many words of one size at the same time.
+        """A forward pass over many words of one size at the same time.
 
-        Tells which words the vocabulary can spell without bytes, and gives for those the
-        best score, its lead over the second best, the number of ids, and all ids in a row.
+        Gives each word's best score, its lead over the second best, the number of ids, and all ids in a row.
 
-        The second best way has an edge that the best one lacks, so its score is the best
-        sum of forward score, edge and backward score among those edges.
+        The second best way to a place ends in another edge than the best one, or in the same edge
+        after the second best way to its start.
         """
         n, most = len(words), min(size, self.longest)
         chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(n, size).T.astype(np.uint64)
@@ -215,30 +217,46 @@ class PieceLattice:
             there, at = there[hit], at[hit]
             edge[length].reshape(-1)[there] = self.key_scores[at]
             piece[length].reshape(-1)[there] = self.key_ids[at]
-        ahead, behind = np.zeros((size + 1, n)), np.zeros((size + 1, n))
+            if length == 1:
+                missing = np.flatnonzero(piece[1].reshape(-1) < 0)
+                codes, which = np.unique(flat[missing] - _FACTOR, return_inverse=True)
+                # Characters without a piece are written in bytes; -2, -3, ... stand for them until the end.
+                spelled = [self._in_bytes(chr(c)) for c in codes.tolist()]
+                if spelled:
+                    edge[1].reshape(-1)[missing] = np.array([score for _, score in spelled])[which]
+                    piece[1].reshape(-1)[missing] = -2 - which
+        every = np.arange(n)
+        ahead, second = np.zeros((size + 1, n)), np.full((size + 1, n), -np.inf)
         came = np.zeros((size + 1, n), np.int64)
         for end in range(1, size + 1):
             lengths = np.arange(1, min(end, most) + 1)
             ways = ahead[end - lengths] + edge[lengths, end - lengths]
-            came[end] = ways.argmax(0) + 1
-            ahead[end] = ways.max(0)
-        for start in range(size - 1, -1, -1):
-            lengths = np.arange(1, min(size - start, most) + 1)
-            behind[start] = (edge[lengths, start] + behind[start + lengths]).max(0)
-        every, at, steps = np.arange(n), np.full(n, size), []
-        known = np.isfinite(ahead[size])
+            best = ways.argmax(0)
+            came[end], ahead[end] = best + 1, ways[best, every]
+            start = end - came[end]
+            ways[best, every] = second[start, every] + edge[came[end], start, every]
+            second[end] = ways.max(0)
+        at, steps = np.full(n, size), []
         while (at > 0).any():
             length = np.where(at > 0, came[at, every], 0)
             at = at - length
             steps.append(np.where(length > 0, piece[length, at, every], -1))
-            edge[length, at, every] = -np.inf
-        second = np.full(n, -np.inf)
-        for length in range(1, most + 1):
-            starts = size - length + 1
-            second = np.maximum(second, (ahead[:starts] + edge[length, :starts] + behind[length:]).max(0))
-        paths = np.array(steps[::-1]).T[known]
-        used = paths >= 0
-        return known, ahead[size][known], (ahead[size][known] - second[known]), used.sum(1), paths[used]
+        paths = np.array(steps[::-1]).T
+        used = paths != -1
+        sizes, ids = used.sum(1), paths[used]
+        if spelled:
+            sizes, ids = _with_bytes(sizes, ids, [ids for ids, _ in spelled])
+        return ahead[size], ahead[size] - second[size], sizes, ids
+
+    def _cut(self, text: str) -> list[str]:
+        """A text's words, with spaces as the vocabulary writes them."""
+        if not text:
+            return []
+        marked = text.replace(SPACE, PLAIN_MARK) if SPACE in text else text
+        if "  " in marked or marked[0] == " " or not self.by_spaces:
+            return self.words.findall(SPACE + marked.replace(" ", SPACE))
+        # Where no two spaces meet, splitting gives the same words and is faster.
+        return list(filter(None, (SPACE + marked.replace(" ", f" {SPACE}").replace("\n", " \n ")).split(" ")))
 
     def words_of(self, texts: list[str]) -> list[tuple[list[str], np.ndarray]]:
         """Each text's words and where what is known of them is stored; learns new words."""
@@ -246,8 +264,7 @@ class PieceLattice:
             self._forget()
         known, words, numbers = len(self.numbers), [], []
         for text in texts:
-            marked = text.replace(SPACE, PLAIN_MARK) if SPACE in text else text
-            part = self.words.findall(SPACE + marked.replace(" ", SPACE)) if text else []
+            part = self._cut(text)
             words.append(part)
             numbers.append(np.fromiter(map(self.numbers.__getitem__, part), np.int64, len(part)))
         if len(self.numbers) > known:
@@ -291,9 +308,21 @@ class PieceLattice:
             out.append((ids, score, [(score - loss, sorted(done)) for loss, done in combined[1:]]))
         return out
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` stand for."""
-        return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")[1:]
+        return _joined(self.spelled, self.spelled_ends, np.asarray(ids, np.int64))[0].tobytes().decode("utf-8", "replace")[1:]
+
+
+def _with_bytes(sizes: np.ndarray, ids: np.ndarray, spelled: list[tuple[int, ...]]) -> tuple[np.ndarray, np.ndarray]:
+    """Put the ids of ``spelled`` in place of -2, -3, ...; ``sizes`` are the numbers of ids in each word."""
+    marked = np.flatnonzero(ids < 0)
+    counts = np.ones(len(ids), np.int64)
+    counts[marked] = [len(spelled[-2 - i]) for i in ids[marked].tolist()]
+    word = np.repeat(np.arange(len(sizes)), sizes)
+    out, starts = np.repeat(ids, counts), np.cumsum(counts) - counts
+    for at, i in zip(starts[marked].tolist(), ids[marked].tolist()):
+        out[at : at + len(spelled[-2 - i])] = spelled[-2 - i]
+    return np.bincount(word, counts, len(sizes)).astype(np.int64), out
 
 
 def _joined(ids: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -322,7 +351,7 @@ def encode_pieces(df: DataFrame, model_path: str, text: str = "text", into: str
             rows, words = [], lattice.words_of(part)
             for text, (ids, score, others), own in zip(part, lattice.encode(part, ways, words), lattice.encode_as_library(part, words)):
                 alternatives = [{"score": s, "changes": [dict(zip(("piece", "pieces", "ids"), c)) for c in changes]} for s, changes in others]
-                rows.append((ids, score, alternatives, own, lattice.decode(ids.tolist()) == text))
+                rows.append((ids, score, alternatives, own, lattice.decode(ids) == text))
             yield pd.DataFrame(rows, columns=["ids", "score", "alternatives", "library_ids", "round_trip"])
 
     encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
@@ -334,7 +363,7 @@ def decode_pieces(df: DataFrame, model_path: str, ids: str, into: str = "decoded
 
     def decode(rows: pd.Series) -> pd.Series:
         lattice = piece_lattice(model_path)
-        return pd.Series([lattice.decode(r.tolist()) if r is not None else "" for r in rows], dtype=object)
+        return pd.Series([lattice.decode(r) if r is not None else "" for r in rows], dtype=object)
 
     decode.__annotations__ = {"rows": pd.Series, "return": pd.Series}
     return df.withColumn(into, F.pandas_udf(decode, "string")(F.col(ids)))

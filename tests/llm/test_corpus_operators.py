@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 
 def _words(rng, n):
@@ -109,12 +110,16 @@ def test_pipeline(spark, data_root):
     assert out.where("size(ids) = 0").count() == 0
 
 
-def test_stages_with_repeated_rows_and_null_ids(spark):
+@pytest.mark.parametrize("clash", [False, True])
+def test_stages_with_repeated_rows_and_null_ids(spark, monkeypatch, clash):
     from collections import Counter
 
     import corpus_pipeline
     from roadflow.llm.mixing import mix_sources
 
+    if clash:  # as if all rows had the same first hash
+        second = corpus_pipeline.row_hash(1)
+        monkeypatch.setattr(corpus_pipeline, "row_hash", lambda seed: second if seed else F.lit(1 << 40))
     rng = random.Random(6)
     texts = [" ".join(_words(rng, 30)) for _ in range(40)]
     rows = [(i if i % 4 else None, text, "en", "ab"[i % 2], len(text)) for i, text in enumerate(texts)]

@@ -179,6 +179,15 @@ def test_pieces_in_order_of_score():
         assert lattice.decode(ids.tolist()) == text
 
 
+def test_words_are_cut_alike_with_and_without_double_spaces():
+    from roadflow.llm.pieces import SPACE, piece_lattice, piece_model
+
+    lattice, rng = piece_lattice(piece_model()), random.Random(3)
+    for _ in range(3000):
+        text = "".join(rng.choices(["a", " ", "\n", "b", "\t", "\xa0"], k=rng.randint(1, 12)))
+        assert lattice._cut(text) == lattice.words.findall(SPACE + text.replace(" ", SPACE)), repr(text)
+
+
 @pytest.mark.parametrize("ways", [1, 3, 8])
 def test_pieces_of_long_texts_in_order_of_score(ways, monkeypatch):
     import numpy as np

@@ -6,7 +6,7 @@ executor therefore costs part of one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadflow.llm.host_quality import judge_documents
@@ -19,9 +19,22 @@ from roadflow.session import run_folder
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
+def row_hash(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), *COLUMNS, *(F.isnull(c) for c in COLUMNS))
+
+
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add ``row``, a hash that only equal rows share. Ids alone don't tell rows apart if they are null or repeat."""
-    return docs.select(*COLUMNS).withColumn("row", F.xxhash64(*COLUMNS, *(F.isnull(c) for c in COLUMNS)))
+    """Add ``row``, a number that only equal rows share. Ids alone don't tell rows apart if they are null or repeat.
+
+    The number is a 64-bit hash. Among billions of rows, some that differ have the same one; a second hash
+    finds these few, and they get numbers of their own.
+    """
+    rows = docs.select(*COLUMNS).withColumn("row", row_hash(0)).withColumn("other", row_hash(1))
+    shared = rows.groupBy("row").agg(F.min("other").alias("least"), F.max("other").alias("most")).where("least != most").select("row")
+    # For n rows, about n * n / 2**65 hashes are shared: a few hundred for 100 billion.
+    clashes = rows.select("row", "other").join(F.broadcast(shared), "row").groupBy("row").agg(F.sort_array(F.collect_set("other")).alias("others"))
+    place = F.coalesce(F.array_position("others", F.col("other")) - 1, F.lit(0))
+    return rows.join(F.broadcast(clashes), "row", "left").select(*COLUMNS, F.col("row").bitwiseXOR(place).alias("row"))
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

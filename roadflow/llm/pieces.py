@@ -96,7 +96,7 @@ class PieceLattice:
         self.first, self.most_in_slot = (np.cumsum(self.taken) - self.taken).astype(np.int32), int(self.taken.max())
         self.taken = self.taken > 0
         self.key_ids, self.key_scores = (np.array([piece[k] for piece in pieces.values()])[order] for k in (0, 1))
-        self._forget()
+        self.forget()
 
     @classmethod
     def from_file(cls, path: str) -> PieceLattice:
@@ -155,7 +155,7 @@ class PieceLattice:
             out.append((-total, tuple(path)))
         return out
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.numbers = _Numbers()
         self.searched: dict[tuple[str, int], list[Path]] = {}
         self.score, self.margin = np.zeros(0), np.zeros(0)
@@ -261,7 +261,7 @@ class PieceLattice:
     def words_of(self, texts: list[str]) -> list[tuple[list[str], np.ndarray]]:
         """Each text's words and where what is known of them is stored; learns new words."""
         if len(self.numbers) > CACHED_WORDS:
-            self._forget()
+            self.forget()
         known, words, numbers = len(self.numbers), [], []
         for text in texts:
             part = self._cut(text)
@@ -353,6 +353,9 @@ def encode_pieces(df: DataFrame, model_path: str, text: str = "text", into: str
                 alternatives = [{"score": s, "changes": [dict(zip(("piece", "pieces", "ids"), c)) for c in changes]} for s, changes in others]
                 rows.append((ids, score, alternatives, own, lattice.decode(ids) == text))
             yield pd.DataFrame(rows, columns=["ids", "score", "alternatives", "library_ids", "round_trip"])
+            del rows, words
+        # The worker may wait for other jobs' tasks, which need the memory.
+        lattice.forget()
 
     encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     return df.withColumn(into, F.pandas_udf(encode, ENCODING)(F.col(text)))

@@ -170,3 +170,29 @@ WITH runs AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY bucket, area_id ORDER BY flow DESC, road_id) AS INTEGER) AS rank FROM flow
 )
 SELECT * FROM ranked WHERE rank <= 3"""
+
+# Each minute's lines after the repair: the landed ones, else those stored before.
+REPAIR_MISSED_MINUTES_SQL = f"""
+WITH landed AS (SELECT * FROM ({_DECLARED}) d), compacted AS (
+  SELECT minute_key AS time FROM ({RUN_PREVIOUS_MINUTE_SQL}) r WHERE job_name = 'compact' AND minute_key IS NOT NULL
+), passages AS (
+  SELECT time, area_id, road_id FROM landed
+  UNION ALL SELECT time, area_id, road_id FROM passage_history h WHERE time NOT IN (SELECT time FROM landed)
+), minutes AS (
+  SELECT strptime(time, '%Y%m%d%H%M') AS minute, count(*) AS passages,
+         time IN (SELECT time FROM landed) AND time NOT IN (SELECT time FROM compacted) AS compacted
+  FROM passages GROUP BY time
+), flow AS (
+  SELECT strptime(time, '%Y%m%d%H%M') AS bucket,
+         CASE WHEN length(area_id) >= 2 THEN area_id ELSE lpad(area_id, 2, '0') END AS area_id, road_id, count(*) AS flow
+  FROM passages
+  WHERE road_id IS NOT NULL AND road_id <> '' AND area_id IS NOT NULL AND area_id <> ''
+  GROUP BY 1, 2, 3
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY bucket, area_id ORDER BY flow DESC, road_id) AS INTEGER) AS rank FROM flow
+), new AS (SELECT * FROM ranked WHERE rank <= 3), old AS (SELECT * FROM ({SCHEDULED_MINUTE_JOBS_SQL}) s),
+added AS (SELECT bucket, count(*) AS n FROM (SELECT * FROM new EXCEPT ALL SELECT * FROM old) a GROUP BY 1),
+removed AS (SELECT bucket, count(*) AS n FROM (SELECT * FROM old EXCEPT ALL SELECT * FROM new) r GROUP BY 1)
+SELECT minute, compacted, passages, coalesce(added.n, 0) AS roads_added, coalesce(removed.n, 0) AS roads_removed
+FROM minutes LEFT JOIN added ON added.bucket = minute LEFT JOIN removed ON removed.bucket = minute
+WHERE compacted OR added.n > 0 OR removed.n > 0"""

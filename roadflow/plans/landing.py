@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadflow.operators import flow
 from roadflow.plans.history import TOP_K, minute_before, read_top_roads, write_top_roads
 from roadflow.session import ensure_utc, run_folder
-from roadflow.sinks.tables import add_partition, compact_minute, compact_minutes, path_exists, read_stored, register_table
+from roadflow.sinks.tables import add_partition, compact_minute, compact_minutes, path_exists, read_stored, register_table, table_partitions
 from roadflow.sources import PASSAGE_TABLE_SCHEMA, read_feed_stream, read_passage_table, table_path
 from roadflow.streaming import LANDED_SCHEMA, TIMESTAMP_TEXT, land_stream, quarantine_stream, read_landed, run_to_completion
 
@@ -44,15 +44,27 @@ def register_passages(spark: SparkSession, table: str) -> None:
     register_table(spark, _table_name("passages", table), table, PASSAGE_TABLE_SCHEMA, "time")
 
 
+def _register_landed(spark: SparkSession, landed: str) -> str:
+    """Enter the landed table and all its partitions into the catalog; returns its name there."""
+    name = _table_name("landed", landed)
+    options = {"timestampFormat": TIMESTAMP_TEXT}
+    register_table(spark, name, landed, LANDED_SCHEMA, ["time", "batch_id"], fmt="json", options=options)
+    return name
+
+
+def landed_minutes(spark: SparkSession, landed: str) -> DataFrame:
+    """The minutes (time) that have landed lines, from the catalog's partitions: no line is read."""
+    partitions = table_partitions(spark, _register_landed(spark, landed))
+    return partitions.select(F.regexp_extract("partition", "time=([0-9]+)", 1).alias("time")).distinct()
+
+
 def landed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partitions of the landed table with their record counts, registered in the catalog."""
     run = run_folder(spark, "landing")
     landed = land_feed(spark, table_path(data_dir, "passage_feed"), run)
-    name = _table_name("landed", landed)
-    options = {"timestampFormat": TIMESTAMP_TEXT}
-    register_table(spark, name, landed, LANDED_SCHEMA, ["time", "batch_id"], fmt="json", options=options)
+    _register_landed(spark, landed)
     # Discovering partitions again adds nothing.
-    register_table(spark, name, landed, LANDED_SCHEMA, ["time", "batch_id"], fmt="json", options=options)
+    name = _register_landed(spark, landed)
     return spark.table(name).groupBy("time").agg(F.count(F.lit(1)).alias("records"))
 
 

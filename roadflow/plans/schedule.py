@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from roadflow.functions import minute_key_start, previous_minute_key, run_clock_time
 from roadflow.operators import flow
 from roadflow.plans.history import TOP_K, read_top_roads, write_top_roads
-from roadflow.plans.landing import land_feed, register_passages
+from roadflow.plans.landing import land_feed, landed_minutes, register_passages
 from roadflow.session import ensure_utc, materialize, run_folder
-from roadflow.sinks.tables import compact_minutes, replace_partitions
+from roadflow.sinks.tables import compact_minutes, read_stored, replace_partitions
 from roadflow.sources import read_job_runs, read_passage_table, table_path
 from roadflow.streaming import read_landed
 
@@ -100,15 +101,80 @@ def load_passages(spark: SparkSession, data_dir: str, path: str) -> None:
     register_passages(spark, path)
 
 
+def _scheduled_tables(spark: SparkSession, data_dir: str, run: str) -> tuple[str, str, str]:
+    """Paths of the landed, passage and top-roads tables after all scheduled minute jobs."""
+    passages, top_roads = f"{run}/passages", f"{run}/top_roads"
+    load_passages(spark, data_dir, passages)
+    landed = land_feed(spark, table_path(data_dir, "passage_feed"), run)
+    replay_minute_jobs(spark, read_job_runs(spark, table_path(data_dir, "job_runs")), landed, passages, top_roads)
+    return landed, passages, top_roads
+
+
 def scheduled_minute_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-roads table after all scheduled compactions and rankings, in order of their run times.
 
     The passage table starts with the stored passages; compactions take the passage feed's lines.
     """
     ensure_utc(spark)
-    run = run_folder(spark, "minute_jobs")
-    passages, top_roads = f"{run}/passages", f"{run}/top_roads"
-    load_passages(spark, data_dir, passages)
-    landed = land_feed(spark, table_path(data_dir, "passage_feed"), run)
-    replay_minute_jobs(spark, read_job_runs(spark, table_path(data_dir, "job_runs")), landed, passages, top_roads)
+    _, _, top_roads = _scheduled_tables(spark, data_dir, run_folder(spark, "minute_jobs"))
     return read_top_roads(spark, top_roads)
+
+
+def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Rows that only ``after`` (roads_added) or only ``before`` (roads_removed) has, counted per ``key``; equal keys are left out."""
+    both = before.withColumn("_n", F.lit(-1)).unionByName(after.withColumn("_n", F.lit(1)))
+    rows = both.groupBy(*before.columns).agg(F.sum("_n").alias("_n")).where("_n != 0")
+    added, removed = F.greatest("_n", F.lit(0)), F.greatest(-F.col("_n"), F.lit(0))
+    return rows.groupBy(key).agg(F.sum(added).alias("roads_added"), F.sum(removed).alias("roads_removed"))
+
+
+REPAIRS_SCHEMA = StructType([StructField("time", StringType())])
+
+
+def repair_minute_jobs(spark: SparkSession, runs: DataFrame, landed: str, passage_table: str, top_table: str, repairs: str) -> DataFrame:
+    """Compact the landed minutes that no run compacted, and rank those whose top roads are outdated.
+
+    Returns a row for each minute repaired: whether it was compacted, the passages it now has, and the
+    top-roads rows that came and went. Only partitions that need a repair are written. The table at ``repairs`` keeps
+    the minutes compacted here, as ``runs`` doesn't know them; a second repair finds nothing to do.
+    """
+    ensure_utc(spark)
+    known = minutes_in_log(runs).where("is_compacted").select("time")
+    repaired = read_stored(spark, repairs, REPAIRS_SCHEMA)
+    missed = materialize(landed_minutes(spark, landed).join(known.union(repaired), "time", "left_anti"))
+    if not missed.isEmpty():
+        compact_minutes(read_landed(spark, landed).join(missed, "time", "left_semi"), passage_table)
+        register_passages(spark, passage_table)
+
+    stored = read_passage_table(spark, passage_table)
+    bucket = minute_key_start("time").alias("bucket")
+    minutes = stored.groupBy("time").agg(F.count(F.lit(1)).alias("passages")).select("time", bucket, "passages")
+    top = flow.top_roads(flow.road_flow_by_landing_minute(stored), TOP_K)
+    before = read_top_roads(spark, top_table).join(minutes, "bucket", "left_semi")
+    changes = changed_rows(before, top.select(*before.columns), "bucket")
+    compacted = missed.select("time", F.lit(True).alias("compacted"))
+    report = minutes.join(compacted, "time", "left").join(changes, "bucket", "left").where("compacted OR roads_added IS NOT NULL")
+    report = materialize(
+        report.select(
+            F.col("bucket").alias("minute"),
+            F.coalesce("compacted", F.lit(False)).alias("compacted"),
+            "passages",
+            F.coalesce("roads_added", F.lit(0)).alias("roads_added"),
+            F.coalesce("roads_removed", F.lit(0)).alias("roads_removed"),
+        )
+    )
+    outdated = report.where("roads_added + roads_removed > 0").select(F.col("minute").alias("bucket"))
+    if not outdated.isEmpty():
+        write_top_roads(spark, _top_roads_of(spark, passage_table, minutes.join(outdated, "bucket", "left_semi")), top_table, outdated)
+    # Noted last: a repair that failed before is done again.
+    missed.write.mode("append").parquet(repairs)
+    return report
+
+
+def repair_missed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minutes that the scheduler's gaps left uncompacted or with outdated top roads, and what their repair changed."""
+    ensure_utc(spark)
+    run = run_folder(spark, "repair")
+    landed, passages, top_roads = _scheduled_tables(spark, data_dir, run)
+    runs = read_job_runs(spark, table_path(data_dir, "job_runs"))
+    return repair_minute_jobs(spark, runs, landed, passages, top_roads, f"{run}/repairs")

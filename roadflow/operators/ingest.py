@@ -102,6 +102,13 @@ def quarantine_passages(feed: DataFrame) -> DataFrame:
     return _pick(_checked(feed), F.col("reject_reason").isNotNull(), _rejected_columns())
 
 
+def judged_passages(feed: DataFrame) -> DataFrame:
+    """Feed rows that name a camera, with its padded id, their event time and the reason of their first failed check, if any."""
+    df = _checked(feed).where(~is_blank("camera_id"))
+    camera = zero_pad("camera_id", PAD_WIDTHS["camera_id"]).alias("camera_id")
+    return df.select("feed_partition", "feed_offset", "arrival_ts", camera, clock_time("action_time").alias("event_ts"), "reject_reason")
+
+
 def split_valid_rejected(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both halves of the validation from one parsed projection."""
     checked = _checked(feed)

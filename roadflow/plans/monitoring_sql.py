@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) stating what the monitoring reports return."""
 
-from roadflow.plans.feed_sql import COMPACT_ALL_MINUTES_SQL
+from roadflow.plans.feed_sql import _CHECKED, CLEAN_PASSAGES_SQL, COMPACT_ALL_MINUTES_SQL, _pad
 from roadflow.plans.history_sql import _EVENT_TS
 from roadflow.plans.streams_sql import ROAD_STATE_STREAM_SQL
 
@@ -92,3 +92,38 @@ PROPOSE_CAMERA_LINKS_SQL = f"""{_steps("camera_id", 5)}, m AS (
 )
 SELECT target_id, pos, camera_id, moves, mean_seconds FROM r WHERE pos <= 4
 UNION ALL SELECT DISTINCT place, 0, place, NULL, NULL FROM b"""
+
+WATCH_LIST_COMPANIONS_SQL = f"""{_steps("camera_id", 5)}, m AS (
+  SELECT DISTINCT a.car AS watched_car, o.car AS companion, a.place, a.event_ts
+  FROM b a JOIN b o ON a.place = o.place AND a.car <> o.car AND abs(epoch(a.event_ts) - epoch(o.event_ts)) <= 60
+  WHERE a.car IN (SELECT car FROM watch_list WHERE car IS NOT NULL)
+), c AS (
+  SELECT watched_car, companion, count(DISTINCT place) AS cameras, count(*) AS meetings, max(event_ts) AS last_meeting
+  FROM m GROUP BY ALL
+)
+SELECT *, row_number() OVER (PARTITION BY watched_car ORDER BY cameras DESC, meetings DESC, companion) AS rank
+FROM c QUALIFY rank <= 10"""
+
+WATERMARK_LOSSES_SQL = f"""
+WITH c AS (
+  SELECT arrival_ts, event_ts, max(event_ts) OVER (
+    ORDER BY arrival_ts RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS clock
+  FROM ({CLEAN_PASSAGES_SQL}) p
+)
+SELECT date_trunc('hour', arrival_ts) AS hour, delay_minutes, count(*) AS passages,
+  count(*) FILTER (event_ts < clock - to_minutes(delay_minutes)) AS lost
+FROM c, (VALUES (0), (1), (10), (60), (180)) d(delay_minutes) GROUP BY ALL"""
+
+CAMERA_FAULTS_SQL = f"""
+WITH r AS (
+  SELECT {_pad("camera_id", 5)} AS camera_id, feed_partition, feed_offset, any_value(reject_reason) AS reject_reason,
+    any_value(CASE WHEN reject_reason IS NULL THEN epoch_us(arrival_ts) - epoch_us(event_ts) END) AS delay,
+    count(*) AS deliveries, max(arrival_ts) AS last_arrival
+  FROM ({_CHECKED}) c WHERE camera_id <> '' GROUP BY 1, 2, 3
+), reasons AS (
+  SELECT camera_id, reject_reason, row_number() OVER (PARTITION BY camera_id ORDER BY count(*) DESC, reject_reason) AS pos
+  FROM r WHERE reject_reason IS NOT NULL GROUP BY 1, 2
+)
+SELECT r.camera_id, count(*) AS records, CAST(sum(deliveries - 1) AS BIGINT) AS redelivered, count(r.reject_reason) AS rejected,
+  any_value(m.reject_reason) AS main_reason, median(delay) / 1e6 AS median_delay_s, max(last_arrival) AS last_arrival
+FROM r LEFT JOIN reasons m ON m.camera_id = r.camera_id AND m.pos = 1 GROUP BY r.camera_id"""

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from roadflow.operators import gaps, routes, trips
+from roadflow.operators import companions, gaps, lateness, routes, trips
 from roadflow.plans import monitoring, monitoring_sql
 from tests.compare import assert_same_rows, duck
 
@@ -18,6 +18,9 @@ CASES = {
     "area_trips": monitoring_sql.AREA_TRIPS_SQL,
     "plates_in_two_places": monitoring_sql.PLATES_IN_TWO_PLACES_SQL,
     "propose_camera_links": monitoring_sql.PROPOSE_CAMERA_LINKS_SQL,
+    "watch_list_companions": monitoring_sql.WATCH_LIST_COMPANIONS_SQL,
+    "watermark_losses": monitoring_sql.WATERMARK_LOSSES_SQL,
+    "camera_faults": monitoring_sql.CAMERA_FAULTS_SQL,
 }
 
 
@@ -83,3 +86,26 @@ def test_trips_and_conflicts_by_hand(spark):
     got = sorted((r.origin_area, r.destination_area, r.trips, r.mean_seconds) for r in trips.trips_between(seen, 1800).collect())
     assert got == [("01", "02", 1, 60.0), ("01", "03", 1, 1830.0)]
     assert [tuple(r) for r in trips.doubtful_plates(seen, 60).collect()] == [("X1", 1, dt.datetime(2024, 3, 5, 10, 0, 30), 4)]
+
+
+def test_companions_by_hand(spark):
+    at = lambda minute, second: dt.datetime(2024, 3, 5, 10, minute, second)
+    rows = [
+        ("W", "1", at(0, 0)), ("A", "1", at(1, 0)), ("A", "1", at(0, 5)),  # exactly a minute counts; near twice is one meeting
+        ("B", "1", at(1, 1)), ("B", "2", at(0, 0)),  # a second too late, and another camera
+        ("W", "2", at(9, 59)), ("A", "2", at(9, 0)), ("C", "2", at(10, 1)),
+    ]
+    seen = spark.createDataFrame(rows, "car string, place string, event_ts timestamp")
+    got = companions.companions(seen, spark.createDataFrame([("W",), ("W",), ("absent",)], "car string"), 60, 1)
+    assert [tuple(r) for r in got.collect()] == [("W", "A", 1, 2, 2, at(9, 59))]
+
+
+def test_medians_and_clock_by_hand(spark):
+    rows = [("a", v) for v in (-7, 3, 3, 25, None)] + [("b", v) for v in (10, 9, 400)] + [("c", None), ("d", 1), ("d", 100)]
+    got = lateness.medians(spark.createDataFrame(rows, "k string, v long"), "k", "v", 10).collect()
+    assert sorted(tuple(r) for r in got) == [("a", 3.0), ("b", 10.0), ("d", 50.5)]
+    day = dt.datetime(2024, 3, 5)
+    arrivals = [(0, 600), (0, 900), (1, 300), (1, 60), (4000, 0), (90000, 5)]  # seconds of arrival and event
+    passages = spark.createDataFrame([(day + dt.timedelta(seconds=a), day + dt.timedelta(seconds=e)) for a, e in arrivals], "arrival_ts timestamp, event_ts timestamp")
+    clocks = sorted(((r.arrival_ts - day).total_seconds(), r.clock and (r.clock - day).seconds) for r in lateness.with_clock(passages).collect() if r.clock)
+    assert clocks == [(1, 900), (1, 900), (4000, 900), (90000, 900)]

@@ -10,8 +10,9 @@
 
 At a resemblance of 0.75, two signatures miss 13 agreements once in about 100,000 pairs.
 
-Lists and groups too large for one task are cut into blocks, and each pair of blocks is
-searched by a task of its own. So no pair is lost, however large the group.
+The members of a list too large for one task are posted again, under two coordinates each. What
+is still too large, lists or groups, is cut into blocks, and each pair of blocks is searched by a
+task of its own. So no pair is lost, however large the group.
 """
 
 from __future__ import annotations
@@ -153,6 +154,24 @@ def _search_texts(rows: pd.DataFrame) -> list[tuple[int, int]]:
     return [(ids[a], ids[b]) for a, b in _forest(len(ids), linked)]
 
 
+def _posting_lists(sets: DataFrame) -> DataFrame:
+    """Members (id) of the posting lists that a task searches (task); lists with one member are left out.
+
+    A pair with enough agreements has its first among the posted coordinates, and its second at most one
+    behind them. So the pairs of a large list are found again in the lists of two coordinates.
+    """
+    last = COORDINATES - LEAST_AGREEMENTS
+    posted = sets.select("id", F.posexplode(F.slice("signature", 1, last + 1))).select("id", "pos", F.xxhash64("pos", "col").alias("value"))
+    sizes = posted.groupBy("value").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    sized = posted.join(sizes, "value")
+    large = sized.where(F.col("members") > BLOCK_SIGNATURES).join(sets.select("id", "signature"), "id")
+    behind = F.sequence(F.col("pos") + 1, F.lit(last + 1))
+    both = F.transform(behind, lambda p: F.xxhash64("value", p, F.get("signature", p)))
+    split = _blocked(large.select("id", F.explode(both).alias("value")), "value", "id", F.lit(1), BLOCK_SIGNATURES)
+    whole = sized.where(F.col("members") <= BLOCK_SIGNATURES)
+    return whole.select("id", F.col("value").alias("task")).unionByName(split.select("id", "task"))
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id and kept.
 
@@ -163,9 +182,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     """
     signed = materialize(df.select(F.col(key).alias("id"), signatures(text).alias("s")).select("id", "s.*"))
     sets = materialize(signed.where("n_shingles > 0").groupBy("set_id", "n_shingles", "signature").agg(F.min("id").alias("id")))
-    coordinate = F.posexplode(F.slice("signature", 1, COORDINATES - LEAST_AGREEMENTS + 1))
-    posted = sets.select("id", coordinate).select("id", F.xxhash64("pos", "col").alias("value"))
-    listed = _blocked(posted, "value", "id", F.lit(1), BLOCK_SIGNATURES).join(sets.select("id", "signature"), "id")
+    listed = _posting_lists(sets).join(sets.select("id", "signature"), "id")
     groups = components(_searched(listed.select("task", "id", "signature"), _search_signatures))
 
     members = groups.withColumnRenamed("node", "id").join(sets.select("id", "n_shingles"), "id")

@@ -18,6 +18,8 @@ SHINGLE_WORDS = 5
 SKETCH_SIZE = 128
 # Documents that one task orders at a time to find each one's successor.
 BLOCK_ROWS = 2048
+# Their starts are part of the plan, so their number is bounded; beyond it, ranges grow and are sorted on disk.
+MOST_BLOCKS = 1 << 15
 
 _BLANKS = "\t\n\x0b\x0c\r"
 
@@ -66,8 +68,11 @@ def as_text(a: Column) -> Column:
 
 
 def key_block(df: DataFrame, key: str, block_rows: int = BLOCK_ROWS) -> Column:
-    """The number of the key range that a row is in; each range has about ``block_rows`` rows, whatever gaps keys have."""
-    blocks = -(-df.where(F.col(key).isNotNull()).count() // block_rows)
+    """The number of the key range that a row is in; each range has about ``block_rows`` rows, whatever gaps keys have.
+
+    Tables too large for ``MOST_BLOCKS`` such ranges have that many larger ones.
+    """
+    blocks = min(MOST_BLOCKS, -(-df.where(F.col(key).isNotNull()).count() // block_rows))
     if blocks < 2:
         return F.lit(0)
     cuts = df.agg(F.percentile_approx(key, [i / blocks for i in range(1, blocks)], 10 * blocks)).first()[0]

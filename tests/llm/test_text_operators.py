@@ -146,16 +146,22 @@ def test_next_text_wraps_around(spark):
     assert {r.id: r.after for r in rows} == {a: str(b) for a, b in zip(ids, ids[1:] + ids[:1])}
 
 
-def test_next_text_with_gaps_and_null_keys(spark):
+@pytest.mark.parametrize("most", [None, 3])
+def test_next_text_with_gaps_and_null_keys(spark, monkeypatch, most):
+    from roadflow.llm import sketches
     from roadflow.llm.sketches import key_block, with_next
 
+    if most:  # as for a table that needs more ranges than a plan may hold
+        monkeypatch.setattr(sketches, "MOST_BLOCKS", most)
+
     ids = [*range(300), *range(1 << 40, (1 << 40) + 300), (1 << 62) + 1]
     rows = spark.createDataFrame([(i, str(i)) for i in [*ids, None, None]], "id long, text string")
     got = with_next(rows, "id", "text", "after", block_rows=50).collect()
     assert {r.id: r.after for r in got if r.id is not None} == {a: str(b) for a, b in zip(ids, ids[1:] + ids[:1])}
     assert [(r.text, r.after) for r in got if r.id is None] == [("None", None)] * 2 and len(got) == len(ids) + 2
     sizes = [r["count"] for r in rows.where("id is not null").groupBy(key_block(rows, "id", 50).alias("block")).count().collect()]
-    assert max(sizes) <= 75 and sum(sizes) == len(ids)
+    assert max(sizes) <= (1.5 * len(ids) / most if most else 75) and sum(sizes) == len(ids)
+    assert not most or len(sizes) == most
 
 
 def test_pieces_in_order_of_score():

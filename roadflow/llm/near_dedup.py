@@ -10,9 +10,9 @@
 
 At a resemblance of 0.75, two signatures miss 13 agreements once in about 100,000 pairs.
 
-The members of a list too large for one task are posted again, under two coordinates each. What
-is still too large, lists or groups, is cut into blocks, and each pair of blocks is searched by a
-task of its own. So no pair is lost, however large the group.
+Lists and groups too large for one task are cut into blocks, and each pair of blocks is searched by a
+task of its own. The members of a list with very many blocks are posted again first, under two
+coordinates each. So no pair is lost, however large the group.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ PERCENT = 75
 # What one side of a task's block holds: signatures of a list, shingles of a group.
 BLOCK_SIGNATURES = 8192
 BLOCK_SHINGLES = 2_000_000
+# A list of more blocks is split by a second coordinate, which copies a row about ten times; blocks copy it once each.
+MOST_BLOCKS = 16
 
 _SEEDS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -164,12 +166,12 @@ def _posting_lists(sets: DataFrame) -> DataFrame:
     posted = sets.select("id", F.posexplode(F.slice("signature", 1, last + 1))).select("id", "pos", F.xxhash64("pos", "col").alias("value"))
     sizes = posted.groupBy("value").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     sized = posted.join(sizes, "value")
-    large = sized.where(F.col("members") > BLOCK_SIGNATURES).join(sets.select("id", "signature"), "id")
+    is_large = F.col("members") > MOST_BLOCKS * BLOCK_SIGNATURES
+    large = sized.where(is_large).join(sets.select("id", "signature"), "id")
     behind = F.sequence(F.col("pos") + 1, F.lit(last + 1))
     both = F.transform(behind, lambda p: F.xxhash64("value", p, F.get("signature", p)))
-    split = _blocked(large.select("id", F.explode(both).alias("value")), "value", "id", F.lit(1), BLOCK_SIGNATURES)
-    whole = sized.where(F.col("members") <= BLOCK_SIGNATURES)
-    return whole.select("id", F.col("value").alias("task")).unionByName(split.select("id", "task"))
+    lists = sized.where(~is_large).select("id", "value").unionByName(large.select("id", F.explode(both).alias("value")))
+    return _blocked(lists, "value", "id", F.lit(1), BLOCK_SIGNATURES).select("id", "task")
 
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

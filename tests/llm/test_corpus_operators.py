@@ -48,13 +48,14 @@ def _groups(rows):
     return {i: (len(sets[i]), find(i)) for i in sets}
 
 
-@pytest.mark.parametrize("blocks", [None, 8])
-def test_near_duplicate_groups(copies, monkeypatch, blocks):
+@pytest.mark.parametrize("blocks, most", [(None, 16), (8, 16), (8, 1)])
+def test_near_duplicate_groups(copies, monkeypatch, blocks, most):
     from roadflow.llm import near_dedup
 
     if blocks:  # so that even small lists and groups are dealt to several tasks
         monkeypatch.setattr(near_dedup, "BLOCK_SIGNATURES", blocks)
         monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 1000)
+        monkeypatch.setattr(near_dedup, "MOST_BLOCKS", most)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.near_duplicates(copies).collect()}
     assert got == _groups(copies.collect())
 

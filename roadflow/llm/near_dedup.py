@@ -13,6 +13,9 @@ At a resemblance of 0.75, two signatures miss 13 agreements once in about 100,00
 Lists and groups too large for one task are cut into blocks, and each pair of blocks is searched by a
 task of its own. The members of a list with very many blocks are posted again first, under two
 coordinates each. So no pair is lost, however large the group.
+
+Both sides of every join grow with the corpus. Spark expects one element in each array, so it takes
+signatures and what is derived from them for small tables; the hint keeps it from broadcasting these.
 """
 
 from __future__ import annotations
@@ -74,7 +77,7 @@ def signatures(text: str) -> Column:
 def _blocked(df: DataFrame, group: str, member: str, weight: Column, most: int) -> DataFrame:
     """Deal the rows of groups with two members or more to blocks: ``task`` names a group and a pair of blocks."""
     sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("members"), F.ceil(F.sum(weight) / most).cast("int").alias("blocks"))
-    rows = df.join(sizes.where("members > 1"), group)
+    rows = df.join(sizes.where("members > 1").hint("merge"), group)
     own = F.pmod(F.xxhash64(member), F.col("blocks")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.array(F.least(own, other), F.greatest(own, other)))
     # A single block needs no partner; of several, each meets all others, and so itself too.
@@ -165,9 +168,9 @@ def _posting_lists(sets: DataFrame) -> DataFrame:
     last = COORDINATES - LEAST_AGREEMENTS
     posted = sets.select("id", F.posexplode(F.slice("signature", 1, last + 1))).select("id", "pos", F.xxhash64("pos", "col").alias("value"))
     sizes = posted.groupBy("value").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    sized = posted.join(sizes, "value")
+    sized = posted.join(sizes.hint("merge"), "value")
     is_large = F.col("members") > MOST_BLOCKS * BLOCK_SIGNATURES
-    large = sized.where(is_large).join(sets.select("id", "signature"), "id")
+    large = sized.where(is_large).join(sets.select("id", "signature").hint("merge"), "id")
     behind = F.sequence(F.col("pos") + 1, F.lit(last + 1))
     both = F.transform(behind, lambda p: F.xxhash64("value", p, F.get("signature", p)))
     lists = sized.where(~is_large).select("id", "value").unionByName(large.select("id", F.explode(both).alias("value")))
@@ -184,17 +187,17 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     """
     signed = materialize(df.select(F.col(key).alias("id"), signatures(text).alias("s")).select("id", "s.*"))
     sets = materialize(signed.where("n_shingles > 0").groupBy("set_id", "n_shingles", "signature").agg(F.min("id").alias("id")))
-    listed = _posting_lists(sets).join(sets.select("id", "signature"), "id")
+    listed = _posting_lists(sets).join(sets.select("id", "signature").hint("merge"), "id")
     groups = components(_searched(listed.select("task", "id", "signature"), _search_signatures))
 
-    members = groups.withColumnRenamed("node", "id").join(sets.select("id", "n_shingles"), "id")
+    members = groups.withColumnRenamed("node", "id").join(sets.select("id", "n_shingles").hint("merge"), "id")
     blocks = _blocked(members, "component", "id", F.col("n_shingles"), BLOCK_SHINGLES)
     texts = df.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    linked = components(_searched(blocks.select("task", "id").join(texts, "id"), _search_texts))
+    linked = components(_searched(blocks.select("task", "id").join(texts.hint("merge"), "id"), _search_texts))
 
-    of_set = sets.join(linked.withColumnRenamed("node", "id"), "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
+    of_set = sets.join(linked.withColumnRenamed("node", "id").hint("merge"), "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
-    return signed.join(of_set, "set_id", "left").select(
+    return signed.join(of_set.hint("merge"), "set_id", "left").select(
         F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"), (component == F.col("id")).alias("kept")
     )
 

@@ -66,6 +66,15 @@ def test_near_duplicates_of_an_empty_table(copies):
     assert near_duplicates(copies.limit(0)).count() == 0
 
 
+def test_near_duplicates_broadcast_no_table(copies):
+    from roadflow.llm.near_dedup import _posting_lists, near_duplicates, signatures
+
+    sets = copies.select(F.col("doc_id").alias("id"), signatures("text").alias("s")).select("id", "s.*")
+    for df in (_posting_lists(sets), near_duplicates(copies)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_repeated_passages(copies):
     from roadflow.llm.repeats import repeated_passages
 

@@ -100,6 +100,15 @@ def test_companions_by_hand(spark):
     assert [tuple(r) for r in got.collect()] == [("W", "A", 1, 2, 2, at(9, 59))]
 
 
+def test_meetings_are_counted_where_they_are_found(spark):
+    seen = spark.range(200).selectExpr("concat('V', id % 50) car", "cast(id % 3 as string) place", "timestamp_seconds(id) event_ts")
+    plan = companions.companions(seen, seen.where("car < 'V2'").select("car"), 60, 2)._jdf.queryExecution().executedPlan().toString()
+    # Only each share's best companions are shuffled, by watched car.
+    shuffles = [line.split("hashpartitioning(", 1)[1] for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert any(keys.startswith("watched_car#") for keys in shuffles)
+    assert not any("companion#" in keys for keys in shuffles)
+
+
 def test_medians_and_clock_by_hand(spark):
     rows = [("a", v) for v in (-7, 3, 3, 25, None)] + [("b", v) for v in (10, 9, 400)] + [("c", None), ("d", 1), ("d", 100)]
     got = lateness.medians(spark.createDataFrame(rows, "k string, v long"), "k", "v", 10).collect()

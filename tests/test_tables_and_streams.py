@@ -6,6 +6,7 @@ All feed lines, plates and series are made up for the tests.
 import datetime as dt
 import glob
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -38,7 +39,11 @@ def _write_feed(spark, folder, name, rows):
             "arrival_ts": pa.array([r[3] for r in rows], pa.timestamp("us", tz="UTC")),
         }
     )
-    pq.write_table(table, os.path.join(folder, f"{name}.parquet"))
+    path = os.path.join(folder, f"{name}.parquet")
+    pq.write_table(table, path)
+    # Streams take files by their time, and clocks may give two files the same one.
+    at = time.time() + len(os.listdir(folder))
+    os.utime(path, (at, at))
 
 
 def test_compaction_bounds_files_keeps_repeats_and_is_idempotent(spark, scratch):

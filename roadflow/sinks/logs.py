@@ -27,7 +27,8 @@ def append_rows(rows: DataFrame, path: str, partition: str) -> None:
 def newest_rows(log: DataFrame, keys: list[str], version: str = "version") -> DataFrame:
     """One row for each key, that with the highest version."""
     rest = [c for c in log.columns if c not in keys]
-    return log.groupBy(*keys).agg(F.max_by(F.struct(*rest), version).alias("_newest")).select(*keys, "_newest.*")
+    # A folded partition is one file, read by one task. Most of its keys occur once, so merging waits until all tasks share the rows.
+    return log.repartition(*keys).groupBy(*keys).agg(F.max_by(F.struct(*rest), version).alias("_newest")).select(*keys, "_newest.*")
 
 
 def _listed(spark: SparkSession, path: str):

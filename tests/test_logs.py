@@ -9,6 +9,7 @@ import os
 
 import pytest
 
+from roadflow.sinks.logs import newest_rows
 from roadflow.sources import FEED_SCHEMA, read_feed_stream
 from roadflow.streaming import camera_series_stream, final_windows, read_series_log, road_state_stream, run_to_completion
 from roadflow.streaming.jobs import StepSums, append_series
@@ -93,3 +94,11 @@ def test_event_time_windows_are_complete(spark, data_root):
     got = {tuple(r) for r in streams.road_state_event_time(spark, data_dir).collect()}
     want = {tuple(r) for r in road_windows(feed.clean_passages(spark, data_dir), "event_ts").select("road_id", "window_end", "speed_sum", "vehicle_count", "avg_speed").collect()}
     assert got == want and len(got) == 65882
+
+
+def test_tasks_share_the_rows_of_a_large_file_before_merging_them(spark, scratch):
+    spark.range(100).selectExpr("id % 60 k", "id v", "id version").coalesce(1).write.parquet(f"{scratch}/log")
+    newest = newest_rows(spark.read.parquet(f"{scratch}/log"), ["k"])
+    assert sorted(map(tuple, newest.collect())) == sorted((k, v, v) for v in range(40, 100) for k in [v % 60])
+    plan = newest._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.index("Exchange") :]

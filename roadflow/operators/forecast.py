@@ -38,11 +38,32 @@ MODEL_SCHEMA = StructType(
 )
 
 
+def _probabilities(w: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
+    """Probability of each class (rows) for each vector of ``x`` (columns), and the negative log-likelihood of ``y``."""
+    z = w @ x.T
+    z -= z.max(axis=0)
+    p = np.exp(z)
+    total = p.sum(axis=0)
+    return p / total, float((np.log(total) - z[y, np.arange(len(y))]).sum())
+
+
 def _nll(w: np.ndarray, x: np.ndarray, y: np.ndarray) -> float:
-    z = x @ w.T
-    zmax = z.max(axis=1, keepdims=True)
-    lse = zmax[:, 0] + np.log(np.exp(z - zmax).sum(axis=1))
-    return float((lse - z[np.arange(len(y)), y]).sum())
+    return _probabilities(w, x, y)[1]
+
+
+def _zero_sum_basis(classes: int) -> np.ndarray:
+    """Orthonormal columns that span the vectors of length ``classes`` with sum zero."""
+    basis = np.triu(np.ones((classes, classes - 1)))
+    basis[np.arange(1, classes), np.arange(classes - 1)] = -np.arange(1, classes)
+    return basis / np.linalg.norm(basis, axis=0)
+
+
+def _symmetric(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows and columns of a symmetric matrix's upper triangle, and for each cell its place in that triangle."""
+    rows, cols = np.triu_indices(size)
+    place = np.zeros((size, size), dtype=int)
+    place[rows, cols] = place[cols, rows] = np.arange(len(rows))
+    return rows, cols, place
 
 
 def fit_multinomial(x: np.ndarray, y: np.ndarray, classes: int = NUM_CLASSES, max_iter: int = 100, tol: float = 1e-9) -> np.ndarray:
@@ -51,41 +72,50 @@ def fit_multinomial(x: np.ndarray, y: np.ndarray, classes: int = NUM_CLASSES, ma
     Newton steps with a backtracking line search on the unpenalised likelihood,
     starting from zero, so the result is never worse than all-zero coefficients.
     A tiny ridge is used only to solve for the step direction.
+
+    Adding the same vector to all classes changes no probability, so steps sum to zero over the classes and are
+    solved for in one dimension less. The Hessian is symmetric in classes and in features: only one of each
+    two equal products is computed, those of the features once for all steps.
     """
     n, d = x.shape
+    basis = _zero_sum_basis(classes)
+    m = classes - 1
+    a, b, class_place = _symmetric(m)
+    i, j, feature_place = _symmetric(d)
+    pairs = np.ascontiguousarray((basis[:, a] * basis[:, b]).T)
+    products = x[:, i] * x[:, j]
+    squares = x * x
+    cells = (class_place[:, None, :, None] * len(i) + feature_place[None, :, None, :]).reshape(m * d, m * d)
+    diagonal = np.arange(m * d)
+    rows = np.arange(n)
+
     w = np.zeros((classes, d))
-    f = _nll(w, x, y)
-    onehot = np.zeros((n, classes))
-    onehot[np.arange(n), y] = 1.0
+    p, f = _probabilities(w, x, y)
     for _ in range(max_iter):
-        z = x @ w.T
-        z -= z.max(axis=1, keepdims=True)
-        p = np.exp(z)
-        p /= p.sum(axis=1, keepdims=True)
-        grad = ((p - onehot).T @ x).reshape(-1)
+        residual = p.copy()
+        residual[y, rows] -= 1.0
+        grad = residual @ x
         if np.abs(grad).max() < 1e-7:
             break
-        # Hessian = blockdiag_c(sum_n p_nc x_n x_n^T) - Z^T Z with Z_n = p_n (x) x_n.
-        z = (p[:, :, None] * x[:, None, :]).reshape(n, classes * d)
-        h = -(z.T @ z)
-        for c in range(classes):
-            h[c * d : (c + 1) * d, c * d : (c + 1) * d] += (x * p[:, c : c + 1]).T @ x
-        h += np.eye(classes * d) * (1e-8 * max(1.0, np.abs(np.diag(h)).max()))
+        # sum_n (diag(p_n) - p_n p_n^T) (x) x_n x_n^T, seen in the basis.
+        u = basis.T @ p
+        h = ((pairs @ p - u[a] * u[b]) @ products).take(cells)
+        h[diagonal, diagonal] += 1e-8 * max(1.0, ((p - p * p) @ squares).max())
         try:
-            step = np.linalg.solve(h, grad)
+            step = basis @ np.linalg.solve(h, (basis.T @ grad).reshape(-1)).reshape(m, d)
         except np.linalg.LinAlgError:
             step = grad
         t = 1.0
         while t > 1e-10:
-            cand = w - t * step.reshape(classes, d)
-            fc = _nll(cand, x, y)
+            cand = w - t * step
+            pc, fc = _probabilities(cand, x, y)
             if np.isfinite(fc) and fc <= f:
                 break
             t *= 0.5
         else:
             break
         improved = f - fc
-        w, f = cand, fc
+        w, p, f = cand, pc, fc
         if improved <= tol * max(1.0, abs(f)):
             break
     return w
@@ -121,7 +151,8 @@ def predicted_class(coefficients: F.Column, features: F.Column, num_features: F.
             lambda acc, j: acc + F.element_at(coefficients, c * num_features + j + 1) * F.element_at(features, j + 1),
         ),
     )
-    best = (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
+    # Named by a function of its own, the scores are computed once and not for each of their two uses.
+    best = F.get(F.transform(F.array(scores), lambda s: (F.array_position(s, F.array_max(s)) - 1).cast("int")), 0)
     return F.when(F.size(features) == num_features, best)
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 import glob
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,3 +117,28 @@ def test_every_prediction_run_and_target_has_a_row(spark, data_dir):
     targets = {r.target_id for r in spark.read.parquet(f"{data_dir}/camera_links.parquet").collect()}
     rows = forecast.forecast_for_runs(spark, data_dir).collect()
     assert {(r.run_id, r.target_id) for r in rows} == {(run, t) for run in runs for t in targets} and len(rows) == len(runs) * len(targets)
+
+
+def test_fit_reaches_the_maximum_with_one_dimension_less(monkeypatch):
+    solve, sizes = np.linalg.solve, set()
+    monkeypatch.setattr(np.linalg, "solve", lambda h, g: sizes.add(h.shape) or solve(h, g))
+    rng = np.random.default_rng(5)
+    x, y = rng.normal(size=(400, 3)), rng.integers(0, 4, 400)
+    w = fc.fit_multinomial(x, y, classes=4)
+    p = np.exp(x @ w.T)
+    p /= p.sum(axis=1, keepdims=True)
+    # At the maximum, expected and real sums of the features agree in every class.
+    assert np.allclose(p.T @ x, np.eye(4)[y].T @ x, atol=1e-4)
+    assert np.allclose(w.sum(axis=0), 0)
+    assert sizes == {(9, 9)}
+
+
+def test_scores_are_computed_once(spark):
+    # Classes 4 and 7 share the highest score, and the last vector doesn't fit the model.
+    weights = [[0.0, 0.0]] * 11
+    weights[4] = weights[7] = [1.0, 2.0]
+    model = [v for row in weights for v in row]
+    rows = spark.createDataFrame([(model, [1.0, 1.0], 2), (model, [-1.0, 0.0], 2), (model, [1.0], 2)], "coefficients array<double>, features array<double>, n int")
+    found = rows.select(fc.predicted_class(F.col("coefficients"), F.col("features"), F.col("n")).alias("c"))
+    assert [r.c for r in found.collect()] == [4, 0, None]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("aggregate(") == 1

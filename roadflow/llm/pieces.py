@@ -36,8 +36,12 @@ WAYS = 3
 # Words up to this length are searched many at a time.
 VECTOR_CHARS = 48
 AT_ONCE_CHARS = 1 << 15
-# Beyond this number of words, all are forgotten.
-CACHED_WORDS = 400_000
+# Beyond this number of words, only the most frequent are kept, half as many.
+CACHED_WORDS = 240_000
+# What a worker still knows of them between tasks.
+IDLE_WORDS = 80_000
+# New words go to the SentencePiece library in lists of this length.
+LIBRARY_WORDS = 1 << 13
 
 UNIT = 1 << 20
 # Results leave the Python worker after this many characters, as ids take more room than text.
@@ -157,11 +161,27 @@ class PieceLattice:
 
     def forget(self) -> None:
         self.numbers = _Numbers()
+        self.names: list[str] = []
+        self.times = np.zeros(0, np.int64)
         self.searched: dict[tuple[str, int], list[Path]] = {}
         self.score, self.margin = np.zeros(0), np.zeros(0)
         self.ids, self.ends, self.place = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0, np.int64)
         self.library_ids, self.library_ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
+    def keep(self, most: int) -> None:
+        """Forget all but the ``most`` words that texts had most often, and all long ones."""
+        rows = np.flatnonzero(np.fromiter(map(len, self.names), np.int64, len(self.names)) <= VECTOR_CHARS)
+        rows = np.sort(rows[np.argsort(-self.times[rows], kind="stable")[:most]])
+        self.names = [self.names[row] for row in rows.tolist()]
+        self.numbers, self.place = _Numbers(zip(self.names, range(len(rows)))), np.arange(len(rows))
+        self.searched = {(word, ways): paths for (word, ways), paths in self.searched.items() if word in self.numbers}
+        self.times, self.score, self.margin = self.times[rows], self.score[rows], self.margin[rows]
+        self.ids, _, sizes = _joined(self.ids, self.ends, rows)
+        self.ends = np.append(0, np.cumsum(sizes))
+        if self.library:
+            self.library_ids, _, sizes = _joined(self.library_ids, self.library_ends, rows)
+            self.library_ends = np.append(0, np.cumsum(sizes))
+
     def _learn(self, words: list[str]) -> None:
         """Remember the best ids of new words, their score, and how much worse the second way is."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
@@ -181,17 +201,24 @@ class PieceLattice:
         place = np.empty(len(words), np.int64)
         place[order] = len(self.score) + np.arange(len(words))
         self.place = np.append(self.place, place)
+        self.names += names
         score, margin, sizes, ids = (np.concatenate(column) for column in zip(*found))
         self.score, self.margin = np.append(self.score, score), np.append(self.margin, margin)
         self.ids, self.ends = np.append(self.ids, ids), np.append(self.ends, self.ends[-1] + np.cumsum(sizes))
         if self.library:
-            # A line break keeps the library from putting a space before the word. It leaves two ids, for that space and itself.
-            plain = ["\n" + word.replace(SPACE, " ") for word in names]
-            own = self.library.encode([word.replace(PLAIN_MARK, SPACE) if PLAIN_MARK in word else word for word in plain], num_threads=1)
-            sizes = np.fromiter(map(len, own), np.int64, len(own)) - 2
-            self.library_ids = np.append(self.library_ids, np.fromiter(chain.from_iterable(ids[2:] for ids in own), np.int32, sizes.sum()))
+            parts = [self._library_ids(names[i : i + LIBRARY_WORDS]) for i in range(0, len(names), LIBRARY_WORDS)]
+            sizes, ids = (np.concatenate(column) for column in zip(*parts))
+            self.library_ids = np.append(self.library_ids, ids)
             self.library_ends = np.append(self.library_ends, self.library_ends[-1] + np.cumsum(sizes))
 
+    def _library_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids the SentencePiece library gives for each word, and all ids in a row."""
+        # A line break keeps the library from putting a space before the word. It leaves two ids, for that space and itself.
+        plain = ["\n" + word.replace(SPACE, " ") for word in words]
+        own = self.library.encode([word.replace(PLAIN_MARK, SPACE) if PLAIN_MARK in word else word for word in plain], num_threads=1)
+        sizes = np.fromiter(map(len, own), np.int64, len(own)) - 2
+        return sizes, np.fromiter(chain.from_iterable(ids[2:] for ids in own), np.int32, sizes.sum())
+
     def _viterbi(self, words: list[str], size: int) -> tuple[np.ndarray, ...]:
         """A forward pass over many words of one size at the same time.
 
@@ -258,30 +285,31 @@ class PieceLattice:
         # Where no two spaces meet, splitting gives the same words and is faster.
         return list(filter(None, (SPACE + marked.replace(" ", f" {SPACE}").replace("\n", " \n ")).split(" ")))
 
-    def words_of(self, texts: list[str]) -> list[tuple[list[str], np.ndarray]]:
-        """Each text's words and where what is known of them is stored; learns new words."""
+    def words_of(self, texts: list[str]) -> list[np.ndarray]:
+        """Where what is known of each text's words is stored, until the next call; learns new words."""
         if len(self.numbers) > CACHED_WORDS:
-            self.forget()
-        known, words, numbers = len(self.numbers), [], []
+            self.keep(CACHED_WORDS // 2)
+        known, numbers = len(self.numbers), []
         for text in texts:
+            # Only numbers are kept, as a string for each word would take many times the text's room.
             part = self._cut(text)
-            words.append(part)
-            numbers.append(np.fromiter(map(self.numbers.__getitem__, part), np.int64, len(part)))
+            numbers.append(np.fromiter(map(self.numbers.__getitem__, part), np.int32, len(part)))
         if len(self.numbers) > known:
             self._learn(list(islice(self.numbers, known, None)))
-        return [(part, self.place[number]) for part, number in zip(words, numbers)]
+        words = [self.place[number] for number in numbers]
+        times = np.bincount(np.concatenate(words), minlength=len(self.names)) if words else 0
+        self.times = np.append(self.times, np.zeros(len(self.names) - len(self.times), np.int64)) + times
+        return words
 
-    def encode_as_library(self, texts: list[str], words: list[tuple[list[str], np.ndarray]]) -> list[np.ndarray]:
+    def encode_as_library(self, texts: list[str], words: list[np.ndarray]) -> list[np.ndarray]:
         """The ids that the SentencePiece library gives for each text; ``words`` are those of ``words_of``."""
         # The library reads U+2581 as a space, which may join with others.
         return [
             np.array(self.library.encode(text, num_threads=1), np.int32) if SPACE in text else _joined(self.library_ids, self.library_ends, rows)[0]
-            for text, (_, rows) in zip(texts, words)
+            for text, rows in zip(texts, words)
         ]
 
-    def encode(
-        self, texts: list[str], ways: int = WAYS, words: list[tuple[list[str], np.ndarray]] | None = None
-    ) -> list[tuple[np.ndarray, float, list[tuple[float, list]]]]:
+    def encode(self, texts: list[str], ways: int = WAYS, words: list[np.ndarray] | None = None) -> list[tuple[np.ndarray, float, list[tuple[float, list]]]]:
         """For each text the best ids and their score, and for each next best way its score and what it changes.
 
         A change is the place of the first id it replaces, how many, and the new ids. The
@@ -289,7 +317,7 @@ class PieceLattice:
         second way costs least, so only those are searched further.
         """
         out = []
-        for part, rows in words or self.words_of(texts):
+        for rows in words or self.words_of(texts):
             ids, starts, sizes = _joined(self.ids, self.ends, rows)
             margin = self.margin[rows]
             cheapest = np.arange(len(margin))
@@ -298,9 +326,10 @@ class PieceLattice:
             cheapest = cheapest[np.argsort(margin[cheapest], kind="stable")][: ways - 1]
             combined: list[tuple[float, list]] = [(0.0, [])]
             for i in cheapest[np.isfinite(margin[cheapest])].tolist():
-                if (part[i], ways) not in self.searched:
-                    self.searched[part[i], ways] = self.best(part[i], ways)
-                first, *others = self.searched[part[i], ways]
+                word = self.names[rows[i]]
+                if (word, ways) not in self.searched:
+                    self.searched[word, ways] = self.best(word, ways)
+                first, *others = self.searched[word, ways]
                 changes = [(first[0] - score, (int(starts[i]), int(sizes[i]), list(new))) for score, new in others]
                 more = [(loss + extra, [*done, change]) for loss, done in combined for extra, change in changes]
                 combined = heapq.nsmallest(ways, combined + more, key=lambda c: c[0])
@@ -347,15 +376,18 @@ def encode_pieces(df: DataFrame, model_path: str, text: str = "text", into: str
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         lattice = piece_lattice(model_path)
-        for part in (part for texts in batches for part in slices(texts, SLICE_CHARS)):
-            rows, words = [], lattice.words_of(part)
-            for text, (ids, score, others), own in zip(part, lattice.encode(part, ways, words), lattice.encode_as_library(part, words)):
-                alternatives = [{"score": s, "changes": [dict(zip(("piece", "pieces", "ids"), c)) for c in changes]} for s, changes in others]
-                rows.append((ids, score, alternatives, own, lattice.decode(ids) == text))
-            yield pd.DataFrame(rows, columns=["ids", "score", "alternatives", "library_ids", "round_trip"])
-            del rows, words
+        for texts in batches:
+            for part in slices(texts, SLICE_CHARS):
+                rows, words = [], lattice.words_of(part)
+                for text, (ids, score, others), own in zip(part, lattice.encode(part, ways, words), lattice.encode_as_library(part, words)):
+                    alternatives = [{"score": s, "changes": [dict(zip(("piece", "pieces", "ids"), c)) for c in changes]} for s, changes in others]
+                    rows.append((ids, score, alternatives, own, lattice.decode(ids) == text))
+                yield pd.DataFrame(rows, columns=["ids", "score", "alternatives", "library_ids", "round_trip"])
+                del rows, words
+            # Else these texts would stay until the next ones are read.
+            del texts
         # The worker may wait for other jobs' tasks, which need the memory.
-        lattice.forget()
+        lattice.keep(IDLE_WORDS)
 
     encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     return df.withColumn(into, F.pandas_udf(encode, ENCODING)(F.col(text)))

@@ -218,6 +218,46 @@ def test_pieces_of_long_texts_in_order_of_score(ways, monkeypatch):
         assert lattice.decode(ids.tolist()) == text
 
 
+def test_memory_for_words_of_many_texts_is_bounded():
+    import tracemalloc
+
+    from roadflow.llm.pieces import PieceLattice, piece_model
+
+    lattice = PieceLattice.from_file(piece_model())
+    texts = ["the cat sat on a mat " * 500] * 100
+    tracemalloc.start()
+    try:
+        words = lattice.words_of(texts)
+        assert tracemalloc.get_traced_memory()[1] < 20 * sum(map(len, texts))
+    finally:
+        tracemalloc.stop()
+    assert len(words) == len(texts)
+
+
+def test_pieces_are_the_same_after_rare_words_are_forgotten(monkeypatch):
+    from roadflow.llm import pieces
+
+    rng = random.Random(5)
+    path = pieces.piece_model()
+    texts = [" ".join("".join(rng.choices("abcdé▁日", k=rng.randint(1, 4))) for _ in range(60)) + " the" * 9 for _ in range(40)]
+    whole = pieces.PieceLattice.from_file(path)
+    words = whole.words_of(texts)
+    want = list(zip(whole.encode(texts, words=words), whole.encode_as_library(texts, words)))
+    monkeypatch.setattr(pieces, "CACHED_WORDS", 100)
+    few = pieces.PieceLattice.from_file(path)
+    for text, ((ids, score, others), own) in zip(texts, want):
+        words = few.words_of([text])
+        assert len(few.names) == len(few.numbers) <= 100 + 130
+        (got, *rest), library_ids = few.encode([text], words=words)[0], few.encode_as_library([text], words)[0]
+        assert got.tolist() == ids.tolist() and rest == [score, others] and library_ids.tolist() == own.tolist()
+    few.words_of(["x" * 5000])
+    few.keep(1)
+    assert few.names == ["▁the"]
+    few.words_of(["x" * 5000])
+    few.keep(10)
+    assert few.names == ["▁the"]
+
+
 def test_pieces_decode_to_the_text(odd):
     from roadflow.llm.pieces import decode_pieces, encode_pieces, piece_model
 

@@ -49,22 +49,23 @@ def top_roads_for_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minutes_in_log(runs: DataFrame) -> DataFrame:
-    """What a log of minute jobs leaves for each minute: (time, is_compacted, is_ranked, ranks_compacted).
+    """What a log of minute jobs leaves for each minute: (time, compactions, rankings, ranks_compacted).
 
     ``runs`` holds job_name and run_time; jobs other than 'compact' and 'top_roads' and unreadable
     run times are left out. Runs happen in order of run time, compactions first at equal
     times. A minute's top roads are those of its last ranking, which saw the compacted rows
-    (``ranks_compacted``) if any compaction came before. Later compactions change nothing in them,
+    (``ranks_compacted`` is 1, else 0) if any compaction came before. Later compactions change nothing in them,
     and repeated ones write the same rows.
+
+    All are numbers, as Spark skips the partitions of other minutes only if a comparison selects those it joins.
     """
     timed = with_minute_key(runs).withColumn("at", run_clock_time("run_time"))
     timed = timed.where(F.col("job_name").isin("compact", "top_roads") & F.col("minute_key").isNotNull())
-    compacted = F.min(F.when(F.col("job_name") == "compact", F.col("at")))
-    ranked = F.max(F.when(F.col("job_name") == "top_roads", F.col("at")))
+    compacted, ranked = (F.when(F.col("job_name") == job, F.col("at")) for job in ("compact", "top_roads"))
     return timed.groupBy(F.col("minute_key").alias("time")).agg(
-        compacted.isNotNull().alias("is_compacted"),
-        ranked.isNotNull().alias("is_ranked"),
-        F.coalesce(compacted <= ranked, F.lit(False)).alias("ranks_compacted"),
+        F.count(compacted).alias("compactions"),
+        F.count(ranked).alias("rankings"),
+        F.when(F.min(compacted) <= F.max(ranked), 1).otherwise(0).alias("ranks_compacted"),
     )
 
 
@@ -83,12 +84,12 @@ def replay_minute_jobs(spark: SparkSession, runs: DataFrame, landed: str, passag
     """
     ensure_utc(spark)
     minutes = materialize(minutes_in_log(runs))
-    before = materialize(_top_roads_of(spark, passage_table, minutes.where("is_ranked AND NOT ranks_compacted")))
-    wanted = minutes.where("is_compacted").select("time")
+    before = materialize(_top_roads_of(spark, passage_table, minutes.where("rankings > 0 AND ranks_compacted = 0")))
+    wanted = minutes.where("compactions > 0").select("time")
     compact_minutes(read_landed(spark, landed).join(wanted, "time", "left_semi"), passage_table)
     register_passages(spark, passage_table)
-    after = _top_roads_of(spark, passage_table, minutes.where("is_ranked AND ranks_compacted"))
-    ranked = minutes.where("is_ranked").select(minute_key_start("time").alias("bucket"))
+    after = _top_roads_of(spark, passage_table, minutes.where("rankings > 0 AND ranks_compacted = 1"))
+    ranked = minutes.where("rankings > 0").select(minute_key_start("time").alias("bucket"))
     write_top_roads(spark, before.unionByName(after), top_table, ranked)
 
 
@@ -139,7 +140,7 @@ def repair_minute_jobs(spark: SparkSession, runs: DataFrame, landed: str, passag
     the minutes compacted here, as ``runs`` doesn't know them; a second repair finds nothing to do.
     """
     ensure_utc(spark)
-    known = minutes_in_log(runs).where("is_compacted").select("time")
+    known = minutes_in_log(runs).where("compactions > 0").select("time")
     repaired = read_stored(spark, repairs, REPAIRS_SCHEMA)
     missed = materialize(landed_minutes(spark, landed).join(known.union(repaired), "time", "left_anti"))
     if not missed.isEmpty():

@@ -94,3 +94,23 @@ def test_a_ranking_without_passages_empties_its_minute(spark, scratch):
     for _ in range(2):
         assert history.update_top_roads(spark, passages, top, "2024-01-01T10:03:05").count() == 0
     assert history.read_top_roads(spark, top).count() == 2
+
+
+def test_replay_reads_only_minutes_of_its_runs(spark, scratch):
+    passages, top = _tables(spark, scratch, "t")
+    # Made up for the test: a file that any attempt to read would fail on.
+    with open(f"{passages}/time=202401011003/part-broken.parquet", "w") as broken:
+        broken.write("no Parquet")
+    feed = [(0, 0, "\t".join(["2024-01-01", "0003", "00417", "京A00042", "2024-01-01 10:02:05", "61", "8", "2"]), T(2024, 1, 1, 10, 2))]
+    spark.createDataFrame(feed, "feed_offset long, feed_partition int, line string, arrival_ts timestamp").write.parquet(f"{scratch}/feed")
+    run_to_completion(land_stream(read_feed_stream(spark, f"{scratch}/feed"), f"{scratch}/landed", f"{scratch}/checkpoint"))
+    log = [
+        ("top_roads", "2024-01-01T10:02:05"),  # minute 1, never compacted
+        ("top_roads", "2024-01-01T10:02:05"),
+        ("compact", "2024-01-01T10:03:05"),  # minute 2
+        ("top_roads", "2024-01-01T10:03:06"),
+        ("top_roads", None), ("compact", ""), (None, "2024-01-01T10:04:05"),
+    ]
+    schedule.replay_minute_jobs(spark, spark.createDataFrame(log, "job_name string, run_time string"), f"{scratch}/landed", passages, top)
+    ranked = {(r.bucket.minute, r.road_id, r.flow) for r in history.read_top_roads(spark, top).collect()}
+    assert ranked == {(1, "7", 2), (1, "8", 1), (2, "8", 1)}

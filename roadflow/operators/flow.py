@@ -22,14 +22,16 @@ def _with_area(passages: DataFrame) -> DataFrame:
     return passages.where(~is_blank("road_id") & ~is_blank("area_id")).withColumn("area_id", zero_pad("area_id", 2))
 
 
-def road_flow_by_landing_minute(passages: DataFrame) -> DataFrame:
+def road_flow_by_landing_minute(passages: DataFrame, count: str | None = None) -> DataFrame:
     """Rows per landing minute, area and road: (bucket, area_id, road_id, flow).
 
     Rows without a road or area are left out; areas are padded to two digits,
     roads compared exactly. Grouping is on the text key, converted to a time after
-    the aggregation so the partial aggregate stays narrow.
+    the aggregation so the partial aggregate stays narrow. If the rows are sums of equal
+    passages, ``count`` names the column that says how many.
     """
-    counted = _with_area(passages).groupBy("time", "area_id", "road_id").agg(F.count(F.lit(1)).alias("flow"))
+    number = F.sum(count) if count else F.count(F.lit(1))
+    counted = _with_area(passages).groupBy("time", "area_id", "road_id").agg(number.alias("flow"))
     return counted.select(minute_key_start("time").alias("bucket"), "area_id", "road_id", "flow")
 
 

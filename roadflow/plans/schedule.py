@@ -140,18 +140,21 @@ def repair_minute_jobs(spark: SparkSession, runs: DataFrame, landed: str, passag
     the minutes compacted here, as ``runs`` doesn't know them; a second repair finds nothing to do.
     """
     ensure_utc(spark)
-    known = minutes_in_log(runs).where("compactions > 0").select("time")
-    repaired = read_stored(spark, repairs, REPAIRS_SCHEMA)
-    missed = materialize(landed_minutes(spark, landed).join(known.union(repaired), "time", "left_anti"))
+    repaired = read_stored(spark, repairs, REPAIRS_SCHEMA).withColumn("compactions", F.lit(1))
+    known = minutes_in_log(runs).select("time", "compactions").unionByName(repaired)
+    compactions = F.coalesce(F.sum("compactions"), F.lit(0)).alias("compactions")
+    # A comparison selects the missed minutes, so that only their folders are read.
+    missed = materialize(landed_minutes(spark, landed).join(known, "time", "left").groupBy("time").agg(compactions)).where("compactions = 0").select("time")
     if not missed.isEmpty():
         compact_minutes(read_landed(spark, landed).join(missed, "time", "left_semi"), passage_table)
         register_passages(spark, passage_table)
 
-    stored = read_passage_table(spark, passage_table)
+    # The passages are read once: these counts give both the size of each minute and its top roads.
+    counts = read_passage_table(spark, passage_table).groupBy("time", "area_id", "road_id").agg(F.count(F.lit(1)).alias("passages")).persist()
     bucket = minute_key_start("time").alias("bucket")
-    minutes = stored.groupBy("time").agg(F.count(F.lit(1)).alias("passages")).select("time", bucket, "passages")
-    top = flow.top_roads(flow.road_flow_by_landing_minute(stored), TOP_K)
-    before = read_top_roads(spark, top_table).join(minutes, "bucket", "left_semi")
+    minutes = counts.groupBy("time").agg(F.sum("passages").alias("passages")).select("time", bucket, "passages")
+    top = materialize(flow.top_roads(flow.road_flow_by_landing_minute(counts, "passages"), TOP_K))
+    before = read_top_roads(spark, top_table)
     changes = changed_rows(before, top.select(*before.columns), "bucket")
     compacted = missed.select("time", F.lit(True).alias("compacted"))
     report = minutes.join(compacted, "time", "left").join(changes, "bucket", "left").where("compacted OR roads_added IS NOT NULL")
@@ -164,9 +167,10 @@ def repair_minute_jobs(spark: SparkSession, runs: DataFrame, landed: str, passag
             F.coalesce("roads_removed", F.lit(0)).alias("roads_removed"),
         )
     )
+    counts.unpersist()
     outdated = report.where("roads_added + roads_removed > 0").select(F.col("minute").alias("bucket"))
     if not outdated.isEmpty():
-        write_top_roads(spark, _top_roads_of(spark, passage_table, minutes.join(outdated, "bucket", "left_semi")), top_table, outdated)
+        write_top_roads(spark, top.join(outdated, "bucket", "left_semi"), top_table, outdated)
     # Noted last: a repair that failed before is done again.
     missed.write.mode("append").parquet(repairs)
     return report

live_stream_jobs: read back only the hours that a batch's windows reach

Symptom: Every batch of the road-state and camera-series streams read back the stored sums of the whole hour before and after its own.
Evidence: The sums were filtered by second only, which Spark can't use to skip the folders of hours.
Fix: The sums are filtered by hour as well, so that a neighbouring hour is read only if a window reaches into it.
Effect: at 1 GB of input CPU 1726 -> 1973 s, shuffle 4.85 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 9.56 -> 9.53 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 9522 -> 6051 s, shuffle 23.02 -> 21.73 GB, spill 0.79 -> 0.79 GB, read 57.64 -> 57.33 GB, longest task 69 -> 39 s, peak JVM execution memory of a task 2617 -> 2617 MB; with hot keys, at 1 GB of input CPU 1926 -> 1644 s, shuffle 4.87 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 9.56 -> 9.54 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -201,11 +201,13 @@ class StepSums:
         return sums, first, last, set(hours)
 
     def windows_between(self, spark: SparkSession, first: dt.datetime, last: dt.datetime, hours: set[str]) -> DataFrame:
-        """Final values of the windows ending from ``first`` to ``last``; only folders next to ``hours`` are listed and read."""
+        """Final values of the windows ending from ``first`` to ``last``; only folders next to ``hours`` are listed, and those that the windows reach read."""
         near = sorted({f"{at:%Y%m%d%H}" for at in _hours_near(hours, -1, 0, 1)})
         folders = [folder for hour in near if path_exists(spark, folder := f"{self.root}/hour={hour}")]
         stored = spark.read.schema(step_sums_schema(self.key)).option("basePath", self.root).parquet(*folders)
-        needed = stored.where(F.col("step").between(F.lit(first - dt.timedelta(seconds=self.size_s)), F.lit(last)))
+        begin, end = F.lit(first - dt.timedelta(seconds=self.size_s)), F.lit(last)
+        reached = F.col("hour").between(F.date_format(begin, "yyyyMMddHH"), F.date_format(end, "yyyyMMddHH"))
+        needed = stored.where(reached & F.col("step").between(begin, end))
         windows = windows_of_steps(_once(needed, self.key), self.key, self.size_s, self.slide_s)
         return windows.where(F.col("window_end").between(F.lit(first), F.lit(last)))
 

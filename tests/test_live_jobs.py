@@ -1,6 +1,7 @@
 """Stream jobs started from the command line, and one that is stopped with files unread. All feed lines are made up."""
 
 import datetime as dt
+import os
 import time
 
 import pytest
@@ -37,6 +38,17 @@ def test_a_job_goes_on_after_a_stop_midway(spark, scratch):
         assert _report(spark, tables) == [("road_state", 10, 30, 30), ("road_state", 11, 30, 30)]
 
 
+def test_a_batch_reads_back_only_hours_that_its_windows_reach(spark, scratch):
+    feed, tables = f"{scratch}/feed", f"{scratch}/tables"
+    _deliver(spark, feed, 0, LINE, 10)
+    for hour in ("09", "11"):
+        os.makedirs(folder := f"{tables}/road_sums/hour=20240101{hour}")
+        # Made up for the test: any attempt to read the file fails.
+        with open(f"{folder}/part-broken.parquet", "w") as broken:
+            broken.write("no Parquet")
+    run_job.main(["road-state", "--feed", feed, "--tables", tables, "--checkpoints", f"{scratch}/checkpoints"])
+    assert _report(spark, tables) == [("road_state", 10, 30, 30)]
+
 def test_landing_and_watch_list_from_the_command_line(spark, scratch):
     feed, listed = f"{scratch}/feed", f"{scratch}/watch_list"
     _deliver(spark, feed, 0, LINE, 10)
